@@ -34,7 +34,8 @@ def join_activities(long: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Rows that match nothing keep nulls; a null key part matches nothing.
     """
-    return long.join(activity_lookup(catalog), ["MATERIA", "MODALIDAD", "ACTIVIDAD"], "left")
+    joined = long.join(activity_lookup(catalog), ["MATERIA", "MODALIDAD", "ACTIVIDAD"], "left")
+    return joined.select(*long.columns, "UID_ACTIVIDAD", "PESO", "NUM_SESION")
 
 
 def session_number_text(sesion) -> F.Column:
@@ -61,7 +62,8 @@ def join_sessions(enriched: DataFrame, sessions: DataFrame) -> DataFrame:
     give two rows; no match leaves UID_SESION null.
     """
     keys = normalize_session_key(sessions).withColumnRenamed("SESION", "NUM_SESION")
-    return enriched.join(keys, ["UID_GRUPO", "NUM_SESION"], "left")
+    joined = enriched.join(keys, ["UID_GRUPO", "NUM_SESION"], "left")
+    return joined.select(*enriched.columns, "UID_SESION")
 
 
 def weighted_impact(df: DataFrame) -> DataFrame:
