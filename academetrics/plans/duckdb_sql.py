@@ -274,3 +274,363 @@ FILTER_BETWEEN_SQL = """
 SELECT cod_feedback, materia, coef_impacto, fila_origen FROM feedback_dictionary
 WHERE coef_impacto BETWEEN 0.40 AND 0.50
 """
+
+# ---------------------------------------------------------------- quality findings
+
+UNMATCHED_ACTIVITIES_SQL = f"""WITH {ENRICHED_CTE}
+SELECT MATERIA, MODALIDAD, ACTIVIDAD, count(*) AS FILAS FROM with_activity
+WHERE UID_ACTIVIDAD IS NULL GROUP BY ALL"""
+
+ORPHAN_SESSIONS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT UID_GRUPO, NUM_SESION, UID_ACTIVIDAD, count(*) AS FILAS FROM with_session
+WHERE UID_ACTIVIDAD IS NOT NULL AND UID_SESION IS NULL GROUP BY ALL"""
+
+UNKNOWN_STUDENTS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT CLAVE_UNICA_ESTUDIANTE, count(*) AS FILAS FROM fact
+WHERE CLAVE_UNICA_ESTUDIANTE IS NOT NULL
+  AND CLAVE_UNICA_ESTUDIANTE NOT IN (SELECT clave_unica FROM student_registry
+                                     WHERE clave_unica IS NOT NULL)
+GROUP BY ALL"""
+
+GRADES_OUT_OF_RANGE_SQL = f"""WITH {ENRICHED_CTE}
+SELECT * FROM fact WHERE NOTA_CUANTITATIVA < 0 OR NOTA_CUANTITATIVA > 5"""
+
+EXACT_DUPLICATES_SQL = f"""WITH {ENRICHED_CTE}
+SELECT *, count(*) AS VECES FROM fact GROUP BY ALL HAVING count(*) > 1"""
+
+FEEDBACK_GAPS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT MATERIA, TRAMO, count(*) AS FILAS FROM enriched
+WHERE COD_FEEDBACK_ESTIMADO = 'SIN_CODIGO_DISPONIBLE' GROUP BY ALL"""
+
+QUALITY_SUMMARY_SQL = f"""WITH {ENRICHED_CTE},
+dup AS (SELECT *, count(*) OVER (PARTITION BY UID_SESION, CLAVE_UNICA_ESTUDIANTE, UID_ACTIVIDAD,
+          NOTA_CUANTITATIVA, IMPACTO_REAL, COD_FEEDBACK, COD_FEEDBACK_ESTIMADO) AS copies FROM fact),
+flags AS (
+  SELECT *, (UID_ACTIVIDAD IS NOT NULL AND UID_SESION IS NOT NULL
+             AND CLAVE_UNICA_ESTUDIANTE IN (SELECT clave_unica FROM student_registry)
+             AND NOTA_CUANTITATIVA IS NOT NULL AND NOTA_CUANTITATIVA BETWEEN 0 AND 5
+             AND copies = 1) AS valid
+  FROM dup
+)
+SELECT count(*) AS TOTAL_FILAS, count_if(coalesce(valid, false)) AS FILAS_VALIDAS,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE 100.0 * count_if(coalesce(valid, false)) / count(*) END AS PORCENTAJE_VALIDAS,
+       count_if(COD_FEEDBACK_ESTIMADO = 'SIN_CODIGO_DISPONIBLE') AS FILAS_SIN_CODIGO
+FROM flags"""
+
+GRADE_AUDIT_TRAIL_SQL = f"""WITH {ENRICHED_CTE},
+sheet_rows AS (
+  SELECT 'V' AS MODALIDAD, uid_grupo AS UID_GRUPO,
+         {_clean_id('id_estudiante')} || '_' || {_group_number('uid_grupo')} AS CLAVE_UNICA_ESTUDIANTE,
+         {_nan_null('nota_final')} AS NOTA_FINAL
+  FROM grade_sheet_online WHERE id_estudiante IS NOT NULL
+  UNION ALL
+  SELECT 'P', uid_grupo, {_clean_id('id_estudiante')} || '_' || {_group_number('uid_grupo')},
+         {_nan_null('nota_final')}
+  FROM grade_sheet_onsite WHERE id_estudiante IS NOT NULL
+),
+per_row AS (
+  SELECT MODALIDAD, UID_GRUPO, CLAVE_UNICA_ESTUDIANTE, count(*) AS FILAS_HOJA,
+         CASE WHEN count(NOTA_FINAL) = count(*) AND min(NOTA_FINAL) = max(NOTA_FINAL)
+              THEN min(NOTA_FINAL) END AS NOTA_FINAL
+  FROM sheet_rows WHERE CLAVE_UNICA_ESTUDIANTE IS NOT NULL GROUP BY ALL
+),
+cells AS (
+  SELECT MODALIDAD, UID_GRUPO, CLAVE_UNICA_ESTUDIANTE,
+         count(round_even(NOTA_CUANTITATIVA * PESO * 10000, 0)) AS CELDAS,
+         sum(round_even(NOTA_CUANTITATIVA * PESO * 10000, 0) / 10000) AS SUMA_IMPACTO
+  FROM with_activity WHERE CLAVE_UNICA_ESTUDIANTE IS NOT NULL GROUP BY ALL
+)
+SELECT r.MODALIDAD, r.UID_GRUPO, r.CLAVE_UNICA_ESTUDIANTE, r.FILAS_HOJA,
+       coalesce(c.CELDAS, 0) AS CELDAS, c.SUMA_IMPACTO, r.NOTA_FINAL,
+       r.NOTA_FINAL - c.SUMA_IMPACTO AS DIFERENCIA
+FROM per_row r LEFT JOIN cells c
+  ON r.MODALIDAD = c.MODALIDAD AND r.UID_GRUPO = c.UID_GRUPO
+ AND r.CLAVE_UNICA_ESTUDIANTE = c.CLAVE_UNICA_ESTUDIANTE"""
+
+# ---------------------------------------------------------------- attendance
+
+ATTENDANCE_CTE = """
+conformed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid_sesion, clave_unica_estudiante
+                                 ORDER BY registrado_en DESC, id DESC) AS rn
+    FROM attendance_log) WHERE rn = 1
+),
+per_session AS (
+  SELECT uid_sesion AS UID_SESION, count_if(asistencia_bool) AS ASISTENTES, count(*) AS INSCRITOS,
+         count_if(asistencia_bool)::DOUBLE / count(*) AS TASA_ASISTENCIA
+  FROM conformed GROUP BY uid_sesion
+),
+modality AS (
+  SELECT clave_unica, min(modalidad) AS MODALIDAD FROM student_registry GROUP BY clave_unica
+),
+student_rates AS (
+  SELECT r.CLAVE_UNICA_ESTUDIANTE, m.MODALIDAD, r.TASA_ASISTENCIA,
+         CASE WHEN r.TASA_ASISTENCIA < 0.40 THEN 'Crítico'
+              WHEN r.TASA_ASISTENCIA < 0.70 THEN 'Moderado'
+              WHEN r.TASA_ASISTENCIA IS NOT NULL THEN 'Bajo' END AS RIESGO
+  FROM (SELECT clave_unica_estudiante AS CLAVE_UNICA_ESTUDIANTE,
+               count_if(asistencia_bool)::DOUBLE / count(*) AS TASA_ASISTENCIA
+        FROM conformed GROUP BY clave_unica_estudiante) r
+  LEFT JOIN modality m ON r.CLAVE_UNICA_ESTUDIANTE = m.clave_unica
+),
+known AS (SELECT * FROM student_rates WHERE MODALIDAD IN ('V', 'P')),
+modalities AS (SELECT * FROM (VALUES ('V', 0), ('P', 1)) t(MODALIDAD, mrank)),
+classes AS (SELECT * FROM (VALUES (1, 'Crítico'), (2, 'Moderado'), (3, 'Bajo')) t(ORDEN, RIESGO)),
+crosstab AS (
+  SELECT RIESGO, count_if(MODALIDAD = 'V') AS V, count_if(MODALIDAD = 'P') AS P
+  FROM known WHERE RIESGO IS NOT NULL GROUP BY RIESGO
+),
+ordered AS (
+  SELECT c.ORDEN, c.RIESGO, coalesce(x.V, 0) AS V, coalesce(x.P, 0) AS P
+  FROM classes c LEFT JOIN crosstab x ON c.RIESGO = x.RIESGO
+)"""
+
+ATTENDANCE_LOG_CONFORM_SQL = f"WITH {ATTENDANCE_CTE}\nSELECT * FROM conformed"
+SESSION_ATTENDANCE_SQL = f"WITH {ATTENDANCE_CTE}\nSELECT * FROM per_session"
+STUDENT_ATTENDANCE_SQL = f"WITH {ATTENDANCE_CTE}\nSELECT * FROM student_rates"
+CLASSIFY_RISK_SQL = f"WITH {ATTENDANCE_CTE}\nSELECT DISTINCT TASA_ASISTENCIA, RIESGO FROM student_rates"
+STUDENTS_AT_RISK_SQL = (
+    f"WITH {ATTENDANCE_CTE}\nSELECT * FROM student_rates WHERE RIESGO IN ('Crítico', 'Moderado')"
+)
+
+ATTENDANCE_BY_MODALITY_SQL = f"""WITH {ATTENDANCE_CTE}
+SELECT m.MODALIDAD, count(k.CLAVE_UNICA_ESTUDIANTE) AS ESTUDIANTES, avg(k.TASA_ASISTENCIA) AS TASA_PROMEDIO
+FROM modalities m LEFT JOIN known k ON m.MODALIDAD = k.MODALIDAD GROUP BY m.MODALIDAD"""
+
+ATTENDANCE_HISTOGRAM_SQL = f"""WITH {ATTENDANCE_CTE},
+binned AS (
+  SELECT MODALIDAD, TASA_ASISTENCIA AS r,
+         least(CAST(floor(TASA_ASISTENCIA * 20.0::DOUBLE) AS INTEGER), 19) AS g FROM known
+  WHERE TASA_ASISTENCIA BETWEEN 0 AND 1
+),
+fixed AS (
+  SELECT MODALIDAD, CASE WHEN r < g * 0.05::DOUBLE THEN g - 1
+                         WHEN g < 19 AND r >= (g + 1) * 0.05::DOUBLE THEN g + 1 ELSE g END AS BIN
+  FROM binned
+),
+grid AS (SELECT MODALIDAD, b AS BIN FROM modalities, range(0, 20) t(b))
+SELECT g.MODALIDAD, CAST(g.BIN AS INTEGER) AS BIN, g.BIN * 0.05::DOUBLE AS LIMITE_INFERIOR,
+       count(f.BIN) AS ESTUDIANTES
+FROM grid g LEFT JOIN fixed f ON g.MODALIDAD = f.MODALIDAD AND g.BIN = f.BIN
+GROUP BY ALL"""
+
+RISK_CROSSTAB_SQL = f"WITH {ATTENDANCE_CTE}\nSELECT * FROM crosstab"
+ORDER_RISK_CLASSES_SQL = f"WITH {ATTENDANCE_CTE}\nSELECT * FROM ordered"
+
+RISK_TOTALS_SQL = f"""WITH {ATTENDANCE_CTE}
+SELECT RIESGO, V + P AS TOTAL, sum(V + P) OVER () AS GRAN_TOTAL,
+       CASE WHEN sum(V + P) OVER () = 0 THEN NULL
+            ELSE (V + P)::DOUBLE / sum(V + P) OVER () END AS PROPORCION
+FROM ordered"""
+
+RISK_RUNNING_COUNTS_SQL = f"""WITH {ATTENDANCE_CTE}
+SELECT RIESGO, 'V' AS MODALIDAD, V AS N, 0 AS INICIO, V AS FIN FROM ordered
+UNION ALL
+SELECT RIESGO, 'P', P, V, V + P FROM ordered"""
+
+SESSION_COUNT_RECONCILIATION_SQL = f"""WITH {ATTENDANCE_CTE}
+SELECT s.uid_sesion AS UID_SESION, s.asistentes AS ASISTENTES_REGISTRO,
+       s.inscritos AS INSCRITOS_REGISTRO, coalesce(p.ASISTENTES, 0) AS ASISTENTES_LOG,
+       coalesce(p.INSCRITOS, 0) AS INSCRITOS_LOG,
+       CASE WHEN s.asistentes IS NULL OR s.inscritos IS NULL THEN NULL
+            ELSE s.asistentes = coalesce(p.ASISTENTES, 0) AND s.inscritos = coalesce(p.INSCRITOS, 0)
+       END AS COINCIDE
+FROM session_registry s LEFT JOIN per_session p ON s.uid_sesion = p.UID_SESION"""
+
+TOP_BOTTOM_SESSIONS_SQL = f"""WITH {ATTENDANCE_CTE},
+eligible AS (SELECT * FROM per_session WHERE INSCRITOS >= 15),
+hi AS (SELECT 'MAYOR_PARTICIPACION' AS RANKING,
+              CAST(row_number() OVER (ORDER BY TASA_ASISTENCIA DESC, UID_SESION) AS INTEGER) AS POSICION,
+              UID_SESION, TASA_ASISTENCIA, ASISTENTES, INSCRITOS FROM eligible),
+lo AS (SELECT 'MENOR_PARTICIPACION' AS RANKING,
+              CAST(row_number() OVER (ORDER BY TASA_ASISTENCIA ASC, UID_SESION) AS INTEGER) AS POSICION,
+              UID_SESION, TASA_ASISTENCIA, ASISTENTES, INSCRITOS FROM eligible)
+SELECT * FROM hi WHERE POSICION <= 15
+UNION ALL SELECT * FROM lo WHERE POSICION <= 15"""
+
+ORDER_RANKINGS_SQL = f"""WITH {ATTENDANCE_CTE}
+SELECT UID_SESION, TASA_ASISTENCIA,
+       row_number() OVER (ORDER BY TASA_ASISTENCIA DESC, UID_SESION) AS POSICION_MAYOR,
+       row_number() OVER (ORDER BY TASA_ASISTENCIA ASC, UID_SESION) AS POSICION_MENOR
+FROM per_session WHERE INSCRITOS >= 15"""
+
+# Attendance next to mean grades.
+PAIRS_CTE = f"""{ENRICHED_CTE},
+{ATTENDANCE_CTE.strip()},
+mean_grades AS (
+  SELECT CLAVE_UNICA_ESTUDIANTE, count(NOTA_CUANTITATIVA) AS NOTAS,
+         avg(NOTA_CUANTITATIVA) AS NOTA_PROMEDIO
+  FROM fact WHERE CLAVE_UNICA_ESTUDIANTE IS NOT NULL GROUP BY CLAVE_UNICA_ESTUDIANTE
+),
+pairs AS (
+  SELECT s.CLAVE_UNICA_ESTUDIANTE, s.MODALIDAD, s.TASA_ASISTENCIA, g.NOTA_PROMEDIO
+  FROM student_rates s JOIN mean_grades g ON s.CLAVE_UNICA_ESTUDIANTE = g.CLAVE_UNICA_ESTUDIANTE
+),
+complete AS (SELECT * FROM pairs WHERE TASA_ASISTENCIA IS NOT NULL AND NOTA_PROMEDIO IS NOT NULL),
+fits AS (
+  SELECT MODALIDAD, count(*) AS n,
+         CASE WHEN var_samp(TASA_ASISTENCIA) > 0
+              THEN covar_samp(TASA_ASISTENCIA, NOTA_PROMEDIO) / var_samp(TASA_ASISTENCIA) END AS slope,
+         avg(TASA_ASISTENCIA) AS mx, avg(NOTA_PROMEDIO) AS my,
+         CASE WHEN stddev_samp(TASA_ASISTENCIA) * stddev_samp(NOTA_PROMEDIO) > 0
+              THEN covar_samp(TASA_ASISTENCIA, NOTA_PROMEDIO)
+                   / (stddev_samp(TASA_ASISTENCIA) * stddev_samp(NOTA_PROMEDIO)) END AS r
+  FROM complete GROUP BY MODALIDAD
+)"""
+
+STUDENT_MEAN_GRADE_SQL = f"WITH {PAIRS_CTE}\nSELECT * FROM mean_grades"
+ATTENDANCE_VS_GRADE_SQL = f"WITH {PAIRS_CTE}\nSELECT * FROM pairs"
+
+CORRELATION_GLOBAL_SQL = f"""WITH {PAIRS_CTE}
+SELECT count(*) AS N_PARES,
+       CASE WHEN stddev_samp(TASA_ASISTENCIA) * stddev_samp(NOTA_PROMEDIO) > 0
+            THEN covar_samp(TASA_ASISTENCIA, NOTA_PROMEDIO)
+                 / (stddev_samp(TASA_ASISTENCIA) * stddev_samp(NOTA_PROMEDIO)) END AS R
+FROM complete"""
+
+CORRELATION_BY_MODALITY_SQL = f"""WITH {PAIRS_CTE}
+SELECT m.MODALIDAD, coalesce(f.n, 0) AS N_PARES, f.r AS R
+FROM modalities m LEFT JOIN fits f ON m.MODALIDAD = f.MODALIDAD"""
+
+LINEAR_FIT_SQL = f"""WITH {PAIRS_CTE}
+SELECT m.MODALIDAD, f.slope AS PENDIENTE, f.my - f.slope * f.mx AS INTERCEPTO
+FROM modalities m LEFT JOIN fits f ON m.MODALIDAD = f.MODALIDAD"""
+
+TREND_LINE_SQL = f"""WITH {PAIRS_CTE},
+line AS (SELECT m.MODALIDAD, f.slope, f.my - f.slope * f.mx AS intercept
+         FROM modalities m LEFT JOIN fits f ON m.MODALIDAD = f.MODALIDAD)
+SELECT MODALIDAD, CAST(j AS INTEGER) AS PUNTO, j::DOUBLE / 99.0::DOUBLE AS X,
+       slope * (j::DOUBLE / 99.0::DOUBLE) + intercept AS Y
+FROM line, range(0, 100) t(j)"""
+
+# ---------------------------------------------------------------- declared constraints
+
+
+def _k1_text(table: str, col: str) -> str:
+    if table == "session_registry" and col == "sesion":
+        return "CAST(CAST(trunc(CAST(sesion AS DOUBLE)) AS BIGINT) AS VARCHAR)"
+    return f"CAST({col} AS VARCHAR)"
+
+
+def _check_not_null_sql() -> str:
+    from academetrics import schemas
+
+    parts = []
+    for table, cols in schemas.REQUIRED_COLUMNS.items():
+        for col in cols:
+            parts.append(
+                f"SELECT '{table}' AS TABLA, '{col}' AS COLUMNA, count(*) FILTER "
+                f"(WHERE {col} IS NULL) AS NULOS FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _check_primary_keys_sql() -> str:
+    from academetrics import schemas
+
+    parts = []
+    for table, key in schemas.PRIMARY_KEYS.items():
+        k1 = _k1_text(table, key[0])
+        k2 = _k1_text(table, key[1]) if len(key) > 1 else "CAST(NULL AS VARCHAR)"
+        null_part = f"K1 IS NULL" + (" OR K2 IS NULL" if len(key) > 1 else "")
+        parts.append(
+            f"SELECT '{table}' AS TABLA, K1, K2, count(*) AS FILAS FROM "
+            f"(SELECT {k1} AS K1, {k2} AS K2 FROM {table}) GROUP BY K1, K2 "
+            f"HAVING count(*) > 1 OR {null_part}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _check_unique_sql() -> str:
+    from academetrics import schemas
+
+    parts = []
+    for table, key in schemas.NATURAL_KEYS.items():
+        source = "fact" if table == "fact" else table
+        cols = [_k1_text(table, c) for c in key] + ["CAST(NULL AS VARCHAR)"] * (3 - len(key))
+        not_null = " AND ".join(f"{c} IS NOT NULL" for c in key)
+        parts.append(
+            f"SELECT '{table}' AS TABLA, K1, K2, K3, count(*) AS FILAS FROM "
+            f"(SELECT {cols[0]} AS K1, {cols[1]} AS K2, {cols[2]} AS K3 FROM {source} "
+            f"WHERE {not_null}) GROUP BY K1, K2, K3 HAVING count(*) > 1"
+        )
+    return f"WITH {ENRICHED_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+def _check_foreign_keys_sql() -> str:
+    from academetrics import schemas
+
+    parts = []
+    for child, ccol, parent, pcol in schemas.FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}.{ccol}>{parent}.{pcol}' AS RELACION, CAST({ccol} AS VARCHAR) AS VALOR, "
+            f"count(*) AS FILAS FROM {child} WHERE {ccol} IS NOT NULL AND CAST({ccol} AS VARCHAR) "
+            f"NOT IN (SELECT CAST({pcol} AS VARCHAR) FROM {parent} WHERE {pcol} IS NOT NULL) "
+            f"GROUP BY ALL"
+        )
+    return f"WITH {ENRICHED_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _check_not_null_sql()
+CHECK_PRIMARY_KEYS_SQL = _check_primary_keys_sql()
+CHECK_UNIQUE_SQL = _check_unique_sql()
+CHECK_FOREIGN_KEYS_SQL = _check_foreign_keys_sql()
+
+CHECK_PREDICATES_SQL = f"""WITH {ENRICHED_CTE}
+SELECT 'estudiante_modalidad' AS REGLA, count(*) AS FILAS,
+       count(*) FILTER (WHERE NOT coalesce(modalidad IN ('V', 'P'), true)) AS VIOLACIONES
+FROM student_registry
+UNION ALL
+SELECT 'actividad_modalidad', count(*),
+       count(*) FILTER (WHERE NOT coalesce(modalidad IN ('V', 'P'), true)) FROM activity_catalog
+UNION ALL
+SELECT 'sesion_conteo', count(*),
+       count(*) FILTER (WHERE NOT coalesce(asistentes <= inscritos, true)) FROM session_registry
+UNION ALL
+SELECT 'actividad_peso', count(*),
+       count(*) FILTER (WHERE NOT coalesce(peso BETWEEN 0 AND 1, true)) FROM activity_catalog
+UNION ALL
+SELECT 'diccionario_coef', count(*),
+       count(*) FILTER (WHERE NOT coalesce(coef_impacto BETWEEN 0 AND 1, true))
+FROM feedback_dictionary
+UNION ALL
+SELECT 'fact_nota', count(*),
+       count(*) FILTER (WHERE NOT coalesce(NOTA_CUANTITATIVA BETWEEN 0 AND 5, true)) FROM fact"""
+
+
+def _check_types_sql() -> str:
+    from academetrics import schemas
+
+    stored = {
+        "student_registry": ("clave_unica", "id_estudiante", "nombre", "email", "materia",
+                             "modalidad", "grupo", "grupo_proyecto"),
+        "session_registry": ("uid_sesion", "materia", "grupo", "uid_grupo"),
+        "activity_catalog": ("uid_actividad", "materia", "modalidad", "actividad", "hito",
+                             "corte", "num_sesion"),
+        "feedback_dictionary": ("cod_feedback", "concepto", "tipo_error", "materia"),
+        "grade_sheet_online": ("uid_grupo", "id_estudiante", "nombre", "grupo_proyecto"),
+        "grade_sheet_onsite": ("uid_grupo", "id_estudiante", "nombre", "grupo_proyecto"),
+        "attendance_log": ("uid_sesion", "clave_unica_estudiante", "nombre", "uid_grupo",
+                           "origen_dato"),
+    }
+    grades = {"grade_sheet_online": _ONLINE_COLS, "grade_sheet_onsite": _ONSITE_COLS}
+    parts = []
+    for table, cols in stored.items():
+        for col in cols:
+            limit = schemas.TEXT_LIMITS[col]
+            parts.append(
+                f"SELECT '{table}' AS TABLA, '{col}' AS COLUMNA, 'VARCHAR({limit})' AS LIMITE, "
+                f"count(*) FILTER (WHERE length({col}) > {limit}) AS VIOLACIONES FROM {table}"
+            )
+        for col in grades.get(table, ()):
+            v = _nan_null(col)
+            parts.append(
+                f"SELECT '{table}', '{col}', 'DECIMAL(3,2)', count(*) FILTER (WHERE {v} IS NOT NULL "
+                f"AND NOT (abs({v}) < 10 AND round({v}, 2) = {v})) FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_TYPES_SQL = _check_types_sql()
