@@ -93,3 +93,19 @@ def write_fact(fact: DataFrame, path: str) -> dict[str, float]:
         "n/a" if pct is None else f"{pct:.1f}%",
     )
     return summary
+
+
+def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
+    """Write the fact as one headed CSV dataset at ``path`` and read it back.
+
+    Earlier output at ``path`` is replaced.  The returned rows come from the
+    written files, read by header with the two numeric columns as doubles.
+    """
+    from academetrics.sources.csv import read_csv, write_csv
+
+    write_csv(fact.select(*rules.FACT_COLUMNS), path)
+    numeric = {"NOTA_CUANTITATIVA": "double", "IMPACTO_REAL": "double"}
+    read = read_csv(fact.sparkSession, path, types=numeric, infer=False)
+    return read.select(
+        *[F.col(c).cast(numeric.get(c, "string")).alias(c) for c in rules.FACT_COLUMNS]
+    )

@@ -1,0 +1 @@
+"""Incremental attendance reports over a stream of attendance marks."""
