@@ -14,6 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Marks a quoted empty field while reading, so it can come back as an empty
+# text while an unquoted empty field comes back as null.
+_EMPTY_MARK = "\ue000"
+
 # Options shared by reader and writer so a written file reads back unchanged.
 _CSV_OPTIONS = {
     "header": "true",
@@ -43,7 +47,7 @@ def read_csv(
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         nullValue="",
-        emptyValue="",
+        emptyValue=_EMPTY_MARK,
         mode="FAILFAST",
     )
     pinned = dict(types or {})
@@ -63,10 +67,16 @@ def read_csv(
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"CSV input not found: {path}") from exc
         raise
-    for name, type_name in pinned.items():
-        if name in df.columns and type_name != "string":
-            df = df.withColumn(name, F.col(name).try_cast(type_name))
-    return df
+    columns = []
+    for field in df.schema.fields:
+        col = F.col(f"`{field.name}`")
+        if field.dataType.simpleString() == "string":
+            col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
+        type_name = pinned.get(field.name, "string")
+        if type_name != "string":
+            col = col.try_cast(type_name)
+        columns.append(col.alias(field.name))
+    return df.select(*columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
