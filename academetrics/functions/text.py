@@ -1,4 +1,8 @@
-"""Text expressions: white-space stripping, id cleaning and group codes."""
+"""Text expressions: white-space stripping, id cleaning and group codes.
+
+Functions ending in ``_sql`` take SQL text of an operand and return SQL
+text; the others take a column name and return a ``Column``.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from academetrics.functions.sql import ident, text_literal
+
 # Characters with the Unicode White_Space property: tab, line feed, vertical
 # tab, form feed, carriage return, space, next line, no-break space, ogham
 # space mark, the en quad to hair space range, line and paragraph separators,
@@ -21,6 +27,8 @@ HEADER_ACCENTS = "ÁÉÍÓÚÑ"
 HEADER_FOLDED = "AEIOUN"
 _HEADER_FOLD = str.maketrans(HEADER_ACCENTS, HEADER_FOLDED)
 
+_WS = text_literal(UNICODE_WHITESPACE)
+
 
 def normalize_name(name: str) -> str:
     """Normalise one column name: strip, upper-case, fold accented capitals.
@@ -30,45 +38,71 @@ def normalize_name(name: str) -> str:
     return name.strip(UNICODE_WHITESPACE).upper().translate(_HEADER_FOLD)
 
 
-def strip_whitespace(col: Column) -> Column:
+def strip_whitespace_sql(operand: str) -> str:
     """Remove leading and trailing Unicode white space."""
-    return F.trim(col, F.lit(UNICODE_WHITESPACE))
+    return f"trim(BOTH {_WS} FROM {operand})"
 
 
-def _as_text(col: Column, data_type: T.DataType | None) -> Column:
-    """Text form of an id column; a float id prints like ``1001.0``."""
+def id_text_sql(operand: str, data_type: T.DataType | None = None) -> str:
+    """Text form of an id; a floating-point id prints like ``1001.0``."""
     if data_type is None or isinstance(data_type, T.StringType):
-        return col
+        return operand
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        whole = col == F.floor(col)
-        return F.when(whole, F.concat(col.cast("long").cast("string"), F.lit(".0"))).otherwise(
-            col.cast("string")
+        return (
+            f"CASE WHEN {operand} = floor({operand}) "
+            f"THEN concat(CAST(CAST({operand} AS BIGINT) AS STRING), '.0') "
+            f"ELSE CAST({operand} AS STRING) END"
         )
-    return col.cast("string")
+    return f"CAST({operand} AS STRING)"
+
+
+def clean_id_sql(operand: str, data_type: T.DataType | None = None) -> str:
+    """Strip white space, then drop one trailing ``.0``."""
+    text = strip_whitespace_sql(id_text_sql(operand, data_type))
+    return (
+        f"CASE WHEN endswith({text}, '.0') "
+        f"THEN substr({text}, 1, char_length({text}) - 2) ELSE {text} END"
+    )
 
 
-def clean_id(col: Column, data_type: T.DataType | None = None) -> Column:
-    """Clean a raw student id: strip white space, then drop one trailing ``.0``.
+def group_number_sql(operand: str) -> str:
+    """Text after the last ``_`` of a group code; null when there is none."""
+    return f"CASE WHEN contains({operand}, '_') THEN substring_index({operand}, '_', -1) END"
+
+
+def subject_sql(operand: str) -> str:
+    """Text before the last ``_`` of a group code; the whole code when there is none."""
+    return (
+        f"CASE WHEN contains({operand}, '_') THEN substr({operand}, 1, char_length({operand}) "
+        f"- char_length(substring_index({operand}, '_', -1)) - 1) ELSE {operand} END"
+    )
+
+
+def enrollment_key_sql(student_id: str, uid_grupo: str) -> str:
+    """``<id>_<group number>``; null when either part is null."""
+    return f"concat({student_id}, '_', {group_number_sql(uid_grupo)})"
+
+
+def strip_whitespace(name: str) -> Column:
+    return F.expr(strip_whitespace_sql(ident(name)))
+
+
+def clean_id(name: str, data_type: T.DataType | None = None) -> Column:
+    """Clean a raw student id column.
 
     ``'1002.0'`` gives ``'1002'``, ``' 1002 '`` gives ``'1002'``, ``'12.00'``
     stays, ``'12.0.0'`` gives ``'12.0'`` and leading zeros are kept.
     """
-    text = strip_whitespace(_as_text(col, data_type))
-    return F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
+    return F.expr(clean_id_sql(ident(name), data_type))
 
 
-def group_number(uid_grupo: Column) -> Column:
-    """Text after the last ``_`` of a group code; null when there is none."""
-    return F.when(uid_grupo.contains("_"), F.substring_index(uid_grupo, "_", -1))
+def group_number(name: str) -> Column:
+    return F.expr(group_number_sql(ident(name)))
 
 
-def subject_of(uid_grupo: Column) -> Column:
-    """Text before the last ``_`` of a group code; the whole code when there is none."""
-    after = F.substring_index(uid_grupo, "_", -1)
-    before = uid_grupo.substr(F.lit(1), F.length(uid_grupo) - F.length(after) - 1)
-    return F.when(uid_grupo.contains("_"), before).otherwise(uid_grupo)
+def subject_of(name: str) -> Column:
+    return F.expr(subject_sql(ident(name)))
 
 
-def enrollment_key(student_id: Column, uid_grupo: Column) -> Column:
-    """``<id>_<group number>``; null when either part is null."""
-    return F.concat(student_id, F.lit("_"), group_number(uid_grupo))
+def enrollment_key(student_id: str, uid_grupo: str) -> Column:
+    return F.expr(enrollment_key_sql(ident(student_id), ident(uid_grupo)))

@@ -78,14 +78,14 @@ def student_attendance(conformed: DataFrame, students: DataFrame) -> DataFrame:
         "CLAVE_UNICA_ESTUDIANTE",
         "MODALIDAD",
         "TASA_ASISTENCIA",
-        risk_class(F.col("TASA_ASISTENCIA")).alias("RIESGO"),
+        risk_class("TASA_ASISTENCIA").alias("RIESGO"),
     )
 
 
 def classify_risk(rates: DataFrame, rate_column: str = "TASA_ASISTENCIA") -> DataFrame:
     """Distinct rates with their risk class."""
     distinct = rates.select(F.col(rate_column).alias("TASA_ASISTENCIA")).distinct()
-    return distinct.withColumn("RIESGO", risk_class(F.col("TASA_ASISTENCIA")))
+    return distinct.withColumn("RIESGO", risk_class("TASA_ASISTENCIA"))
 
 
 def students_at_risk(student_rates: DataFrame) -> DataFrame:

@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from academetrics import rules
-from academetrics.functions.scales import grade_band, round_half_even
+from academetrics.functions.scales import grade_band, round_half_even_sql
 
 
 def activity_lookup(catalog: DataFrame) -> DataFrame:
     """Catalog reduced to its natural key and the three attached values."""
-    return catalog.select(
-        F.col("materia").alias("MATERIA"),
-        F.col("modalidad").alias("MODALIDAD"),
-        F.col("actividad").alias("ACTIVIDAD"),
-        F.col("uid_actividad").alias("UID_ACTIVIDAD"),
-        F.col("peso").cast("double").alias("PESO"),
-        F.col("num_sesion").cast("string").alias("NUM_SESION"),
+    return catalog.selectExpr(
+        "materia AS MATERIA",
+        "modalidad AS MODALIDAD",
+        "actividad AS ACTIVIDAD",
+        "uid_actividad AS UID_ACTIVIDAD",
+        "CAST(peso AS DOUBLE) AS PESO",
+        "CAST(num_sesion AS STRING) AS NUM_SESION",
     )
 
 
@@ -68,24 +68,23 @@ def join_sessions(enriched: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def weighted_impact(df: DataFrame) -> DataFrame:
     """IMPACTO_REAL = grade x weight in double precision, rounded half-even to 4 places."""
-    product = F.col("NOTA_CUANTITATIVA") * F.col("PESO")
-    return df.withColumn("IMPACTO_REAL", round_half_even(product, 4))
+    product = "`NOTA_CUANTITATIVA` * `PESO`"
+    return df.withColumn("IMPACTO_REAL", F.expr(round_half_even_sql(product, 4)))
 
 
 def with_grade_band(df: DataFrame, grade_column: str = "NOTA_CUANTITATIVA") -> DataFrame:
     """Add TRAMO, the band of the grade (null for null grades and grades above 5)."""
-    return df.withColumn("TRAMO", grade_band(F.col(grade_column)))
+    return df.withColumn("TRAMO", grade_band(grade_column))
 
 
 def project_fact(enriched: DataFrame) -> DataFrame:
     """The seven fact columns in order; COD_FEEDBACK is left empty for the teacher."""
-    columns = []
-    for name in rules.FACT_COLUMNS:
-        if name == "COD_FEEDBACK":
-            columns.append(F.lit(None).cast("string").alias(name))
-        else:
-            columns.append(F.col(name))
-    return enriched.select(*columns)
+    return enriched.selectExpr(
+        *[
+            "CAST(NULL AS STRING) AS COD_FEEDBACK" if name == "COD_FEEDBACK" else name
+            for name in rules.FACT_COLUMNS
+        ]
+    )
 
 
 def session_fallback(fact: DataFrame) -> DataFrame:

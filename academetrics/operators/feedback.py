@@ -11,17 +11,30 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from academetrics import rules
 from academetrics.functions.scales import grade_band
+from academetrics.functions.sql import ident, text_literal
 
 
-def _coef_between(coef: Column, low: Decimal, high: Decimal) -> Column:
+def _coef_in_band_sql(band: str) -> str:
+    low, high = rules.BAND_COEFFICIENTS[band]
     if low == high:
-        return coef == F.lit(low)
-    return coef.between(F.lit(low), F.lit(high))
+        return f"coef = {low}BD"
+    return f"coef BETWEEN {low}BD AND {high}BD"
+
+
+def _codes_sql(band: str) -> str:
+    """Codes of one band in file order, as an array."""
+    chosen = f"collect_list(CASE WHEN {_coef_in_band_sql(band)} THEN entry END)"
+    return f"transform(array_sort({chosen}), e -> e.code)"
+
+
+def _joined_sql(codes: str) -> str:
+    sep = text_literal(rules.CODE_SEPARATOR)
+    return f"coalesce(nullif(array_join({codes}, {sep}), ''), {text_literal(rules.NO_CODE)})"
 
 
 def feedback_candidates(dictionary: DataFrame, order_column: str = "fila_origen") -> DataFrame:
@@ -29,33 +42,27 @@ def feedback_candidates(dictionary: DataFrame, order_column: str = "fila_origen"
 
     Codes keep dictionary file order (``order_column``; the code itself when
     the dictionary carries no position).  An empty band gives the no-code
-    placeholder; SOBRESALIENTE always ends with the late-delivery code.
+    placeholder; SOBRESALIENTE always ends with the late-delivery code.  The
+    dictionary is a fixed, small table: each subject's lists hold at most
+    its own dictionary rows.
     """
     order = order_column if order_column in dictionary.columns else "cod_feedback"
-    entries = dictionary.select(
-        F.col("materia").alias("MATERIA"),
-        F.col("coef_impacto").alias("coef"),
-        F.struct(F.col(order).alias("pos"), F.col("cod_feedback").alias("code")).alias("entry"),
-    ).filter(F.col("MATERIA").isNotNull())
-
-    def codes(band: str) -> Column:
-        low, high = rules.BAND_COEFFICIENTS[band]
-        chosen = F.collect_list(F.when(_coef_between(F.col("coef"), low, high), F.col("entry")))
-        return F.transform(F.array_sort(chosen), lambda e: e["code"])
-
-    def joined(listed: Column) -> Column:
-        text = F.array_join(listed, rules.CODE_SEPARATOR)
-        return F.coalesce(F.nullif(text, F.lit("")), F.lit(rules.NO_CODE))
-
+    entries = dictionary.selectExpr(
+        "materia AS MATERIA",
+        "coef_impacto AS coef",
+        f"named_struct('pos', {ident(order)}, 'code', cod_feedback) AS entry",
+    ).filter("MATERIA IS NOT NULL")
+    late = text_literal(rules.LATE_CODE)
+    bands = {
+        "NULO_PLAG": text_literal(rules.NULO_PLAG_CODES),
+        "DEFICIENTE": _joined_sql(_codes_sql("DEFICIENTE")),
+        "INSUFICIENTE": _joined_sql(_codes_sql("INSUFICIENTE")),
+        "ACEPTABLE": _joined_sql(_codes_sql("ACEPTABLE")),
+        "SOBRESALIENTE": _joined_sql(f"array_append({_codes_sql('SOBRESALIENTE')}, {late})"),
+        "EXCELENTE": text_literal(rules.EXCELENTE_CODES),
+    }
     per_subject = entries.groupBy("MATERIA").agg(
-        F.lit(rules.NULO_PLAG_CODES).alias("NULO_PLAG"),
-        joined(codes("DEFICIENTE")).alias("DEFICIENTE"),
-        joined(codes("INSUFICIENTE")).alias("INSUFICIENTE"),
-        joined(codes("ACEPTABLE")).alias("ACEPTABLE"),
-        joined(F.array_append(codes("SOBRESALIENTE"), F.lit(rules.LATE_CODE))).alias(
-            "SOBRESALIENTE"
-        ),
-        F.lit(rules.EXCELENTE_CODES).alias("EXCELENTE"),
+        *[F.expr(sql).alias(band) for band, sql in bands.items()]
     )
     return per_subject.unpivot(
         ["MATERIA"], list(rules.BAND_LABELS), "TRAMO", "COD_FEEDBACK_ESTIMADO"
@@ -68,7 +75,7 @@ def estimate_feedback(graded: DataFrame, candidates: DataFrame) -> DataFrame:
     A null band or a subject missing from the dictionary gives a null
     estimate; a known subject with an empty band gives the placeholder.
     """
-    banded = graded.withColumn("TRAMO", grade_band(F.col("NOTA_CUANTITATIVA")))
+    banded = graded.withColumn("TRAMO", grade_band("NOTA_CUANTITATIVA"))
     return banded.join(candidates, ["MATERIA", "TRAMO"], "left")
 
 

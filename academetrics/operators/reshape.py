@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from academetrics.functions.text import enrollment_key, group_number, subject_of
+from academetrics.functions.sql import ident, text_literal
+from academetrics.functions.text import enrollment_key_sql, group_number_sql, subject_sql
 
 LONG_COLUMNS = (
     "MODALIDAD",
@@ -17,21 +17,26 @@ LONG_COLUMNS = (
     "ACTIVIDAD",
     "NOTA_CUANTITATIVA",
 )
+_KEY_SQL = enrollment_key_sql("`ID_ESTUDIANTE`", "`UID_GRUPO`")
+_SUBJECT_SQL = subject_sql("`UID_GRUPO`")
 
 
 def split_group_key(df: DataFrame, column: str = "UID_GRUPO") -> DataFrame:
     """Add MATERIA and GRUPO_NUM, split at the last ``_`` of the group code."""
-    code = F.col(column)
-    return df.withColumn("MATERIA", subject_of(code)).withColumn("GRUPO_NUM", group_number(code))
+    code = ident(column)
+    return df.selectExpr(
+        "*", f"{subject_sql(code)} AS MATERIA", f"{group_number_sql(code)} AS GRUPO_NUM"
+    )
 
 
-def with_enrollment_key(
-    df: DataFrame, id_column: str = "ID_ESTUDIANTE", group_column: str = "UID_GRUPO"
-) -> DataFrame:
+def with_enrollment_key(df: DataFrame) -> DataFrame:
     """Add CLAVE_UNICA_ESTUDIANTE = ``<id>_<group number>`` (null without a number)."""
-    return df.withColumn(
-        "CLAVE_UNICA_ESTUDIANTE", enrollment_key(F.col(id_column), F.col(group_column))
-    )
+    return df.selectExpr("*", f"{_KEY_SQL} AS CLAVE_UNICA_ESTUDIANTE")
+
+
+def _present(matrix: DataFrame, mapping: Mapping[str, str]) -> list[str]:
+    columns = set(matrix.columns)
+    return [c for c in mapping if c in columns]
 
 
 def unpivot_grades(matrix: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -41,28 +46,36 @@ def unpivot_grades(matrix: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     final grade are not carried.  The unpivot is a narrow ``Expand``: no
     shuffle, pipelined with the scan.
     """
-    keyed = with_enrollment_key(matrix).withColumn("MATERIA", subject_of(F.col("UID_GRUPO")))
     ids = ["UID_GRUPO", "CLAVE_UNICA_ESTUDIANTE", "MATERIA"]
-    present = [c for c in mapping if c in matrix.columns]
+    present = _present(matrix, mapping)
+    keyed = matrix.selectExpr(
+        "`UID_GRUPO`",
+        f"{_KEY_SQL} AS CLAVE_UNICA_ESTUDIANTE",
+        f"{_SUBJECT_SQL} AS MATERIA",
+        *[f"CAST({ident(c)} AS DOUBLE) AS {ident(c)}" for c in present],
+    )
     if not present:
-        return keyed.select(
-            *ids,
-            F.lit(None).cast("string").alias("COL_ORIGEN"),
-            F.lit(None).cast("double").alias("NOTA_CUANTITATIVA"),
+        return keyed.selectExpr(
+            *ids, "CAST(NULL AS STRING) AS COL_ORIGEN", "CAST(NULL AS DOUBLE) AS NOTA_CUANTITATIVA"
         ).limit(0)
-    cells = keyed.select(*ids, *[F.col(c).cast("double").alias(c) for c in present])
-    return cells.unpivot(ids, present, "COL_ORIGEN", "NOTA_CUANTITATIVA")
+    return keyed.unpivot(ids, present, "COL_ORIGEN", "NOTA_CUANTITATIVA")
+
+
+def _activity_sql(mapping: Mapping[str, str]) -> str:
+    branches = " ".join(
+        f"WHEN {text_literal(source)} THEN {text_literal(code)}" for source, code in mapping.items()
+    )
+    return f"CASE `COL_ORIGEN` {branches} END"
 
 
 def recode_activity(long: DataFrame, mapping: Mapping[str, str], modality: str) -> DataFrame:
     """Replace the source column by its activity code and tag the modality."""
-    lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
-    return long.select(
-        F.lit(modality).alias("MODALIDAD"),
+    return long.selectExpr(
+        f"{text_literal(modality)} AS MODALIDAD",
         "UID_GRUPO",
         "CLAVE_UNICA_ESTUDIANTE",
         "MATERIA",
-        F.try_element_at(lookup, F.col("COL_ORIGEN")).alias("ACTIVIDAD"),
+        f"{_activity_sql(mapping)} AS ACTIVIDAD",
         "NOTA_CUANTITATIVA",
     )
 

@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from academetrics.functions.text import clean_id, normalize_name
+from academetrics.functions.sql import ident
+from academetrics.functions.text import clean_id_sql, normalize_name
 
 ID_COLUMN = "ID_ESTUDIANTE"
 GROUP_COLUMN = "UID_GRUPO"
-TEXT_COLUMNS = ("UID_GRUPO", "ID_ESTUDIANTE", "NOMBRE", "GRUPO_PROYECTO")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -40,43 +39,59 @@ def header_report(spark: SparkSession, sheets: Mapping[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, schema)
 
 
-def _find(df: DataFrame, name: str) -> str:
+def _find(columns: list[str], name: str) -> str:
     """Stored name of a column, matched after normalisation."""
-    for column in df.columns:
+    for column in columns:
         if normalize_name(column) == name:
             return column
-    raise KeyError(f"column {name} not found among {df.columns}")
+    raise KeyError(f"column {name} not found among {columns}")
 
 
 def drop_missing_ids(df: DataFrame, id_column: str = ID_COLUMN) -> DataFrame:
     """Keep rows whose student id is not null; white-space ids are still kept."""
-    return df.filter(F.col(_find(df, id_column)).isNotNull())
+    return df.filter(f"{ident(_find(df.columns, id_column))} IS NOT NULL")
 
 
 def clean_ids(df: DataFrame, id_column: str = ID_COLUMN) -> DataFrame:
     """Replace the student id by its cleaned text form."""
-    stored = _find(df, id_column)
-    data_type = df.schema[stored].dataType
-    return df.withColumn(stored, clean_id(F.col(stored), data_type))
+    fields = df.schema.fields
+    stored = _find([f.name for f in fields], id_column)
+    exprs = [
+        f"{clean_id_sql(ident(f.name), f.dataType)} AS {ident(f.name)}"
+        if f.name == stored
+        else ident(f.name)
+        for f in fields
+    ]
+    return df.selectExpr(*exprs)
+
+
+def _nan_to_null_sql(field: T.StructField) -> str:
+    name = ident(field.name)
+    if isinstance(field.dataType, T.NumericType):
+        return f"nanvl(CAST({name} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {name}"
+    return name
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn every floating-point cell into a double with NaN read as null."""
-    columns = []
-    for field in df.schema.fields:
-        col = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.NumericType):
-            col = F.nanvl(col.cast("double"), F.lit(None).cast("double")).alias(field.name)
-        columns.append(col)
-    return df.select(*columns)
+    """Turn every numeric cell into a double with NaN read as null."""
+    return df.selectExpr(*[_nan_to_null_sql(f) for f in df.schema.fields])
 
 
 def load_grade_matrix(sheet: DataFrame) -> DataFrame:
     """Load a staging sheet: normalised headers, rows without id dropped, ids cleaned.
 
     Grade cells become doubles with NaN as null; every other value is kept.
+    One filter and one projection over the scan.
     """
-    df = normalize_headers(sheet)
-    df = drop_missing_ids(df)
-    df = clean_ids(df)
-    return nan_to_null(df)
+    fields = [
+        T.StructField(normalize_name(f.name), f.dataType, f.nullable) for f in sheet.schema.fields
+    ]
+    named = sheet.toDF(*[f.name for f in fields])
+    stored_id = _find([f.name for f in fields], ID_COLUMN)
+    exprs = [
+        f"{clean_id_sql(ident(f.name), f.dataType)} AS {ident(f.name)}"
+        if f.name == stored_id
+        else _nan_to_null_sql(f)
+        for f in fields
+    ]
+    return named.filter(f"{ident(stored_id)} IS NOT NULL").selectExpr(*exprs)

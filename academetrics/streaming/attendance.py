@@ -204,7 +204,7 @@ def _student_table(path: str, modality: DataFrame):
             "CLAVE_UNICA_ESTUDIANTE",
             "MODALIDAD",
             "TASA_ASISTENCIA",
-            risk_class(F.col("TASA_ASISTENCIA")).alias("RIESGO"),
+            risk_class("TASA_ASISTENCIA").alias("RIESGO"),
         )
         rates.write.mode("overwrite").parquet(path)
 

@@ -15,7 +15,7 @@ def _one_column(spark, values, type_name):
 
 def test_clean_id(spark):
     raw = ["12.0", "12.00", "12.0.0", "007", " 1002 ", "\t1002 ", " ", "1 2", "1002.0 "]
-    df = _one_column(spark, raw, "string").select("v", clean_id(F.col("v")).alias("c"))
+    df = _one_column(spark, raw, "string").select("v", clean_id("v").alias("c"))
     got = {r["v"]: r["c"] for r in df.collect()}
     assert got == {
         "12.0": "12",
@@ -32,13 +32,13 @@ def test_clean_id(spark):
 
 def test_clean_id_of_numbers(spark):
     df = _one_column(spark, [1001.0, 1001.5], "double")
-    got = [r[0] for r in df.select(clean_id(F.col("v"), df.schema["v"].dataType)).collect()]
+    got = [r[0] for r in df.select(clean_id("v", df.schema["v"].dataType)).collect()]
     assert got == ["1001", "1001.5"]
 
 
 def test_split_group_key(spark):
     df = _one_column(spark, ["DER_CONST_1000042", "QUIM1000042", "AM_", "_7"], "string")
-    got = [tuple(r) for r in df.select(subject_of(F.col("v")), group_number(F.col("v"))).collect()]
+    got = [tuple(r) for r in df.select(subject_of("v"), group_number("v")).collect()]
     assert got == [("DER_CONST", "1000042"), ("QUIM1000042", None), ("AM", ""), ("", "7")]
 
 
@@ -54,7 +54,7 @@ def test_normalize_name_is_idempotent():
 def test_grade_bands(spark):
     values = [-1.0, 1.0, 1.01, 2.0, 3.0, 4.0, 4.5, 4.51, 5.0, 5.01, None]
     df = _one_column(spark, values, "double")
-    got = [r[0] for r in df.select(grade_band(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(grade_band("v")).collect()]
     assert got == [
         "NULO_PLAG",
         "NULO_PLAG",
@@ -72,14 +72,14 @@ def test_grade_bands(spark):
 
 def test_risk_classes(spark):
     df = _one_column(spark, [0.0, 0.39, 0.40, 0.69, 0.70, 1.0, None], "double")
-    got = [r[0] for r in df.select(risk_class(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(risk_class("v")).collect()]
     assert got == ["Crítico", "Crítico", "Moderado", "Moderado", "Bajo", "Bajo", None]
 
 
 def test_histogram_bins_follow_the_floating_point_edges(spark):
     values = [0.0, 0.05, 0.15, 0.25, 0.3, 0.35, 0.6, 0.7, 0.85, 0.95, 0.999, 1.0, -0.1, 1.1, None]
     df = _one_column(spark, values, "double")
-    got = [r[0] for r in df.select(histogram_bin(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(histogram_bin("v")).collect()]
     expected = []
     edges = [i * 0.05 for i in range(21)]
     for v in values:
@@ -95,7 +95,8 @@ def test_histogram_bins_follow_the_floating_point_edges(spark):
 @pytest.mark.parametrize("grade,weight", [(3.33, 0.125), (2.5, 0.3), (4.1, 0.15), (0.29, 0.05)])
 def test_round_half_even(spark, grade, weight):
     df = spark.createDataFrame([(grade, weight)], "g double, w double")
-    got = df.select(round_half_even(F.col("g") * F.col("w"), 4)).first()[0]
+    product = df.select((F.col("g") * F.col("w")).alias("p"))
+    got = product.select(round_half_even("p", 4)).first()[0]
     scaled = grade * weight * 1e4
     assert got == round(scaled) / 1e4
     assert not math.isnan(got)
