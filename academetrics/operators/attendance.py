@@ -42,13 +42,30 @@ def conform_attendance(log: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
+def current_presence(log: DataFrame) -> DataFrame:
+    """(session, student, asistencia_bool) of each pair's current mark.
+
+    The narrow form of :func:`conform_attendance` for the rate reports: the
+    aggregate carries only the ordering key and the mark, so the scan reads
+    four columns and the aggregation buffers stay small.
+    """
+    best = F.max(F.struct("registrado_en", "id", "asistencia_bool")).alias("_best")
+    return log.groupBy(SESSION_KEY, STUDENT_KEY).agg(best).select(
+        SESSION_KEY, STUDENT_KEY, F.col("_best.asistencia_bool").alias("asistencia_bool")
+    )
+
+
 def merge_attendance(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of marks into a conformed log by the natural key."""
     return conform_attendance(current.unionByName(batch))
 
 
 def session_attendance(conformed: DataFrame) -> DataFrame:
-    """Per session: attendees, logged students and participation rate."""
+    """Per session: attendees, logged students and participation rate.
+
+    ``conformed`` holds one current mark per (session, student), such as
+    :func:`conform_attendance` or :func:`current_presence` returns.
+    """
     counts = conformed.groupBy(SESSION_KEY).agg(
         F.count_if(F.col("asistencia_bool")).alias("ASISTENTES"),
         F.count(F.lit(1)).alias("INSCRITOS"),

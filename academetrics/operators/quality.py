@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from academetrics import rules, schemas
-from academetrics.operators.enrich import session_number_text
+from academetrics.functions.sql import double_literal, ident, text_literal
 
 
 def _column(df: DataFrame, name: str) -> str | None:
@@ -25,10 +25,6 @@ def _column(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def _text(col: Column) -> Column:
-    return col.cast("string")
-
-
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:
@@ -149,22 +145,27 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = []
         for name in required:
             stored = _column(df, name)
-            is_null = F.lit(True) if stored is None else F.col(stored).isNull()
-            counts.append(F.count_if(is_null).alias(name))
-        wide = df.agg(*counts)
-        long = wide.unpivot([], list(required), "COLUMNA", "NULOS")
-        parts.append(long.select(F.lit(table).alias("TABLA"), "COLUMNA", "NULOS"))
+            test = "true" if stored is None else f"{ident(stored)} IS NULL"
+            counts.append(F.expr(f"count_if({test})").alias(f"c{len(counts)}"))
+        rows = ", ".join(f"{text_literal(name)}, c{i}" for i, name in enumerate(required))
+        parts.append(
+            df.agg(*counts).selectExpr(
+                f"{text_literal(table)} AS TABLA", f"stack({len(required)}, {rows}) AS (COLUMNA, NULOS)"
+            )
+        )
     return _union_all(parts)
 
 
-def _key_columns(df: DataFrame, key: Sequence[str], table: str) -> list[Column]:
-    cols = []
+def _key_sql(df: DataFrame, key: Sequence[str], table: str) -> list[str]:
+    """Key parts as text; the session number as integer text."""
+    parts = []
     for name in key:
-        col = F.col(_column(df, name) or name)
+        stored = ident(_column(df, name) or name)
         if table == schemas.SESSIONS and name == "sesion":
-            col = session_number_text(col)
-        cols.append(_text(col))
-    return cols
+            parts.append(f"CAST(CAST(CAST({stored} AS DOUBLE) AS BIGINT) AS STRING)")
+        else:
+            parts.append(f"CAST({stored} AS STRING)")
+    return parts
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -172,34 +173,32 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for table, key in schemas.PRIMARY_KEYS.items():
         df = tables[table]
-        cols = _key_columns(df, key, table)
-        k1 = cols[0].alias("K1")
-        k2 = (cols[1] if len(cols) > 1 else F.lit(None).cast("string")).alias("K2")
-        counts = df.groupBy(k1, k2).agg(F.count(F.lit(1)).alias("FILAS"))
-        any_null = F.col("K1").isNull() | (F.col("K2").isNull() if len(cols) > 1 else F.lit(False))
-        bad = counts.filter((F.col("FILAS") > 1) | any_null)
-        parts.append(bad.select(F.lit(table).alias("TABLA"), "K1", "K2", "FILAS"))
+        cols = _key_sql(df, key, table)
+        k2 = cols[1] if len(cols) > 1 else "CAST(NULL AS STRING)"
+        keyed = df.selectExpr(f"{cols[0]} AS K1", f"{k2} AS K2")
+        counts = keyed.groupBy("K1", "K2").agg(F.count(F.lit(1)).alias("FILAS"))
+        null_part = "K1 IS NULL OR K2 IS NULL" if len(cols) > 1 else "K1 IS NULL"
+        bad = counts.filter(f"FILAS > 1 OR {null_part}")
+        parts.append(bad.selectExpr(f"{text_literal(table)} AS TABLA", "K1", "K2", "FILAS"))
     return _union_all(parts)
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Natural-key values held by more than one row; rows with a null part are exempt.
+    """Natural-key values held by more than one row; rows with a null key part are exempt.
 
     ``tables`` must also hold the feedback fact under the name ``fact``.
     """
     parts = []
     for table, key in schemas.NATURAL_KEYS.items():
         df = tables[table]
-        cols = _key_columns(df, key, table)
-        padded = cols + [F.lit(None).cast("string")] * (3 - len(cols))
-        named = [c.alias(f"K{i + 1}") for i, c in enumerate(padded)]
-        keyed = df.select(*named)
-        for i in range(len(cols)):
-            keyed = keyed.filter(F.col(f"K{i + 1}").isNotNull())
+        cols = _key_sql(df, key, table)
+        padded = cols + ["CAST(NULL AS STRING)"] * (3 - len(cols))
+        keyed = df.selectExpr(*[f"{c} AS K{i + 1}" for i, c in enumerate(padded)])
+        keyed = keyed.filter(" AND ".join(f"K{i + 1} IS NOT NULL" for i in range(len(cols))))
         counts = keyed.groupBy("K1", "K2", "K3").agg(F.count(F.lit(1)).alias("FILAS"))
         parts.append(
-            counts.filter(F.col("FILAS") > 1).select(
-                F.lit(table).alias("TABLA"), "K1", "K2", "K3", "FILAS"
+            counts.filter("FILAS > 1").selectExpr(
+                f"{text_literal(table)} AS TABLA", "K1", "K2", "K3", "FILAS"
             )
         )
     return _union_all(parts)
@@ -208,24 +207,26 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child values that reference no parent row; nulls pass.
 
+    Child values are counted per value before they meet the distinct parent
+    keys, so a value held by many rows is reduced inside each task first.
     ``tables`` must also hold the feedback fact under the name ``fact``.
     """
     parts = []
     for child, child_col, parent, parent_col in schemas.FOREIGN_KEYS:
         child_df = tables[child]
         parent_df = tables[parent]
+        child_sql = f"CAST({ident(_column(child_df, child_col) or child_col)} AS STRING)"
         values = (
-            child_df.select(_text(F.col(_column(child_df, child_col) or child_col)).alias("VALOR"))
-            .filter(F.col("VALOR").isNotNull())
+            child_df.selectExpr(f"{child_sql} AS VALOR")
+            .filter("VALOR IS NOT NULL")
             .groupBy("VALOR")
             .agg(F.count(F.lit(1)).alias("FILAS"))
         )
-        parents = parent_df.select(
-            _text(F.col(_column(parent_df, parent_col) or parent_col)).alias("VALOR")
-        ).distinct()
+        parent_sql = f"CAST({ident(_column(parent_df, parent_col) or parent_col)} AS STRING)"
+        parents = parent_df.selectExpr(f"{parent_sql} AS VALOR").distinct()
         orphans = values.join(parents, "VALOR", "left_anti")
-        relation = f"{child}.{child_col}>{parent}.{parent_col}"
-        parts.append(orphans.select(F.lit(relation).alias("RELACION"), "VALOR", "FILAS"))
+        relation = text_literal(f"{child}.{child_col}>{parent}.{parent_col}")
+        parts.append(orphans.selectExpr(f"{relation} AS RELACION", "VALOR", "FILAS"))
     return _union_all(parts)
 
 
@@ -269,44 +270,40 @@ def fits_grade_precision(value: Column) -> Column:
 def check_types(tables: Mapping[str, DataFrame], grade_columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """Values that do not fit their declared text length or decimal precision.
 
-    ``grade_columns`` names the decimal(3,2) grade columns of each sheet.
+    ``grade_columns`` names the decimal(3,2) grade columns of each sheet.  One
+    aggregation pass per table counts every check of that table.
     """
+    precision, scale = schemas.GRADE_PRECISION
+    bound = double_literal(10 ** (precision - scale))
     parts = []
     for table in schemas.INPUT_TABLES:
         df = tables[table]
         checks = []
         for stored in df.columns:
             limit = schemas.TEXT_LIMITS.get(stored.lower())
-            if limit is None:
-                continue
-            too_long = F.char_length(F.col(stored).cast("string")) > limit
-            checks.append((stored.lower(), f"VARCHAR({limit})", F.count_if(too_long)))
-        precision, scale = schemas.GRADE_PRECISION
+            if limit is not None:
+                counted = f"count_if(char_length(CAST({ident(stored)} AS STRING)) > {limit})"
+                checks.append((stored.lower(), f"VARCHAR({limit})", counted))
         for name in grade_columns.get(table, ()):
             stored = _column(df, name)
             if stored is None:
                 continue
-            value = F.nanvl(F.col(stored).cast("double"), F.lit(None).cast("double"))
-            bad = value.isNotNull() & ~fits_grade_precision(value)
-            checks.append((name.lower(), f"DECIMAL({precision},{scale})", F.count_if(bad)))
+            value = f"nanvl(CAST({ident(stored)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+            fits = f"(abs({value}) < {bound} AND round({value}, {scale}) = {value})"
+            counted = f"count_if({value} IS NOT NULL AND NOT {fits})"
+            checks.append((name.lower(), f"DECIMAL({precision},{scale})", counted))
         if not checks:
             continue
-        wide = df.agg(*[count.alias(f"c{i}") for i, (_, _, count) in enumerate(checks)])
-        stack = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(col).alias("COLUMNA"),
-                        F.lit(limit).alias("LIMITE"),
-                        F.col(f"c{i}").alias("VIOLACIONES"),
-                    )
-                    for i, (col, limit, _) in enumerate(checks)
-                ]
-            )
-        ).alias("_c")
-        parts.append(
-            wide.select(stack).select(
-                F.lit(table).alias("TABLA"), "_c.COLUMNA", "_c.LIMITE", "_c.VIOLACIONES"
-            )
+        wide = (
+            df.agg(*[F.expr(sql).alias(f"c{i}") for i, (_, _, sql) in enumerate(checks)])
+        )
+        rows = ", ".join(
+            f"{text_literal(col)}, {text_literal(limit)}, c{i}"
+            for i, (col, limit, _) in enumerate(checks)
+        )
+        stacked = wide.selectExpr(
+            f"{text_literal(table)} AS TABLA",
+            f"stack({len(checks)}, {rows}) AS (COLUMNA, LIMITE, VIOLACIONES)",
         )
+        parts.append(stacked)
     return _union_all(parts)

@@ -373,12 +373,16 @@ def _conformed(spark: SparkSession, base_dir: str) -> DataFrame:
     return att.conform_attendance(_t(spark, base_dir, schemas.ATTENDANCE))
 
 
+def _presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return att.current_presence(_t(spark, base_dir, schemas.ATTENDANCE))
+
+
 def _per_session(spark: SparkSession, base_dir: str) -> DataFrame:
-    return att.session_attendance(_conformed(spark, base_dir))
+    return att.session_attendance(_presence(spark, base_dir))
 
 
 def _student_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return att.student_attendance(_conformed(spark, base_dir), _t(spark, base_dir, schemas.STUDENTS))
+    return att.student_attendance(_presence(spark, base_dir), _t(spark, base_dir, schemas.STUDENTS))
 
 
 def _pairs(spark: SparkSession, base_dir: str) -> DataFrame:

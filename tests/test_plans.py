@@ -31,8 +31,8 @@ def test_batch_jobs_stay_in_the_jvm(spark, data_root, name):
 
 def test_scans_read_only_needed_columns(spark, data_root):
     df = jobs.session_attendance(spark, os.path.join(data_root, "sf0.001"))
-    plan = _plan(df)
-    assert "ReadSchema: struct<id:bigint,fecha:date" in plan or "nombre" in plan
+    log_scan = [line for line in _plan(df).split("\n") if "attendance_log" in line]
+    assert log_scan and all("nombre" not in line and "origen_dato" not in line for line in log_scan)
     per_student = jobs.student_mean_grade(spark, os.path.join(data_root, "sf0.001"))
     sheet_scan = [line for line in _plan(per_student).split("\n") if "grade_sheet_online" in line]
     assert sheet_scan and all("nota_final" not in line and "nombre" not in line for line in sheet_scan)
