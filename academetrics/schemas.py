@@ -98,3 +98,95 @@ TEXT_LIMITS: dict[str, int] = {
 
 # Grade cells are declared decimal(3,2).
 GRADE_PRECISION = (3, 2)
+
+_GRADE = "decimal(3,2)"
+_SHEET_TEXT = (
+    ("uid_grupo", "string"),
+    ("id_estudiante", "string"),
+    ("nombre", "string"),
+    ("grupo_proyecto", "string"),
+)
+
+# Declared columns and Spark SQL types of the eight tables, in order.
+DECLARED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
+    STUDENTS: (
+        ("clave_unica", "string"),
+        ("id_estudiante", "string"),
+        ("nombre", "string"),
+        ("email", "string"),
+        ("materia", "string"),
+        ("modalidad", "string"),
+        ("grupo", "string"),
+        ("grupo_proyecto", "string"),
+    ),
+    SESSIONS: (
+        ("uid_sesion", "string"),
+        ("timestamp_inicio", "timestamp_ntz"),
+        ("timestamp_fin", "timestamp_ntz"),
+        ("materia", "string"),
+        ("grupo", "string"),
+        ("uid_grupo", "string"),
+        ("sesion", "int"),
+        ("asistentes", "int"),
+        ("inscritos", "int"),
+        ("latencia_min", "decimal(6,2)"),
+        ("ice_indice", "decimal(6,4)"),
+        ("bit_drm", "boolean"),
+    ),
+    ACTIVITIES: (
+        ("uid_actividad", "string"),
+        ("materia", "string"),
+        ("modalidad", "string"),
+        ("actividad", "string"),
+        ("hito", "string"),
+        ("corte", "string"),
+        ("peso", "decimal(4,3)"),
+        ("num_sesion", "string"),
+    ),
+    DICTIONARY: (
+        ("cod_feedback", "string"),
+        ("concepto", "string"),
+        ("tipo_error", "string"),
+        ("coef_impacto", "decimal(3,2)"),
+        ("materia", "string"),
+        ("mensaje", "string"),
+        ("fila_origen", "int"),
+    ),
+    ONLINE_SHEET: _SHEET_TEXT
+    + tuple(
+        (c, _GRADE)
+        for c in (
+            "quiz_1", "parcial_1", "corte_1", "parcial_2", "quiz_2", "corte_2", "quiz_3",
+            "autoevaluacion", "coevaluacion", "aca_final", "nota_final",
+        )
+    ),
+    ONSITE_SHEET: _SHEET_TEXT
+    + tuple(
+        (c, _GRADE)
+        for c in (
+            "quiz_1", "idea", "parcial_1", "corte_1", "debate", "proy_des", "pitch", "corte_2",
+            "quiz_2", "autoevaluacion", "coevaluacion", "aca_final", "nota_final",
+        )
+    ),
+    ATTENDANCE: (
+        ("id", "bigint"),
+        ("fecha", "date"),
+        ("uid_sesion", "string"),
+        ("clave_unica_estudiante", "string"),
+        ("nombre", "string"),
+        ("uid_grupo", "string"),
+        ("asistencia_bool", "boolean"),
+        ("origen_dato", "string"),
+        ("registrado_en", "timestamp_ntz"),
+    ),
+    FACT: (
+        ("ID", "bigint"),
+        ("UID_SESION", "string"),
+        ("CLAVE_UNICA_ESTUDIANTE", "string"),
+        ("UID_ACTIVIDAD", "string"),
+        ("NOTA_CUANTITATIVA", "decimal(3,2)"),
+        ("IMPACTO_REAL", "decimal(6,4)"),
+        ("COD_FEEDBACK", "string"),
+        ("COD_FEEDBACK_ESTIMADO", "string"),
+    ),
+}
