@@ -2,10 +2,11 @@
 
 A global ``row_number()`` would pull every row into one task.  Instead the
 rows are range-partitioned and sorted by Spark, each row is tagged with its
-partition and its place inside it, the tagged rows are checkpointed to the
-shared checkpoint folder (so a lost executor cannot re-tag them
-differently), and per-partition offsets (one row per partition, a bound set
-by the partition count) are added back with a broadcast join.
+partition and its place inside it, the tagged rows are written as a Parquet
+table under the shared checkpoint folder (so a lost executor cannot re-tag
+them differently, and the lineage ends there), and per-partition offsets
+(one row per partition, a bound set by the partition count) are added back
+with a broadcast join.
 """
 
 from __future__ import annotations
@@ -15,12 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from academetrics.session import checkpoint_root
+from academetrics.session import scratch_path
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    The result depends only on the written files: re-running a task reads
+    the same rows in the same file splits.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -34,7 +41,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFra
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    tagged = _stable(tagged)
+    tagged = materialize(tagged, "positions")
     per_part = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
@@ -51,8 +58,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFra
 def with_surrogate_ids(df: DataFrame, name: str = "ID") -> DataFrame:
     """Add a unique, non-null 64-bit id to every row (identical rows included).
 
-    The rows are checkpointed first, so re-running a lost task reads the same
-    partitions and gives every row the same id again.  No shuffle is needed.
+    The rows are written to the checkpoint folder first, so re-running a lost
+    task reads the same file splits and gives every row the same id again.
+    No shuffle is needed.
     """
-    stable = _stable(df)
+    stable = materialize(df, "surrogate-ids")
     return stable.select(F.monotonically_increasing_id().alias(name), *stable.columns)

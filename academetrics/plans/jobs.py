@@ -260,10 +260,12 @@ def fact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_fact_table(spark: SparkSession, base_dir: str, table_dir: str, quarantine_dir: str) -> None:
     """Write accepted rows to the declared fact table and the rest to quarantine.
 
-    Both come from one classified, checkpointed set of rows, so every input
+    Both come from one classified set of rows written once, so every input
     row lands in exactly one of the two tables.
     """
-    classified = _classified_fact(spark, base_dir).checkpoint(eager=True)
+    from academetrics.operators.ordering import materialize
+
+    classified = materialize(_classified_fact(spark, base_dir), "classified-fact")
     loading.accepted_rows(classified).write.mode("overwrite").parquet(table_dir)
     loading.quarantined_rows(classified).write.mode("overwrite").parquet(quarantine_dir)
 
