@@ -153,3 +153,46 @@ def session_count_reconciliation(sessions: DataFrame, per_session: DataFrame) ->
         enrolled.alias("INSCRITOS_LOG"),
         matches.alias("COINCIDE"),
     )
+
+
+def _versions(spark, table_dir: str) -> list[tuple[int, str]]:
+    """Complete versions of a versioned table: (number, path), oldest first."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            number = name.split("=", 1)[1]
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if number.isdigit() and fs.exists(done):
+                found.append((int(number), status.getPath().toString()))
+    return sorted(found)
+
+
+def read_attendance_table(spark, table_dir: str) -> DataFrame | None:
+    """The latest complete version of a conformed attendance table, if any."""
+    versions = _versions(spark, table_dir)
+    return spark.read.parquet(versions[-1][1]) if versions else None
+
+
+def upsert_attendance_table(spark, table_dir: str, batch: DataFrame) -> str:
+    """Merge a batch of marks into the conformed table at ``table_dir``.
+
+    The table is a folder of numbered versions; each merge writes the next
+    version in full and readers take the latest complete one (the one with
+    Spark's ``_SUCCESS`` marker).  A merge stopped half-way leaves an
+    incomplete folder that readers ignore and the rerun overwrites, so the
+    table never shows a key twice.  Returns the path of the written version.
+    """
+    versions = _versions(spark, table_dir)
+    current = spark.read.parquet(versions[-1][1]) if versions else None
+    merged = conform_attendance(batch) if current is None else merge_attendance(current, batch)
+    number = versions[-1][0] + 1 if versions else 1
+    path = f"{table_dir.rstrip('/')}/version={number:08d}"
+    merged.write.mode("overwrite").parquet(path)
+    return path

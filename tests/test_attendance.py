@@ -150,3 +150,38 @@ def test_statistics_on_degenerate_groups(spark):
     assert last["X"] == 1.0 and abs(last["Y"] - (slope + intercept)) < 1e-12
     single = pairs.filter("CLAVE_UNICA_ESTUDIANTE = 'c'")
     assert reports.correlation_global(single).first()["R"] is None
+
+
+def test_upserted_table_equals_the_whole_log(spark, scratch_dir):
+    import os
+
+    table = os.path.join(scratch_dir, "conformed_log")
+    log = _log(spark)
+    for batch in (log.filter("id <= 2"), log.filter("id > 2 AND id <= 5"), log.filter("id > 5")):
+        att.upsert_attendance_table(spark, table, batch)
+    # A merge that stopped before finishing: files but no success marker.
+    spark.createDataFrame([_mark(99, "S1", "A_1", False, 59)], LOG_SCHEMA).write.parquet(
+        os.path.join(table, "version=00000004")
+    )
+    os.remove(os.path.join(table, "version=00000004", "_SUCCESS"))
+    current = att.read_attendance_table(spark, table)
+    expected = att.conform_attendance(log).collect()
+    assert normalize(current.collect()) == normalize(expected)
+    att.upsert_attendance_table(spark, table, log.filter("id = 1"))
+    again = att.read_attendance_table(spark, table)
+    assert normalize(again.collect()) == normalize(expected)
+    keys = again.groupBy("uid_sesion", "clave_unica_estudiante").count().filter("count > 1")
+    assert keys.count() == 0
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    log = _log(spark)
+    students = spark.createDataFrame([("A_1", "V"), ("C_1", "P")], "clave_unica string, modalidad string")
+    results = []
+    for parts in (1, 3, 7):
+        shuffled = log.repartition(parts)
+        rates = att.student_attendance(att.current_presence(shuffled), students)
+        results.append(normalize(rates.collect()))
+        results.append(normalize(att.session_attendance(att.conform_attendance(shuffled)).collect()))
+    assert results[0::2] == [results[0]] * 3
+    assert results[1::2] == [results[1]] * 3

@@ -84,3 +84,34 @@ def test_hot_copy_group_reduces_before_the_shuffle(spark):
     plan = exact_duplicates(fact)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert exact_duplicates(fact).filter("CLAVE_UNICA_ESTUDIANTE = 'A_1'").first()["VECES"] == 3002
+
+
+def test_fact_table_and_quarantine_are_written_once(spark, data_root, scratch_dir):
+    import os
+
+    from academetrics.plans import jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    table, quarantine = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "quarantine")
+    jobs.write_fact_table(spark, base, table, quarantine)
+    accepted = spark.read.parquet(table)
+    rejected = spark.read.parquet(quarantine)
+    assert accepted.count() + rejected.count() == jobs.feedback_fact(spark, base).count()
+    assert accepted.select("ID").distinct().count() == accepted.count()
+    assert rejected.filter(F.size("MOTIVOS") == 0).count() == 0
+
+
+def test_written_fact_logs_its_summary(spark, data_root, scratch_dir, caplog):
+    import logging
+    import os
+
+    from academetrics.plans import jobs, ledger
+
+    base = os.path.join(data_root, "sf0.001")
+    path = os.path.join(scratch_dir, "fact_run")
+    with caplog.at_level(logging.INFO, logger="academetrics.plans.ledger"):
+        summary = ledger.write_fact(jobs.feedback_fact(spark, base), path)
+        summary_again = ledger.write_fact(jobs.feedback_fact(spark, base), path)
+    assert summary == summary_again
+    assert summary["rows"] == spark.read.parquet(path).count()
+    assert any("GEN_OK" in record.getMessage() for record in caplog.records)
