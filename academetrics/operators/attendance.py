@@ -196,3 +196,31 @@ def upsert_attendance_table(spark, table_dir: str, batch: DataFrame) -> str:
     path = f"{table_dir.rstrip('/')}/version={number:08d}"
     merged.write.mode("overwrite").parquet(path)
     return path
+
+
+def attendance_by_group(log: DataFrame, students: DataFrame) -> DataFrame:
+    """Per class group and modality: students, mean attendance rate and risk mix.
+
+    A student's rate within a group is taken over the group's current marks
+    of that student (the group code the current mark carries).  Students are
+    aggregated per (group, modality) with map-side combining, so one very
+    large group costs one partial row per task.
+    """
+    best = F.max(F.struct("registrado_en", "id", "uid_grupo", "asistencia_bool")).alias("_best")
+    current = log.groupBy(SESSION_KEY, STUDENT_KEY).agg(best).select(
+        STUDENT_KEY,
+        F.col("_best.uid_grupo").alias("UID_GRUPO"),
+        F.col("_best.asistencia_bool").alias("asistencia_bool"),
+    )
+    rates = current.groupBy("UID_GRUPO", F.col(STUDENT_KEY).alias("CLAVE_UNICA_ESTUDIANTE")).agg(
+        (F.count_if(F.col("asistencia_bool")) / F.count(F.lit(1))).alias("TASA_ASISTENCIA")
+    )
+    with_modality = rates.join(registry_modality(students), "CLAVE_UNICA_ESTUDIANTE", "left")
+    rate = F.col("TASA_ASISTENCIA")
+    return with_modality.groupBy("UID_GRUPO", "MODALIDAD").agg(
+        F.count(F.lit(1)).alias("ESTUDIANTES"),
+        F.avg(rate).alias("TASA_PROMEDIO"),
+        F.count_if(rate < rules.CRITICAL_RISK).alias("CRITICOS"),
+        F.count_if((rate >= rules.CRITICAL_RISK) & (rate < rules.MODERATE_RISK)).alias("MODERADOS"),
+        F.count_if(rate >= rules.MODERATE_RISK).alias("BAJOS"),
+    )

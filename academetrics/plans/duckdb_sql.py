@@ -634,3 +634,26 @@ def _check_types_sql() -> str:
 
 
 CHECK_TYPES_SQL = _check_types_sql()
+
+ATTENDANCE_BY_GROUP_SQL = """
+WITH current_marks AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid_sesion, clave_unica_estudiante
+                                 ORDER BY registrado_en DESC, id DESC) AS rn
+    FROM attendance_log) WHERE rn = 1
+),
+rates AS (
+  SELECT uid_grupo AS UID_GRUPO, clave_unica_estudiante AS CLAVE_UNICA_ESTUDIANTE,
+         count_if(asistencia_bool)::DOUBLE / count(*) AS TASA_ASISTENCIA
+  FROM current_marks GROUP BY ALL
+),
+modality AS (
+  SELECT clave_unica, min(modalidad) AS MODALIDAD FROM student_registry GROUP BY clave_unica
+)
+SELECT r.UID_GRUPO, m.MODALIDAD, count(*) AS ESTUDIANTES, avg(r.TASA_ASISTENCIA) AS TASA_PROMEDIO,
+       count_if(r.TASA_ASISTENCIA < 0.40) AS CRITICOS,
+       count_if(r.TASA_ASISTENCIA >= 0.40 AND r.TASA_ASISTENCIA < 0.70) AS MODERADOS,
+       count_if(r.TASA_ASISTENCIA >= 0.70) AS BAJOS
+FROM rates r LEFT JOIN modality m ON r.CLAVE_UNICA_ESTUDIANTE = m.clave_unica
+GROUP BY ALL
+"""

@@ -492,3 +492,10 @@ def linear_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each modality's fitted line at 100 even attendance rates."""
     return reports.trend_line(reports.linear_fit(_pairs(spark, base_dir)))
+
+
+def attendance_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students, mean attendance rate and risk mix per class group and modality."""
+    return att.attendance_by_group(
+        _t(spark, base_dir, schemas.ATTENDANCE), _t(spark, base_dir, schemas.STUDENTS)
+    )
