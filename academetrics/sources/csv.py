@@ -33,12 +33,15 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     infer: bool = True,
     multiline: bool = True,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a headed CSV by header name.
 
     ``types`` pins columns to a Spark SQL type (``{"num_sesion": "string"}``);
     other columns are inferred when ``infer`` is true and stay text otherwise.
     An empty unquoted field is null, an empty quoted field is an empty text.
+    Inference reads the files once before the real read; on large inputs
+    pass ``sampling_ratio`` below 1 or pin the types and set ``infer=False``.
     A missing path raises ``FileNotFoundError`` naming it.
     """
     reader = spark.read.options(
@@ -55,7 +58,8 @@ def read_csv(
         if infer:
             # Infer on the file, then read again with the inferred types except
             # for pinned columns, which are read as text and cast by name.
-            inferred = reader.option("inferSchema", "true").csv(path).schema
+            sampled = reader.option("inferSchema", "true").option("samplingRatio", sampling_ratio)
+            inferred = sampled.csv(path).schema
             fields = []
             for field in inferred.fields:
                 type_name = "string" if field.name in pinned else field.dataType.simpleString()
