@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from academetrics import rules, schemas
 from academetrics.operators import attendance as att
 from academetrics.operators import enrich, feedback, loading, quality, reports, reshape, sheets
+from academetrics.operators.ordering import materialize, with_surrogate_ids
 from academetrics.plans import ledger
 from academetrics.sources.tables import read_table, read_tables
 
@@ -233,8 +234,6 @@ def filter_between(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact with a unique 64-bit ID per row."""
-    from academetrics.operators.ordering import with_surrogate_ids
-
     return with_surrogate_ids(_fact(spark, base_dir))
 
 
@@ -263,8 +262,6 @@ def write_fact_table(spark: SparkSession, base_dir: str, table_dir: str, quarant
     Both come from one classified set of rows written once, so every input
     row lands in exactly one of the two tables.
     """
-    from academetrics.operators.ordering import materialize
-
     classified = materialize(_classified_fact(spark, base_dir), "classified-fact")
     loading.accepted_rows(classified).write.mode("overwrite").parquet(table_dir)
     loading.quarantined_rows(classified).write.mode("overwrite").parquet(quarantine_dir)
