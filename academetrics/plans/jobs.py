@@ -26,38 +26,51 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _fact_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ...]:
-    return (
-        _t(spark, base_dir, schemas.ONLINE_SHEET),
-        _t(spark, base_dir, schemas.ONSITE_SHEET),
-        _t(spark, base_dir, schemas.ACTIVITIES),
-        _t(spark, base_dir, schemas.SESSIONS),
-        _t(spark, base_dir, schemas.DICTIONARY),
-    )
+_FACT_TABLES = (
+    schemas.ONLINE_SHEET,
+    schemas.ONSITE_SHEET,
+    schemas.ACTIVITIES,
+    schemas.SESSIONS,
+    schemas.DICTIONARY,
+)
+
+
+def _fact_inputs(
+    spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, ...]:
+    loaded = tables if tables is not None else read_tables(spark, base_dir, _FACT_TABLES)
+    return tuple(loaded[name] for name in _FACT_TABLES)
 
 
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.enriched_grades(*_fact_inputs(spark, base_dir))
 
 
-def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger.feedback_fact(*_fact_inputs(spark, base_dir))
+def _fact(spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    return ledger.feedback_fact(*_fact_inputs(spark, base_dir, tables))
 
 
-def _long(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger.long_grade_table(
-        _t(spark, base_dir, schemas.ONLINE_SHEET), _t(spark, base_dir, schemas.ONSITE_SHEET)
-    )
+def _long(spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    t = tables if tables is not None else _sheets(spark, base_dir)
+    return ledger.long_grade_table(t[schemas.ONLINE_SHEET], t[schemas.ONSITE_SHEET])
 
 
-def _with_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.join_activities(_long(spark, base_dir), _t(spark, base_dir, schemas.ACTIVITIES))
+def _with_activity(
+    spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    t = tables if tables is not None else read_tables(
+        spark, base_dir, (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES)
+    )
+    return enrich.join_activities(_long(spark, base_dir, t), t[schemas.ACTIVITIES])
 
 
 def _with_session(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.join_sessions(
-        _with_activity(spark, base_dir), _t(spark, base_dir, schemas.SESSIONS)
+    t = read_tables(
+        spark,
+        base_dir,
+        (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES, schemas.SESSIONS),
     )
+    return enrich.join_sessions(_with_activity(spark, base_dir, t), t[schemas.SESSIONS])
 
 
 def _sheets(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -238,11 +251,12 @@ def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _classified_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS))
     return loading.classify_fact_rows(
-        surrogate_ids(spark, base_dir),
-        _t(spark, base_dir, schemas.SESSIONS),
-        _t(spark, base_dir, schemas.STUDENTS),
-        _t(spark, base_dir, schemas.ACTIVITIES),
+        with_surrogate_ids(_fact(spark, base_dir, tables)),
+        tables[schemas.SESSIONS],
+        tables[schemas.STUDENTS],
+        tables[schemas.ACTIVITIES],
     )
 
 
@@ -269,11 +283,12 @@ def write_fact_table(spark: SparkSession, base_dir: str, table_dir: str, quarant
 
 def grade_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored final grade next to the sum of weighted cells, per enrolment."""
-    catalog = _t(spark, base_dir, schemas.ACTIVITIES)
+    t = read_tables(spark, base_dir, (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES))
+    catalog = t[schemas.ACTIVITIES]
     cells = []
     rows = []
     for table, modality in ((schemas.ONLINE_SHEET, rules.ONLINE), (schemas.ONSITE_SHEET, rules.ONSITE)):
-        matrix = sheets.load_grade_matrix(_t(spark, base_dir, table))
+        matrix = sheets.load_grade_matrix(t[table])
         long = reshape.long_grades(matrix, rules.ACTIVITY_MAPS[modality], modality)
         cells.append(enrich.weighted_impact(enrich.join_activities(long, catalog)))
         keyed = reshape.with_enrollment_key(matrix)
@@ -300,9 +315,14 @@ def orphan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.orphan_sessions(_with_session(spark, base_dir))
 
 
+def _fact_and_students(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS))
+    return _fact(spark, base_dir, tables), tables[schemas.STUDENTS]
+
+
 def unknown_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Graded enrolment keys missing from the student registry."""
-    return quality.unknown_students(_fact(spark, base_dir), _t(spark, base_dir, schemas.STUDENTS))
+    return quality.unknown_students(*_fact_and_students(spark, base_dir))
 
 
 def grades_out_of_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,12 +342,12 @@ def feedback_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline data-quality figures of the fact."""
-    return quality.quality_summary(_fact(spark, base_dir), _t(spark, base_dir, schemas.STUDENTS))
+    return quality.quality_summary(*_fact_and_students(spark, base_dir))
 
 
 def _inputs_and_fact(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     tables = read_tables(spark, base_dir, schemas.INPUT_TABLES)
-    tables[schemas.FACT] = _fact(spark, base_dir)
+    tables[schemas.FACT] = _fact(spark, base_dir, tables)
     return tables
 
 
@@ -381,12 +401,16 @@ def _per_session(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _student_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return att.student_attendance(_presence(spark, base_dir), _t(spark, base_dir, schemas.STUDENTS))
+    t = read_tables(spark, base_dir, (schemas.ATTENDANCE, schemas.STUDENTS))
+    return att.student_attendance(att.current_presence(t[schemas.ATTENDANCE]), t[schemas.STUDENTS])
 
 
 def _pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    means = att.student_mean_grade(_fact(spark, base_dir))
-    return att.attendance_vs_grade(_student_rates(spark, base_dir), means)
+    tables = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS, schemas.ATTENDANCE))
+    means = att.student_mean_grade(_fact(spark, base_dir, tables))
+    presence = att.current_presence(tables[schemas.ATTENDANCE])
+    rates = att.student_attendance(presence, tables[schemas.STUDENTS])
+    return att.attendance_vs_grade(rates, means)
 
 
 def attendance_log_conform(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,9 +450,9 @@ def attendance_vs_grade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored session counts against counts from the conformed log."""
-    return att.session_count_reconciliation(
-        _t(spark, base_dir, schemas.SESSIONS), _per_session(spark, base_dir)
-    )
+    t = read_tables(spark, base_dir, (schemas.SESSIONS, schemas.ATTENDANCE))
+    per_session = att.session_attendance(att.current_presence(t[schemas.ATTENDANCE]))
+    return att.session_count_reconciliation(t[schemas.SESSIONS], per_session)
 
 
 def top_bottom_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,6 +517,5 @@ def trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attendance_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students, mean attendance rate and risk mix per class group and modality."""
-    return att.attendance_by_group(
-        _t(spark, base_dir, schemas.ATTENDANCE), _t(spark, base_dir, schemas.STUDENTS)
-    )
+    t = read_tables(spark, base_dir, (schemas.ATTENDANCE, schemas.STUDENTS))
+    return att.attendance_by_group(t[schemas.ATTENDANCE], t[schemas.STUDENTS])

@@ -7,6 +7,7 @@ fails at once with an error that names the path, before any job starts.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,5 +30,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several tables at once, failing on the first missing one."""
-    return {name: read_table(spark, base_dir, name) for name in names}
+    """Read several tables at once, failing on the first missing one.
+
+    Resolving a table lists its files and reads a Parquet footer; the tables
+    are resolved from a few driver threads at the same time, so a job that
+    reads seven tables waits for the slowest one rather than for all seven
+    in turn.
+    """
+    wanted = list(dict.fromkeys(names))
+    if len(wanted) <= 1:
+        return {name: read_table(spark, base_dir, name) for name in wanted}
+    with ThreadPoolExecutor(max_workers=min(8, len(wanted))) as pool:
+        frames = list(pool.map(lambda name: read_table(spark, base_dir, name), wanted))
+    return dict(zip(wanted, frames))
