@@ -44,3 +44,12 @@ def test_empty_log_gives_zero_rows_and_null_statistics(spark, data_root):
     assert {r["MODALIDAD"]: r["N_PARES"] for r in reports.correlation_by_modality(pairs).collect()} == {"V": 0, "P": 0}
     assert reports.trend_line(reports.linear_fit(pairs)).filter("Y IS NOT NULL").count() == 0
     assert reports.top_bottom_sessions(att.session_attendance(att.current_presence(log))).count() == 0
+
+
+def test_positions_and_ids_on_empty_input(spark, data_root):
+    from academetrics.operators.ordering import with_surrogate_ids
+
+    log = _empty(spark, data_root, "attendance_log")
+    per_session = att.session_attendance(att.current_presence(log))
+    assert reports.order_rankings(per_session).count() == 0
+    assert with_surrogate_ids(per_session).count() == 0
