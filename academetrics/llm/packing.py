@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_left, insort
+from bisect import insort
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,88 +23,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from academetrics.llm.common import id_and_text, small_batches, text_bytes
+from academetrics.llm.word_ids import WordIds
 from academetrics.operators.ordering import materialize
 from academetrics.sources.tables import read_table
 
 MAX_TOKENS = 4096
 END_ID = 2
-# Distinct words whose ids a task remembers before it starts anew.
-_REMEMBERED = 1_000_000
-
-
-class WordCache(dict):
-    """Token ids of words seen before, for a tokenizer that never joins text across ASCII white space."""
-
-    def __init__(self, path: str, end_id: int) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.end_id = end_id
-        self._start_anew()
-
-    def _start_anew(self) -> None:
-        self.clear()
-        self.waiting: list[bytes] = []
-        self.flat = np.full(1 << 16, self.end_id, np.uint32)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.lengths = np.ones(1 << 16, np.int64)
-        self.known, self.filled = 1, 1  # entry 0 is the end of a document
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = entry = len(self) + 1
-        self.waiting.append(word)
-        return entry
-
-    def _learn(self) -> None:
-        texts = [word.decode("utf-8", "replace") for word in self.waiting]
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        total, known = self.filled + int(lengths.sum()), self.known + len(found)
-        while total > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        while known > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
-            self.lengths = np.concatenate([self.lengths, np.empty_like(self.lengths)])
-        self.flat[self.filled : total] = np.fromiter((i for ids in found for i in ids), np.uint32, total - self.filled)
-        self.lengths[self.known : known] = lengths
-        self.starts[self.known : known] = self.filled + np.cumsum(lengths) - lengths
-        self.known, self.filled, self.waiting = known, total, []
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, the end id last.  The tokenizer ignores the case of A-Z."""
-        if len(self) > _REMEMBERED:
-            self._start_anew()
-        entries: list[int] = []
-        ends = []
-        for text in texts:
-            entries.extend(map(self.__getitem__, text.lower().split()))
-            entries.append(0)
-            ends.append(len(entries))
-        if self.waiting:
-            self._learn()
-        which = np.array(entries, np.int64)
-        lengths = self.lengths[which]
-        upto = np.cumsum(lengths)
-        ids = self.flat[np.repeat(self.starts[which] - upto + lengths, lengths) + np.arange(upto[-1])]
-        return np.split(ids, upto[np.array(ends[:-1], np.int64) - 1])
+
+
+def word_encoder(path: str) -> Callable[[list[bytes]], list[list[int]]]:
+    """Encodes words with a tokenizer file; the strings of special tokens are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return lambda words: [
+        found.ids for found in tokenizer.encode_batch([word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
+    ]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``max_tokens`` ids.
 
+    The tokenizer must ignore the case of A-Z and never join text across ASCII
+    white space, so that the ids of a text are those of its words.
+
     Returns ``doc_id, start, length, ids_crc32, doc_tokens``, and ``task, nth``:
     the task that made the piece and how many pieces of the same length it had
     made before.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, task, made = WordCache(tokenizer_path, end_id), TaskContext.get().partitionId(), defaultdict(int)
+        cache, task, made = WordIds(word_encoder(tokenizer_path), [end_id]), TaskContext.get().partitionId(), defaultdict(int)
         for batch in small_batches(batches, 256):
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), cache.encode(text_bytes(batch.column(1)))):
+            for doc, ids in zip(batch.column(0).to_pylist(), cache.encode([text.lower().split() for text in text_bytes(batch.column(1))])):
                 for start in range(0, len(ids), max_tokens):
                     piece = ids[start : start + max_tokens]
                     rows.append((doc, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), task, made[len(piece)]))
