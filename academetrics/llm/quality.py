@@ -8,7 +8,7 @@ says which examples it resembles.  A logistic curve turns it into a score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from academetrics.llm.common import fold, id_and_text, small_batches, text_bytes
+from academetrics.llm.common import fold, free_name, id_and_text, text_bytes, with_score
 from academetrics.llm.labelled import FOLDS, calibrate, labelled_sample, positive_share
 from academetrics.operators.ordering import materialize
 from academetrics.sources.tables import read_table
@@ -56,18 +56,16 @@ def _features(texts: list[bytes], good: zstandard.ZstdCompressor, bad: zstandard
     return np.column_stack([found, found[:, 0] * found[:, 1]])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> DataFrame:
-    """Score every text for quality: ``doc_id, held_out, score, predicted``.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Callable[[], Callable[[list[bytes]], np.ndarray]]:
+    """Learn from labelled texts; returns what makes a scorer of texts.
 
     ``labels`` has ``doc_id, quality`` (0 or 1).  The model sees at most
-    ``per_class`` texts of each label, none of fold 0: one piece of three in
-    four goes to the dictionaries, the rest calibrates the score.  ``score``
-    is the chance of label 1, and ``predicted`` is 1 from ``THRESHOLD`` on.
-    Null and empty texts get the score of an empty text; without labels of
-    both kinds every score is the known share of label 1.
+    ``per_class`` texts of each label, none of fold 0.  One piece from a
+    random place of three texts in four goes to the dictionaries; the other
+    texts, as a whole, calibrate the score.
     """
     sample = materialize(labelled_sample(docs, labels, "quality", per_class), "quality-sample")
-    # one piece from a random place of each text, so at most per_class * PIECE bytes of a label reach the driver
+    # at most per_class * PIECE characters of a label reach the driver
     place = F.pmod(F.xxhash64("doc_id", "part"), F.ceil(F.greatest(F.length("text"), F.lit(1)) / PIECE))
     piece = F.substring("text", (place * PIECE + 1).cast("int"), F.lit(PIECE))
     examples = sample.where("part > 0 AND text <> ''").select("label", piece.alias("piece")).collect()
@@ -83,18 +81,32 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) ->
     table = np.array(measured, float).reshape(-1, 4)
     curve = calibrate(table[:, 1:], table[:, 0], positive_share(labels, "quality"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_scorer() -> Callable[[list[bytes]], np.ndarray]:
         tools = [compressor(dictionary) for dictionary in dictionaries]
-        for batch in small_batches(batches):
-            scores = curve.score(_features(text_bytes(batch.column(1)), *tools))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
+        return lambda texts: curve.score(_features(texts, *tools))
+
+    return make_scorer
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> DataFrame:
+    """Score every text for quality: ``doc_id, held_out, score, predicted``.
 
-    scored = id_and_text(docs).mapInArrow(score, "doc_id long, score double")
-    return scored.select(
+    ``score`` is the chance of label 1, and ``predicted`` is 1 from
+    ``THRESHOLD`` on.  ``held_out`` marks fold 0, which the model never learns
+    from.  Null and empty texts get the score of an empty text; without labels
+    of both kinds every score is the known share of label 1.
+    """
+    return with_score(id_and_text(docs), "score", fit_quality(docs, labels, per_class)).select(
         "doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
+def keep_good_texts(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``THRESHOLD``."""
+    name = free_name(docs, "score")
+    return with_score(docs, name, fit_quality(docs, labels, per_class)).where(F.col(name) >= THRESHOLD).drop(name)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every stored document."""
     return score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))

@@ -178,6 +178,16 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but for near duplicates of a document with a smaller id.
+
+    Rows without an id stay, and so do repeated rows of an id that stays.
+    """
+    groups = simhash_components(docs, shingle_words, radius)
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document of the table."""
     return simhash_components(read_table(spark, base_dir, "documents")).select("doc_id", "fingerprint", "component_id")
