@@ -15,6 +15,7 @@ import zlib
 from bisect import insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,16 @@ def word_encoder(path: str) -> Callable[[list[bytes]], list[list[int]]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return lambda words: [
-        found.ids for found in tokenizer.encode_batch([word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
+        found.ids for found in tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
     ]
 
 
+@lru_cache(maxsize=1)
+def remembered_ids(path: str, end_id: int) -> WordIds:
+    """The ids of words met so far; a Python worker keeps them from task to task."""
+    return WordIds(word_encoder(path), [end_id])
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``max_tokens`` ids.
 
@@ -55,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, task, made = WordIds(word_encoder(tokenizer_path), [end_id]), TaskContext.get().partitionId(), defaultdict(int)
+        cache, task, made = remembered_ids(tokenizer_path, end_id), TaskContext.get().partitionId(), defaultdict(int)
         for batch in small_batches(batches, 256):
             rows = []
             for doc, ids in zip(batch.column(0).to_pylist(), cache.encode([text.lower().split() for text in text_bytes(batch.column(1))])):

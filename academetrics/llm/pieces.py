@@ -13,6 +13,7 @@ import math
 import os
 import re
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,14 @@ def meeting_points(pieces: Mapping[str, tuple[int, float]]) -> re.Pattern:
     return re.compile(r" *[^ \n]+| +|\n")
 
 
+@lru_cache(maxsize=1)
+def remembered_pieces(path: str) -> tuple[PieceModel, re.Pattern, WordIds]:
+    """The model with the ids of words met so far; a Python worker keeps them from task to task."""
+    model = PieceModel(path)
+    viterbi = StreamingViterbi(model.pieces, model.bytes)
+    return model, meeting_points(model.pieces), WordIds(lambda words: [viterbi.encode(word) for word in words])
+
+
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every whole text and decode it again: ``doc_id, n_tokens, ids, exact``.
 
@@ -145,13 +154,10 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path)
-        viterbi = StreamingViterbi(model.pieces, model.bytes)
-        split = meeting_points(model.pieces).findall
-        cache = WordIds(lambda words: [viterbi.encode(word) for word in words])
+        model, meeting, cache = remembered_pieces(model_path)
         for batch in small_batches(batches, 256):
             texts = text_bytes(batch.column(1))
-            found = cache.encode([split(" " + text.decode()) if text else [] for text in texts])
+            found = cache.encode([meeting.findall(" " + text.decode()) if text else [] for text in texts])
             exact = [model.decode(ids) == text for ids, text in zip(found, texts)]
             lengths = np.fromiter(map(len, found), np.int32, len(found))
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
