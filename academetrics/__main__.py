@@ -5,7 +5,8 @@
     python -m academetrics list
 
 ``REPORT`` is the name of a job in ``academetrics.plans.jobs``; its result
-is written as Parquet to ``OUT_DIR``, replacing earlier output.
+is written as Parquet to ``OUT_DIR``, replacing earlier output.  An output
+folder that holds an input table, or lies in one, is refused.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import inspect
 import logging
 import sys
 
+from academetrics import schemas
 from academetrics.plans import jobs
 
 
@@ -45,6 +47,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("BASE_DIR and OUT_DIR are required")
 
     from academetrics.session import build_session
+    from academetrics.sources.tables import refuse_overlap, table_path
+
+    try:
+        refuse_overlap(args.out_dir, [table_path(args.base_dir, name) for name in schemas.INPUT_TABLES])
+    except ValueError as exc:
+        logging.error("stopped: %s", exc)
+        return 1
 
     spark = build_session(master=args.master)
     try:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from academetrics import schemas
 from academetrics.functions.sql import ident
 from academetrics.functions.text import normalize_name
-from academetrics.sources.tables import read_table
+from academetrics.sources.tables import read_table, refuse_overlap, table_path
 
 
 def _stored(df: DataFrame, name: str) -> str | None:
@@ -45,8 +45,12 @@ def write_conformed_tables(spark: SparkSession, base_dir: str, out_dir: str) ->
     """Conform the seven input tables of ``base_dir`` and write them to ``out_dir``.
 
     Each table is written as ``<out_dir>/<table>.parquet``, replacing an
-    earlier copy.  Returns the written paths.
+    earlier copy; paths that overlap an input are refused before anything is
+    written.  Returns the written paths.
     """
+    targets = [f"{out_dir.rstrip('/')}/{table}.parquet" for table in schemas.INPUT_TABLES]
+    for target in targets:
+        refuse_overlap(target, [table_path(base_dir, table) for table in schemas.INPUT_TABLES])
     written = []
     for table in schemas.INPUT_TABLES:
         path = f"{out_dir.rstrip('/')}/{table}.parquet"

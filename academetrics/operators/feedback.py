@@ -40,17 +40,18 @@ def _joined_sql(codes: str) -> str:
 def feedback_candidates(dictionary: DataFrame, order_column: str = "fila_origen") -> DataFrame:
     """Six rows per subject: MATERIA, TRAMO, COD_FEEDBACK_ESTIMADO.
 
-    Codes keep dictionary file order (``order_column``; the code itself when
-    the dictionary carries no position).  An empty band gives the no-code
+    Codes keep dictionary file order (``order_column``); a dictionary without
+    that column is refused.  An empty band gives the no-code
     placeholder; SOBRESALIENTE always ends with the late-delivery code.  The
     dictionary is a fixed, small table: each subject's lists hold at most
     its own dictionary rows.
     """
-    order = order_column if order_column in dictionary.columns else "cod_feedback"
+    if order_column not in dictionary.columns:
+        raise ValueError(f"the dictionary lacks {order_column!r}, which gives the order of its codes")
     entries = dictionary.selectExpr(
         "materia AS MATERIA",
         "coef_impacto AS coef",
-        f"named_struct('pos', {ident(order)}, 'code', cod_feedback) AS entry",
+        f"named_struct('pos', {ident(order_column)}, 'code', cod_feedback) AS entry",
     ).filter("MATERIA IS NOT NULL")
     late = text_literal(rules.LATE_CODE)
     bands = {

@@ -26,6 +26,7 @@ from academetrics.operators.feedback import estimate_feedback, feedback_candidat
 from academetrics.operators.reshape import long_grades, union_modalities
 from academetrics.operators.sheets import load_grade_matrix
 from academetrics.sources.csv import read_csv, write_csv
+from academetrics.sources.tables import refuse_overlap
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +80,9 @@ def write_fact(fact: DataFrame, path: str) -> dict[str, float]:
     """Write the fact as one Parquet table replacing the previous run; log the summary.
 
     The summary is computed from the written table, so the figures describe
-    exactly what was stored.
+    exactly what was stored.  A path that overlaps the fact's inputs is refused.
     """
+    refuse_overlap(path, fact.inputFiles())
     fact.write.mode("overwrite").parquet(path)
     stored = fact.sparkSession.read.parquet(path)
     row = run_summary(stored).first()

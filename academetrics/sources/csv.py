@@ -78,7 +78,9 @@ def read_csv(
             col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
         type_name = pinned.get(field.name, "string")
         if type_name != "string":
-            col = col.try_cast(type_name)
+            value = col.try_cast(type_name)
+            message = F.concat(F.lit(f"{field.name}: not a {type_name}: "), col)
+            col = F.when(col.isNotNull() & value.isNull(), F.raise_error(message).cast(type_name)).otherwise(value)
         columns.append(col.alias(field.name))
     return df.select(*columns)
 

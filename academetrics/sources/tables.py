@@ -6,8 +6,11 @@ fails at once with an error that names the path, before any job starts.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from os.path import realpath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +46,23 @@ def read_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dic
     with ThreadPoolExecutor(max_workers=min(8, len(wanted))) as pool:
         frames = list(pool.map(lambda name: read_table(spark, base_dir, name), wanted))
     return dict(zip(wanted, frames))
+
+
+def _place(path: str) -> tuple[str, str]:
+    """File system and normalised path of a location; local links are followed."""
+    parts = urlsplit(path)
+    if len(parts.scheme) < 2 or parts.scheme == "file":
+        return "", realpath(unquote(parts.path) if parts.scheme == "file" else path)
+    return f"{parts.scheme}://{parts.netloc}", posixpath.normpath(parts.path)
+
+
+def refuse_overlap(output: str, inputs: Iterable[str]) -> None:
+    """Raise ``ValueError`` if replacing ``output`` would touch one of ``inputs``.
+
+    That is if one is the other or lies inside it.
+    """
+    system, target = _place(output)
+    for path in inputs:
+        other_system, other = _place(path)
+        if system == other_system and posixpath.commonpath([target, other]) in (target, other):
+            raise ValueError(f"refusing to write to {output}: it would replace or mix with the input {path}")

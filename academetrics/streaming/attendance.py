@@ -5,9 +5,10 @@ opposite value, or days late.  Two checkpointed streaming queries keep the
 reports exact:
 
 1. *Current marks.*  Spark's state store keeps the current mark of each
-   (session, student) pair (latest ``registrado_en``, then larger ``id``),
-   grouped into hash buckets of the pair.  When a newer mark arrives the query emits a change row: +1 or -1
-   attendee and +1 logged mark the first time the pair is seen.  Repeated and
+   (session, student) pair (latest ``registrado_en``, then larger ``id``) in a
+   row of its own, so a new mark touches one small row.  When a newer mark
+   arrives the query emits a change row: +1 or -1 attendee, and +1 logged
+   mark the first time the pair is seen.  Repeated and
    stale marks emit nothing.  Change rows go to a Parquet folder through the
    exactly-once file sink.
 2. *Totals.*  The change rows are read back as a stream and summed per
@@ -42,94 +43,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHANGE_SCHEMA = (
     "uid_sesion string, clave_unica_estudiante string, d_asistentes long, d_marcas long"
 )
-# Current marks of the (session, student) pairs of one state bucket.
-STATE_SCHEMA = (
-    "uid_sesion array<string>, clave_unica_estudiante array<string>, "
-    "ts array<long>, id array<long>, asistencia array<boolean>"
-)
+# The current mark of one (session, student) pair.  A time is kept as text,
+# which sorts like the time and has no time zone.
+STATE_SCHEMA = "ts string, id long, asistencia boolean"
 PAIR = ["uid_sesion", "clave_unica_estudiante"]
-DEFAULT_STATE_BUCKETS = 256
 
 
-def _fold_bucket(
-    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+def _fold_pair(
+    key: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Fold new marks into the current marks of one bucket; emit the changes."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    new = pd.concat(frames, ignore_index=True)
-    new = pd.DataFrame(
-        {
-            "uid_sesion": new["uid_sesion"],
-            "clave_unica_estudiante": new["clave_unica_estudiante"],
-            "ts": pd.to_datetime(new["registrado_en"]).astype("datetime64[us]").astype("int64"),
-            "id": new["id"].astype("int64"),
-            "asistencia": new["asistencia_bool"].astype(bool),
-        }
-    )
-    new = new.sort_values(["ts", "id"], kind="stable").drop_duplicates(PAIR, keep="last")
-    if state.exists:
-        names = ["uid_sesion", "clave_unica_estudiante", "ts", "id", "asistencia"]
-        old = pd.DataFrame({n: list(v) for n, v in zip(names, state.get)})
-    else:
-        old = pd.DataFrame(
-            {"uid_sesion": [], "clave_unica_estudiante": [], "ts": [], "id": [], "asistencia": []}
-        )
-    merged = new.merge(old, on=PAIR, how="left", suffixes=("", "_old"))
-    seen = merged["ts_old"].notna()
-    newer = ~seen | (merged["ts"] > merged["ts_old"]) | (
-        (merged["ts"] == merged["ts_old"]) & (merged["id"] > merged["id_old"])
-    )
-    changed = merged[newer]
-    if changed.empty:
+    """Fold new marks into the current mark of one pair; emit what changes."""
+    before = tuple(state.get) if state.exists else None
+    current = before
+    for pdf in batches:
+        for mark in zip(pdf["ts"].tolist(), pdf["id"].tolist(), pdf["asistencia_bool"].tolist()):
+            if current is None or mark[:2] > current[:2]:
+                current = mark
+    if current == before:
         return
-    was_present = changed["asistencia_old"].where(seen[newer], False).astype(bool)
-    d_att = changed["asistencia"].astype("int64") - was_present.astype("int64")
-    d_marks = (~seen[newer]).astype("int64")
-    kept = old.merge(changed[PAIR], on=PAIR, how="left", indicator=True)
-    kept = kept[kept["_merge"] == "left_only"].drop(columns="_merge")
-    current = pd.concat(
-        [kept, changed[["uid_sesion", "clave_unica_estudiante", "ts", "id", "asistencia"]]],
-        ignore_index=True,
-    )
-    state.update(
-        (
-            current["uid_sesion"].tolist(),
-            current["clave_unica_estudiante"].tolist(),
-            [int(v) for v in current["ts"]],
-            [int(v) for v in current["id"]],
-            [bool(v) for v in current["asistencia"]],
+    state.update(current)
+    attended = int(current[2]) - int(before[2] if before else False)
+    if attended or before is None:
+        yield pd.DataFrame(
+            {
+                "uid_sesion": [key[0]],
+                "clave_unica_estudiante": [key[1]],
+                "d_asistentes": [attended],
+                "d_marcas": [int(before is None)],
+            }
         )
-    )
-    out = pd.DataFrame(
-        {
-            "uid_sesion": changed["uid_sesion"].values,
-            "clave_unica_estudiante": changed["clave_unica_estudiante"].values,
-            "d_asistentes": d_att.values,
-            "d_marcas": d_marks.values,
-        }
-    )
-    out = out[(out["d_asistentes"] != 0) | (out["d_marcas"] != 0)]
-    if not out.empty:
-        yield out
 
 
-def mark_changes(marks: DataFrame, buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Streaming change rows of the current mark of each (session, student).
-
-    State is kept per hash bucket of the (session, student) pair, so every
-    bucket holds about ``1 / buckets`` of the pairs however skewed sessions or
-    groups are, and each micro-batch updates a bucket with one vectorised
-    merge.  The bucket count is part of the checkpointed state: keep it for
-    the life of a checkpoint.
-    """
-    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int").alias("_bucket")
+def mark_changes(marks: DataFrame) -> DataFrame:
+    """Streaming change rows of the current mark of each (session, student)."""
     keyed = marks.select(
-        bucket, *PAIR, "registrado_en", "id", "asistencia_bool"
+        *PAIR, F.col("registrado_en").cast("string").alias("ts"), "id", "asistencia_bool"
     )
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        _fold_bucket,
+    return keyed.groupBy(*PAIR).applyInPandasWithState(
+        _fold_pair,
         outputStructType=CHANGE_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
@@ -147,7 +98,6 @@ def _run(query) -> None:
 def start_mark_changes(
     spark: SparkSession, source_dir: str, schema, changes_dir: str, checkpoint_dir: str,
     files_per_trigger: int | None = None, available_now: bool = True,
-    buckets: int = DEFAULT_STATE_BUCKETS,
 ):
     """Start query 1: marks in ``source_dir`` to change rows in ``changes_dir``."""
     reader = spark.readStream.schema(schema)
@@ -155,7 +105,7 @@ def start_mark_changes(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     marks = reader.parquet(source_dir)
     writer = (
-        mark_changes(marks, buckets)
+        mark_changes(marks)
         .writeStream.format("parquet")
         .option("path", changes_dir)
         .option("checkpointLocation", checkpoint_dir)

@@ -48,3 +48,10 @@ def test_missing_path_names_it(spark, scratch_dir):
     missing = os.path.join(scratch_dir, "nowhere.csv")
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         read_csv(spark, missing)
+
+
+def test_unreadable_pinned_value_fails(spark, scratch_dir):
+    """The text is made up for the test."""
+    spark.createDataFrame([("a", "1.5"), ("b", "x")], "k string, v string").write.option("header", True).csv(f"{scratch_dir}/bad")
+    with pytest.raises(Exception, match="v: not a double: x"):
+        read_csv(spark, f"{scratch_dir}/bad", types={"v": "double"}).collect()

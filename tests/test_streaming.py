@@ -52,3 +52,15 @@ def test_stream_matches_batch_after_restart(spark, scratch_dir):
     rates = stream_student_rates(spark, source, schema, students, os.path.join(scratch_dir, "s2"))
     batch = att.student_attendance(att.conform_attendance(everything), students).collect()
     assert_same_rows(rates.collect(), batch, "student rates")
+
+
+def test_large_ids_decide_ties_exactly(spark, scratch_dir):
+    """A correction recorded at the same time wins by its larger id, far above 2 ** 53."""
+    big = 1 << 60
+    marks = [_mark(big, "S1", "A_1", False, 2), _mark(big, "S1", "B_1", True, 2)]
+    later = [_mark(big + 9, "S1", "A_1", True, 2), _mark(big - 9, "S1", "B_1", False, 2), _mark(big + 1, "S1", "C_1", False, 2)]
+    source, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    schema = spark.createDataFrame(marks, SCHEMA).schema
+    for batch, expected in ((marks, ("S1", 1, 2, 0.5)), (later, ("S1", 2, 3, 2 / 3))):
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        assert_same_rows(stream_session_counts(spark, source, schema, state).collect(), [expected], "ties")
