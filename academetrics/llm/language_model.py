@@ -145,10 +145,10 @@ class ClassModel:
     def fit(self, trigrams: DataFrame, rounds: int) -> None:
         """Update the weights ``rounds`` times from gradients computed by Spark tasks.
 
-        There are at most ``CLASSES ** 3`` trigrams, dealt to a fixed number of
+        There are at most ``CLASSES ** 3`` trigrams, read by a fixed number of
         tasks, so what comes to the driver in a round has a fixed size.
         """
-        dealt = materialize(trigrams.repartition(_GRADIENT_TASKS, F.floor(F.col("key") / CLASSES)), "class-trigrams")
+        dealt = materialize(trigrams, "class-trigrams").coalesce(_GRADIENT_TASKS)
         for _ in range(rounds):
             model = self
 
