@@ -24,6 +24,8 @@ from academetrics.llm.word_ids import WordIds
 from academetrics.sources.tables import read_table
 
 _SPACE = "▁"
+# Words that a Python worker remembers; with their spaces and capitals they take more memory than plain ones.
+_REMEMBERED = 600_000
 
 
 class PieceModel:
@@ -62,32 +64,34 @@ class StreamingViterbi:
     def __init__(self, pieces: Mapping[str, tuple[int, float]], byte_ids: Mapping[int, int]) -> None:
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
-        self.beginnings = {piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}
+        # every beginning of a piece, with the id and score of those that are pieces
+        self.beginnings = {piece[:n]: pieces.get(piece[:n]) for piece in pieces for n in range(1, len(piece) + 1)}
         self.byte_cost = min((score for _, score in pieces.values()), default=0.0) - 1.0
         self.widest = 0  # most boundaries held at once
 
     def encode(self, text: str) -> list[int]:
         """Ids of the text; a character without a piece becomes its UTF-8 bytes."""
-        pieces, beginnings, longest = self.pieces, self.beginnings, self.longest
+        pieces, beginnings, longest, size = self.pieces, self.beginnings, self.longest, len(text)
         done: list[int] = []
         base = 0
         score, back, used = [0.0], [0], [-1]  # of each boundary from ``base`` on
-        for at in range(len(text)):
+        for at in range(size):
             here = at - base
             if len(score) <= here + longest:
-                more = min(len(text) - base + 1, here + 4 * longest) - len(score)
-                score += [-math.inf] * more
-                back += [0] * more
-                used += [-1] * more
+                more = min(size - base + 1, here + 4 * longest) - len(score)
+                if more > 0:
+                    score += [-math.inf] * more
+                    back += [0] * more
+                    used += [-1] * more
             start = score[here]
-            for end in range(at + 1, min(len(text), at + longest) + 1):
-                part = text[at:end]
-                if part not in beginnings:
+            for end in range(at + 1, size + 1):
+                found = beginnings.get(text[at:end], 0)
+                if found:
+                    total = start + found[1]
+                    if total > score[end - base]:
+                        score[end - base], back[end - base], used[end - base] = total, here, found[0]
+                elif found == 0:  # no piece begins like this
                     break
-                if part in pieces:
-                    piece, gain = pieces[part]
-                    if start + gain > score[end - base]:
-                        score[end - base], back[end - base], used[end - base] = start + gain, here, piece
             if text[at] not in pieces:
                 total = start + self.byte_cost * len(text[at].encode("utf-8", "replace"))
                 if total > score[here + 1]:
@@ -142,7 +146,7 @@ def remembered_pieces(path: str) -> tuple[PieceModel, re.Pattern, WordIds]:
     """The model with the ids of words met so far; a Python worker keeps them from task to task."""
     model = PieceModel(path)
     viterbi = StreamingViterbi(model.pieces, model.bytes)
-    return model, meeting_points(model.pieces), WordIds(lambda words: [viterbi.encode(word) for word in words])
+    return model, meeting_points(model.pieces), WordIds(lambda words: [viterbi.encode(word) for word in words], remember=_REMEMBERED)
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:

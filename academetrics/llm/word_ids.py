@@ -17,9 +17,9 @@ class WordIds(dict):
     to every text.
     """
 
-    def __init__(self, encode_words: Callable[[list], Sequence[Sequence[int]]], ending: Sequence[int] = ()) -> None:
+    def __init__(self, encode_words: Callable[[list], Sequence[Sequence[int]]], ending: Sequence[int] = (), remember: int = REMEMBERED) -> None:
         super().__init__()
-        self.encode_words, self.ending = encode_words, list(ending)
+        self.encode_words, self.ending, self.remember = encode_words, list(ending), remember
         self._start_anew()
 
     def _start_anew(self) -> None:
@@ -53,7 +53,7 @@ class WordIds(dict):
 
     def encode(self, texts: Iterable[Iterable]) -> list[np.ndarray]:
         """The ids of each text, given as its words."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.remember:
             self._start_anew()
         entries: list[int] = []
         ends = []
