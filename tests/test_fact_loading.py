@@ -115,3 +115,45 @@ def test_written_fact_logs_its_summary(spark, data_root, scratch_dir, caplog):
     assert summary == summary_again
     assert summary["rows"] == spark.read.parquet(path).count()
     assert any("GEN_OK" in record.getMessage() for record in caplog.records)
+
+
+def test_hot_keys_are_split_in_every_join(spark):
+    """Half of the made-up rows share one key; all joins are shuffle joins."""
+    from academetrics.operators.loading import classify_fact_rows
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    rows = spark.range(40_000, numPartitions=8).selectExpr(
+        "id AS ID",
+        "CASE WHEN id % 2 = 0 THEN concat('s', id) ELSE 's' END AS UID_SESION",
+        "CASE WHEN id % 2 = 0 THEN concat('k', id) ELSE 'k' END AS CLAVE_UNICA_ESTUDIANTE",
+        "CASE WHEN id % 2 = 0 THEN concat('a', id) ELSE 'a' END AS UID_ACTIVIDAD",
+        "3.0D AS NOTA_CUANTITATIVA",
+        "0.5D AS IMPACTO_REAL",
+    )
+    sessions = rows.selectExpr("UID_SESION AS uid_sesion")
+    students = rows.selectExpr("CLAVE_UNICA_ESTUDIANTE AS clave_unica")
+    activities = rows.selectExpr("UID_ACTIVIDAD AS uid_actividad")
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        classified = classify_fact_rows(rows, sessions, students, activities).select("ID", "MOTIVOS")
+        reasons = classified.collect()
+        plan = classified._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+    assert len(reasons) == 40_000
+    assert all(r["MOTIVOS"] == ([] if r["ID"] % 2 == 0 else ["CLAVE_REPETIDA"]) for r in reasons)
+    final = plan.split("Initial Plan")[0]
+    assert final.count("SortMergeJoin(skew=true)") == 4, final
