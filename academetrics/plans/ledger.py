@@ -106,7 +106,7 @@ def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
     """
     write_csv(fact.select(*rules.FACT_COLUMNS), path)
     numeric = {"NOTA_CUANTITATIVA": "double", "IMPACTO_REAL": "double"}
-    read = read_csv(fact.sparkSession, path, types=numeric, infer=False)
+    read = read_csv(fact.sparkSession, path, types=numeric, infer=False, multiline=True)
     return read.select(
         *[F.col(c).cast(numeric.get(c, "string")).alias(c) for c in rules.FACT_COLUMNS]
     )

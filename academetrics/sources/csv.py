@@ -1,7 +1,7 @@
 """Headed CSV input and output.
 
 Reading binds columns by header name, keeps quoted text exactly (spaces,
-tabs, quotes, accents and line breaks inside quotes) and infers numbers only
+tabs, quotes, accents and, on request, line breaks) and infers numbers only
 where the caller does not pin a type.  Writing produces one headed CSV
 dataset with doubled inner quotes and no trimming, replacing earlier output.
 """
@@ -32,13 +32,15 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     infer: bool = True,
-    multiline: bool = True,
+    multiline: bool = False,
     sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a headed CSV by header name.
 
     ``types`` pins columns to a Spark SQL type (``{"num_sesion": "string"}``);
     other columns are inferred when ``infer`` is true and stay text otherwise.
+    ``multiline`` allows line breaks inside quotes, but then one task reads a
+    whole file; leave it off for large files without such breaks.
     An empty unquoted field is null, an empty quoted field is an empty text.
     Inference reads the files once before the real read; on large inputs
     pass ``sampling_ratio`` below 1 or pin the types and set ``infer=False``.

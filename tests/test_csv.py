@@ -21,7 +21,7 @@ SCHEMA = "cod_feedback string, concepto string, coef_impacto double, mensaje str
 def test_round_trip_keeps_text(spark, scratch_dir):
     path = os.path.join(scratch_dir, "dictionary")
     write_csv(spark.createDataFrame(ROWS, SCHEMA), path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, multiline=True)
     assert back.schema.simpleString() == f"struct<{SCHEMA.replace(' ', ':').replace(',:', ',')}>"
     assert_same_rows(back.collect(), ROWS, "csv round trip")
 
@@ -41,7 +41,7 @@ def test_writing_again_replaces_the_output(spark, scratch_dir):
     path = os.path.join(scratch_dir, "again")
     write_csv(spark.createDataFrame(ROWS, SCHEMA), path)
     write_csv(spark.createDataFrame(ROWS[:1], SCHEMA), path)
-    assert read_csv(spark, path).count() == 1
+    assert read_csv(spark, path, multiline=True).count() == 1
 
 
 def test_missing_path_names_it(spark, scratch_dir):
@@ -55,3 +55,16 @@ def test_unreadable_pinned_value_fails(spark, scratch_dir):
     spark.createDataFrame([("a", "1.5"), ("b", "x")], "k string, v string").write.option("header", True).csv(f"{scratch_dir}/bad")
     with pytest.raises(Exception, match="v: not a double: x"):
         read_csv(spark, f"{scratch_dir}/bad", types={"v": "double"}).collect()
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "marks")
+    write_csv(spark.range(200_000).selectExpr("id", "repeat('x', 20) AS text").coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        read = read_csv(spark, path)
+        assert read.rdd.getNumPartitions() > 3
+        assert read.distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
