@@ -2,11 +2,15 @@
 
     python -m academetrics REPORT BASE_DIR OUT_DIR [--master local[*]]
     python -m academetrics publish BASE_DIR OUT_DIR
+    python -m academetrics conform BASE_DIR OUT_DIR
     python -m academetrics list
 
 ``REPORT`` is the name of a job in ``academetrics.plans.jobs``; its result
-is written as Parquet to ``OUT_DIR``, replacing earlier output.  An output
-folder that holds an input table, or lies in one, is refused.
+is written as Parquet to ``OUT_DIR``, replacing earlier output.  Three jobs
+keep a table of their own: ``feedback_fact`` also logs its summary,
+``load_fact_table`` writes ``OUT_DIR/accepted`` and ``OUT_DIR/quarantine``, and
+``attendance_log_conform`` merges the log into the versions in ``OUT_DIR``.
+An output folder that holds an input table, or lies in one, is refused.
 """
 
 from __future__ import annotations
@@ -16,8 +20,15 @@ import inspect
 import logging
 import sys
 
+from pyspark.sql import SparkSession
+
 from academetrics import schemas
-from academetrics.plans import jobs
+from academetrics.operators.attendance import upsert_attendance_table
+from academetrics.operators.conform import write_conformed_tables
+from academetrics.plans import jobs, ledger
+from academetrics.plans.publish import publish_reports
+from academetrics.session import build_session, remove_scratch
+from academetrics.sources.tables import read_table, refuse_overlap, table_path
 
 
 def report_names() -> list[str]:
@@ -31,9 +42,27 @@ def report_names() -> list[str]:
     return sorted(names)
 
 
+def write_report(spark: SparkSession, report: str, base_dir: str, out_dir: str) -> None:
+    """Write one report, or the tables a writing command keeps, to ``out_dir``."""
+    if report == "publish":
+        for row in publish_reports(spark, base_dir, out_dir).toLocalIterator():
+            logging.info("%s: %d rows", row["INFORME"], row["FILAS"])
+    elif report == "conform":
+        for row in write_conformed_tables(spark, base_dir, out_dir).filter("RECHAZADOS > 0").toLocalIterator():
+            logging.warning("%s.%s: %d values do not fit", row["TABLA"], row["COLUMNA"], row["RECHAZADOS"])
+    elif report == "feedback_fact":
+        ledger.write_fact(jobs.feedback_fact(spark, base_dir), out_dir)
+    elif report == "load_fact_table":
+        jobs.write_fact_table(spark, base_dir, f"{out_dir}/accepted", f"{out_dir}/quarantine")
+    elif report == "attendance_log_conform":
+        upsert_attendance_table(spark, out_dir, read_table(spark, base_dir, schemas.ATTENDANCE))
+    else:
+        getattr(jobs, report)(spark, base_dir).write.mode("overwrite").parquet(out_dir)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m academetrics")
-    parser.add_argument("report", help="a report name, 'publish' or 'list'")
+    parser.add_argument("report", help="a report name, 'publish', 'conform' or 'list'")
     parser.add_argument("base_dir", nargs="?", help="folder with one Parquet dataset per table")
     parser.add_argument("out_dir", nargs="?", help="where to write the result")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
@@ -46,9 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     if not args.base_dir or not args.out_dir:
         parser.error("BASE_DIR and OUT_DIR are required")
 
-    from academetrics.session import build_session
-    from academetrics.sources.tables import refuse_overlap, table_path
-
+    if args.report not in (*report_names(), "publish", "conform"):
+        parser.error(f"unknown report {args.report!r}; see 'list'")
     try:
         refuse_overlap(args.out_dir, [table_path(args.base_dir, name) for name in schemas.INPUT_TABLES])
     except ValueError as exc:
@@ -57,20 +85,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master)
     try:
-        if args.report == "publish":
-            from academetrics.plans.publish import publish_reports
-
-            for name, path in publish_reports(spark, args.base_dir, args.out_dir).items():
-                logging.info("%s written to %s", name, path)
-            return 0
-        if args.report not in report_names():
-            parser.error(f"unknown report {args.report!r}; see 'list'")
-        getattr(jobs, args.report)(spark, args.base_dir).write.mode("overwrite").parquet(args.out_dir)
+        write_report(spark, args.report, args.base_dir, args.out_dir.rstrip("/"))
         logging.info("%s written to %s", args.report, args.out_dir)
         return 0
     except FileNotFoundError as exc:
         logging.error("stopped: %s", exc)
         return 1
+    finally:
+        remove_scratch(spark)
 
 
 if __name__ == "__main__":

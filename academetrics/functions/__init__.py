@@ -5,14 +5,12 @@ from academetrics.functions.scales import (
     histogram_bin,
     risk_class,
     round_half_even,
-    safe_ratio,
 )
 from academetrics.functions.text import (
     clean_id,
     enrollment_key,
     group_number,
     normalize_name,
-    strip_whitespace,
     subject_of,
 )
 
@@ -25,7 +23,5 @@ __all__ = [
     "normalize_name",
     "risk_class",
     "round_half_even",
-    "safe_ratio",
-    "strip_whitespace",
     "subject_of",
 ]

@@ -70,8 +70,3 @@ def round_half_even(name: str, places: int) -> Column:
 
 def histogram_bin(name: str, bins: int = rules.HISTOGRAM_BINS) -> Column:
     return F.expr(histogram_bin_sql(ident(name), bins))
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double; null when the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

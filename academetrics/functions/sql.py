@@ -17,7 +17,8 @@ def ident(name: str) -> str:
 
 def text_literal(value: str) -> str:
     """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + "".join(f"\\u{ord(c):04x}" if not c.isalnum() else c for c in value) + "'"
+    escaped = (c if c.isalnum() else f"\\u{ord(c):04x}" if ord(c) < 0x10000 else f"\\U{ord(c):08x}" for c in value)
+    return "'" + "".join(escaped) + "'"
 
 
 def double_literal(value: float) -> str:

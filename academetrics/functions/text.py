@@ -83,10 +83,6 @@ def enrollment_key_sql(student_id: str, uid_grupo: str) -> str:
     return f"concat({student_id}, '_', {group_number_sql(uid_grupo)})"
 
 
-def strip_whitespace(name: str) -> Column:
-    return F.expr(strip_whitespace_sql(ident(name)))
-
-
 def clean_id(name: str, data_type: T.DataType | None = None) -> Column:
     """Clean a raw student id column.
 

@@ -11,35 +11,27 @@ the map side, so a very large session or group never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from academetrics import rules
 from academetrics.functions.scales import risk_class
+from academetrics.sources.versions import read_latest, write_next
 
 SESSION_KEY = "uid_sesion"
 STUDENT_KEY = "clave_unica_estudiante"
 
 
-def current_mark(columns: list[str]) -> F.Column:
-    """Aggregate picking the current mark: latest registration, then larger id."""
-    return F.max(
-        F.struct(
-            F.col("registrado_en").alias("_ts"),
-            F.col("id").alias("_id"),
-            *[F.col(c) for c in columns],
-        )
-    )
-
-
 def conform_attendance(log: DataFrame) -> DataFrame:
     """One current mark per (session, student), every column of that mark unchanged.
 
     Idempotent, and merging batches with the same rule gives the same rows.
     """
-    columns = log.columns
-    best = log.groupBy(SESSION_KEY, STUDENT_KEY).agg(current_mark(columns).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
+    keys = (SESSION_KEY, STUDENT_KEY)
+    order = ["registrado_en", "id"]
+    rest = [c for c in log.columns if c not in (*keys, *order)]
+    best = log.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    return best.select(*[c if c in keys else F.col(f"_best.{c}").alias(c) for c in log.columns])
 
 
 def current_presence(log: DataFrame) -> DataFrame:
@@ -85,12 +77,16 @@ def registry_modality(students: DataFrame) -> DataFrame:
     )
 
 
-def student_attendance(conformed: DataFrame, students: DataFrame) -> DataFrame:
-    """Per enrolment key: attendance rate over its logged sessions, modality, risk."""
-    rates = conformed.groupBy(F.col(STUDENT_KEY).alias("CLAVE_UNICA_ESTUDIANTE")).agg(
+def attendance_rates(conformed: DataFrame) -> DataFrame:
+    """Per enrolment key: the share of its logged sessions that it attended."""
+    return conformed.groupBy(F.col(STUDENT_KEY).alias("CLAVE_UNICA_ESTUDIANTE")).agg(
         (F.count_if(F.col("asistencia_bool")) / F.count(F.lit(1))).alias("TASA_ASISTENCIA")
     )
-    joined = rates.join(registry_modality(students), "CLAVE_UNICA_ESTUDIANTE", "left")
+
+
+def student_attendance(conformed: DataFrame, students: DataFrame) -> DataFrame:
+    """Per enrolment key: attendance rate over its logged sessions, modality, risk."""
+    joined = attendance_rates(conformed).join(registry_modality(students), "CLAVE_UNICA_ESTUDIANTE", "left")
     return joined.select(
         "CLAVE_UNICA_ESTUDIANTE",
         "MODALIDAD",
@@ -121,6 +117,41 @@ def student_mean_grade(fact: DataFrame) -> DataFrame:
     )
 
 
+def student_history(conformed: DataFrame, grades: DataFrame) -> DataFrame:
+    """Each student's sessions: the mark, attendance rate and risk to date, and the grades.
+
+    ``conformed`` are the current attendance marks; ``grades`` are fact rows,
+    of which those without a student key are skipped.  One row per (student,
+    session) found in either.  The rate to date covers all of the student's
+    marks up to and including that day; marks are counted per student and day
+    first, so the running totals pass over days, not marks.
+    """
+    student, day = F.col(STUDENT_KEY), F.col("fecha")
+    daily = conformed.filter(day.isNotNull()).groupBy(student.alias("_student"), day.alias("_day")).agg(
+        F.count_if("asistencia_bool").alias("_attended"), F.count(F.lit(1)).alias("_logged")
+    )
+    so_far = Window.partitionBy("_student").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    to_date = daily.select(
+        "_student", "_day", (F.sum("_attended").over(so_far) / F.sum("_logged").over(so_far)).alias("TASA_A_LA_FECHA")
+    )
+    marks = conformed.join(to_date, student.eqNullSafe(F.col("_student")) & (day == F.col("_day")), "left").select(
+        student.alias("CLAVE_UNICA_ESTUDIANTE"),
+        F.col(SESSION_KEY).alias("UID_SESION"),
+        day.alias("FECHA"),
+        F.col("asistencia_bool").alias("ASISTENCIA"),
+        "TASA_A_LA_FECHA",
+        F.when(F.col("TASA_A_LA_FECHA").isNotNull(), risk_class("TASA_A_LA_FECHA")).alias("RIESGO"),
+    )
+    earned = (
+        grades.filter(F.col("CLAVE_UNICA_ESTUDIANTE").isNotNull())
+        .groupBy("CLAVE_UNICA_ESTUDIANTE", "UID_SESION")
+        .agg(F.count("NOTA_CUANTITATIVA").alias("NOTAS"), F.round(F.sum("IMPACTO_REAL"), 4).alias("IMPACTO"))
+    )
+    return marks.join(earned, ["CLAVE_UNICA_ESTUDIANTE", "UID_SESION"], "full").withColumn(
+        "NOTAS", F.coalesce("NOTAS", F.lit(0).cast("long"))
+    )
+
+
 def attendance_vs_grade(student_rates: DataFrame, mean_grades: DataFrame) -> DataFrame:
     """Students present in both reports: modality, attendance rate and mean grade."""
     return student_rates.join(mean_grades, "CLAVE_UNICA_ESTUDIANTE", "inner").select(
@@ -155,47 +186,14 @@ def session_count_reconciliation(sessions: DataFrame, per_session: DataFrame) ->
     )
 
 
-def _versions(spark, table_dir: str) -> list[tuple[int, str]]:
-    """Complete versions of a versioned table: (number, path), oldest first."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            number = name.split("=", 1)[1]
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if number.isdigit() and fs.exists(done):
-                found.append((int(number), status.getPath().toString()))
-    return sorted(found)
-
-
-def read_attendance_table(spark, table_dir: str) -> DataFrame | None:
-    """The latest complete version of a conformed attendance table, if any."""
-    versions = _versions(spark, table_dir)
-    return spark.read.parquet(versions[-1][1]) if versions else None
-
-
-def upsert_attendance_table(spark, table_dir: str, batch: DataFrame) -> str:
-    """Merge a batch of marks into the conformed table at ``table_dir``.
-
-    The table is a folder of numbered versions; each merge writes the next
-    version in full and readers take the latest complete one (the one with
-    Spark's ``_SUCCESS`` marker).  A merge stopped half-way leaves an
-    incomplete folder that readers ignore and the rerun overwrites, so the
-    table never shows a key twice.  Returns the path of the written version.
+def upsert_attendance_table(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge a batch of marks into the conformed table kept in versions at ``table_dir``.
+
+    A merge stopped half-way can be run again without repeating a key.
+    Returns the path of the written version.
     """
-    versions = _versions(spark, table_dir)
-    current = spark.read.parquet(versions[-1][1]) if versions else None
-    merged = conform_attendance(batch) if current is None else merge_attendance(current, batch)
-    number = versions[-1][0] + 1 if versions else 1
-    path = f"{table_dir.rstrip('/')}/version={number:08d}"
-    merged.write.mode("overwrite").parquet(path)
-    return path
+    current = read_latest(spark, table_dir)
+    return write_next(conform_attendance(batch) if current is None else merge_attendance(current, batch), table_dir)
 
 
 def attendance_by_group(log: DataFrame, students: DataFrame) -> DataFrame:

@@ -53,6 +53,37 @@ def orphan_sessions(with_session: DataFrame) -> DataFrame:
     )
 
 
+def orphan_session_matches(orphans: DataFrame, sessions: DataFrame, conformed: DataFrame) -> DataFrame:
+    """The registered sessions that each orphan session's group really attended.
+
+    ``orphans`` are the rows of :func:`orphan_sessions`, ``conformed`` the
+    current attendance marks.  A registered session matches if it has the same
+    whole number (``'06'`` is 6) and marks under the orphan's group code, which
+    shows a session registered under a mistyped group or a padded number.
+    MARCAS counts those marks.  An orphan without a match stays, with nulls.
+    Marks are counted per session and group before any join.
+    """
+    number = "CASE WHEN rlike(NUM_SESION, '^[0-9]+$') THEN try_cast(NUM_SESION AS BIGINT) END"
+    wanted = (
+        orphans.groupBy("UID_GRUPO", "NUM_SESION").agg(F.sum("FILAS").alias("FILAS")).withColumn("_number", F.expr(number))
+    )
+    marks = conformed.groupBy(F.col("uid_sesion").alias("UID_SESION"), F.col("uid_grupo").alias("UID_GRUPO")).agg(
+        F.count(F.lit(1)).alias("MARCAS")
+    )
+    registered = sessions.selectExpr(
+        "uid_sesion AS UID_SESION", "uid_grupo AS UID_GRUPO_REGISTRADO", "CAST(CAST(sesion AS DOUBLE) AS BIGINT) AS _number"
+    )
+    attended = marks.join(registered, "UID_SESION")
+    return wanted.join(attended, ["UID_GRUPO", "_number"], "left").select(
+        "UID_GRUPO",
+        "NUM_SESION",
+        "UID_SESION",
+        "UID_GRUPO_REGISTRADO",
+        F.coalesce("MARCAS", F.lit(0).cast("long")).alias("MARCAS"),
+        "FILAS",
+    )
+
+
 def _registry_keys(students: DataFrame) -> DataFrame:
     return students.select(F.col("clave_unica").alias("CLAVE_UNICA_ESTUDIANTE")).distinct()
 
@@ -207,27 +238,27 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Child values that reference no parent row; nulls pass.
 
-    Child values are counted per value before they meet the distinct parent
-    keys, so a value held by many rows is reduced inside each task first.
+    Each child row becomes one (relation, value) pair per reference, so a child
+    table is read once; the pairs are counted before they meet the distinct
+    parent keys, so a value held by many rows is reduced inside each task first.
     ``tables`` must also hold the feedback fact under the name ``fact``.
     """
-    parts = []
+    pairs: dict[str, list[str]] = {}
+    parents = []
     for child, child_col, parent, parent_col in schemas.FOREIGN_KEYS:
-        child_df = tables[child]
-        parent_df = tables[parent]
-        child_sql = f"CAST({ident(_column(child_df, child_col) or child_col)} AS STRING)"
-        values = (
-            child_df.selectExpr(f"{child_sql} AS VALOR")
-            .filter("VALOR IS NOT NULL")
-            .groupBy("VALOR")
-            .agg(F.count(F.lit(1)).alias("FILAS"))
-        )
-        parent_sql = f"CAST({ident(_column(parent_df, parent_col) or parent_col)} AS STRING)"
-        parents = parent_df.selectExpr(f"{parent_sql} AS VALOR").distinct()
-        orphans = values.join(parents, "VALOR", "left_anti")
         relation = text_literal(f"{child}.{child_col}>{parent}.{parent_col}")
-        parts.append(orphans.selectExpr(f"{relation} AS RELACION", "VALOR", "FILAS"))
-    return _union_all(parts)
+        stored = ident(_column(tables[child], child_col) or child_col)
+        pairs.setdefault(child, []).append(f"{relation}, CAST({stored} AS STRING)")
+        key = ident(_column(tables[parent], parent_col) or parent_col)
+        parents.append(tables[parent].selectExpr(f"{relation} AS RELACION", f"CAST({key} AS STRING) AS VALOR"))
+    values = _union_all(
+        [
+            tables[child].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (RELACION, VALOR)")
+            for child, rows in pairs.items()
+        ]
+    )
+    counted = values.filter("VALOR IS NOT NULL").groupBy("RELACION", "VALOR").agg(F.count(F.lit(1)).alias("FILAS"))
+    return counted.join(_union_all(parents).distinct(), ["RELACION", "VALOR"], "left_anti")
 
 
 def check_predicates(tables: Mapping[str, DataFrame]) -> DataFrame:

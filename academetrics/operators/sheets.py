@@ -72,11 +72,6 @@ def _nan_to_null_sql(field: T.StructField) -> str:
     return name
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn every numeric cell into a double with NaN read as null."""
-    return df.selectExpr(*[_nan_to_null_sql(f) for f in df.schema.fields])
-
-
 def load_grade_matrix(sheet: DataFrame) -> DataFrame:
     """Load a staging sheet: normalised headers, rows without id dropped, ids cleaned.
 

@@ -1,0 +1,51 @@
+"""The codes that teachers assign, kept in the stored fact table.
+
+The sheets give each grade a list of candidate codes; a teacher's decision
+picks the final one.  Decisions arrive in batches and name a fact row by its
+session, student and activity.  The fact table is kept as numbered versions
+(:mod:`academetrics.sources.versions`), each merge or rebuild writing the next.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from academetrics import schemas
+from academetrics.plans import jobs
+from academetrics.sources.versions import read_latest, write_next
+
+KEY = list(schemas.NATURAL_KEYS[schemas.FACT])
+
+
+def with_codes(fact: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``fact`` with COD_FEEDBACK taken from ``decisions`` where they have a code for the row.
+
+    Two codes for one row in the same batch give the larger one.
+    """
+    chosen = decisions.groupBy(*KEY).agg(F.max("COD_FEEDBACK").alias("_chosen"))
+    code = F.coalesce("_chosen", "COD_FEEDBACK").alias("COD_FEEDBACK")
+    return fact.join(chosen, KEY, "left").select(*[code if c == "COD_FEEDBACK" else c for c in fact.columns])
+
+
+def rebuild_fact(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Build the declared fact from the sheets and store it, keeping the codes assigned so far."""
+    fact = jobs.load_fact_table(spark, base_dir).drop("ID")
+    stored = read_latest(spark, table_dir)
+    return write_next(fact if stored is None else with_codes(fact, stored), table_dir)
+
+
+def assign_codes(table_dir: str, decisions: DataFrame, dictionary: DataFrame, quarantine_path: str) -> str:
+    """Merge a batch of decisions into the stored fact.
+
+    ``decisions`` has the key columns and COD_FEEDBACK.  A code is valid if the
+    dictionary has exactly that text; the other decisions, null codes included,
+    are written to ``quarantine_path`` and change nothing.  Merging a batch
+    again changes nothing either.
+    """
+    stored = read_latest(decisions.sparkSession, table_dir)
+    if stored is None:
+        raise FileNotFoundError(f"no stored fact table in {table_dir}")
+    codes = dictionary.select(F.col("cod_feedback").alias("COD_FEEDBACK")).distinct()
+    decisions.join(codes, "COD_FEEDBACK", "left_anti").write.mode("overwrite").parquet(quarantine_path)
+    return write_next(with_codes(stored, decisions.join(codes, "COD_FEEDBACK", "left_semi")), table_dir)

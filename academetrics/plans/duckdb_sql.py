@@ -649,3 +649,37 @@ SELECT r.UID_GRUPO, m.MODALIDAD, count(*) AS ESTUDIANTES, avg(r.TASA_ASISTENCIA)
 FROM rates r LEFT JOIN modality m ON r.CLAVE_UNICA_ESTUDIANTE = m.clave_unica
 GROUP BY ALL
 """
+
+ORPHAN_SESSION_MATCHES_SQL = f"""WITH {ENRICHED_CTE}, {ATTENDANCE_CTE},
+orphans AS (
+  SELECT UID_GRUPO, NUM_SESION, count(*) AS FILAS FROM with_session
+  WHERE UID_ACTIVIDAD IS NOT NULL AND UID_SESION IS NULL GROUP BY ALL
+),
+matches AS (
+  SELECT o.UID_GRUPO, o.NUM_SESION, r.uid_sesion AS UID_SESION, r.uid_grupo AS UID_GRUPO_REGISTRADO,
+         (SELECT count(*) FROM conformed c WHERE c.uid_sesion = r.uid_sesion AND c.uid_grupo = o.UID_GRUPO) AS MARCAS
+  FROM orphans o JOIN session_registry r
+    ON regexp_full_match(o.NUM_SESION, '[0-9]+') AND try_cast(o.NUM_SESION AS BIGINT) = r.sesion
+)
+SELECT o.UID_GRUPO, o.NUM_SESION, m.UID_SESION, m.UID_GRUPO_REGISTRADO, coalesce(m.MARCAS, 0) AS MARCAS, o.FILAS
+FROM orphans o LEFT JOIN (SELECT * FROM matches WHERE MARCAS > 0) m
+  ON o.UID_GRUPO = m.UID_GRUPO AND o.NUM_SESION = m.NUM_SESION"""
+
+STUDENT_HISTORY_SQL = f"""WITH {ENRICHED_CTE}, {ATTENDANCE_CTE},
+marks AS (
+  SELECT c.clave_unica_estudiante AS K, c.uid_sesion AS S, c.fecha AS FECHA, c.asistencia_bool AS ASISTENCIA,
+         (SELECT count_if(d.asistencia_bool)::DOUBLE / count(*) FROM conformed d
+          WHERE d.clave_unica_estudiante IS NOT DISTINCT FROM c.clave_unica_estudiante AND d.fecha <= c.fecha) AS TASA
+  FROM conformed c
+),
+earned AS (
+  SELECT CLAVE_UNICA_ESTUDIANTE AS K, coalesce(UID_SESION, 'SESION_NO_REGISTRADA') AS S,
+         count(NOTA_CUANTITATIVA) AS NOTAS, round(sum(IMPACTO_REAL), 4) AS IMPACTO
+  FROM fact WHERE CLAVE_UNICA_ESTUDIANTE IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(m.K, e.K) AS CLAVE_UNICA_ESTUDIANTE, coalesce(m.S, e.S) AS UID_SESION, m.FECHA, m.ASISTENCIA,
+       m.TASA AS TASA_A_LA_FECHA,
+       CASE WHEN m.TASA < 0.40 THEN 'Crítico' WHEN m.TASA < 0.70 THEN 'Moderado' WHEN m.TASA IS NOT NULL THEN 'Bajo' END
+         AS RIESGO,
+       coalesce(e.NOTAS, 0) AS NOTAS, e.IMPACTO
+FROM marks m FULL JOIN earned e ON m.K = e.K AND m.S = e.S"""

@@ -26,13 +26,8 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-_FACT_TABLES = (
-    schemas.ONLINE_SHEET,
-    schemas.ONSITE_SHEET,
-    schemas.ACTIVITIES,
-    schemas.SESSIONS,
-    schemas.DICTIONARY,
-)
+_SESSION_TABLES = (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES, schemas.SESSIONS)
+_FACT_TABLES = (*_SESSION_TABLES, schemas.DICTIONARY)
 
 
 def _fact_inputs(
@@ -64,11 +59,14 @@ def _with_activity(
     return enrich.join_activities(_long(spark, base_dir, t), t[schemas.ACTIVITIES])
 
 
-def _with_session(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = read_tables(
+def _with_session(
+    spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """The fact's rows before impact and candidate codes, for jobs that use neither."""
+    t = tables if tables is not None else read_tables(
         spark,
         base_dir,
-        (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES, schemas.SESSIONS),
+        _SESSION_TABLES,
     )
     return enrich.join_sessions(_with_activity(spark, base_dir, t), t[schemas.SESSIONS])
 
@@ -315,6 +313,16 @@ def orphan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.orphan_sessions(_with_session(spark, base_dir))
 
 
+def orphan_session_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered sessions that the groups of orphan sessions really attended."""
+    t = read_tables(spark, base_dir, (*_SESSION_TABLES, schemas.ATTENDANCE))
+    return quality.orphan_session_matches(
+        quality.orphan_sessions(_with_session(spark, base_dir, t)),
+        t[schemas.SESSIONS],
+        att.conform_attendance(t[schemas.ATTENDANCE]),
+    )
+
+
 def _fact_and_students(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS))
     return _fact(spark, base_dir, tables), tables[schemas.STUDENTS]
@@ -322,7 +330,8 @@ def _fact_and_students(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
 
 def unknown_students(spark: SparkSession, base_dir: str) -> DataFrame:
     """Graded enrolment keys missing from the student registry."""
-    return quality.unknown_students(*_fact_and_students(spark, base_dir))
+    t = read_tables(spark, base_dir, (*_SESSION_TABLES, schemas.STUDENTS))
+    return quality.unknown_students(_with_session(spark, base_dir, t), t[schemas.STUDENTS])
 
 
 def grades_out_of_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,7 +356,8 @@ def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _inputs_and_fact(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     tables = read_tables(spark, base_dir, schemas.INPUT_TABLES)
-    tables[schemas.FACT] = _fact(spark, base_dir, tables)
+    no_code = F.lit(None).cast("string")
+    tables[schemas.FACT] = _with_session(spark, base_dir, tables).withColumn("COD_FEEDBACK", no_code)
     return tables
 
 
@@ -406,8 +416,8 @@ def _student_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS, schemas.ATTENDANCE))
-    means = att.student_mean_grade(_fact(spark, base_dir, tables))
+    tables = read_tables(spark, base_dir, (*_SESSION_TABLES, schemas.STUDENTS, schemas.ATTENDANCE))
+    means = att.student_mean_grade(_with_session(spark, base_dir, tables))
     presence = att.current_presence(tables[schemas.ATTENDANCE])
     rates = att.student_attendance(presence, tables[schemas.STUDENTS])
     return att.attendance_vs_grade(rates, means)
@@ -430,7 +440,7 @@ def student_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classify_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct student attendance rate with its risk class."""
-    return att.classify_risk(_student_rates(spark, base_dir))
+    return att.classify_risk(att.attendance_rates(_presence(spark, base_dir)))
 
 
 def students_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -440,7 +450,7 @@ def students_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def student_mean_grade(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of grades and mean grade per enrolment key of the fact."""
-    return att.student_mean_grade(_fact(spark, base_dir))
+    return att.student_mean_grade(_with_session(spark, base_dir))
 
 
 def attendance_vs_grade(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -515,6 +525,13 @@ def trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.trend_line(reports.linear_fit(_pairs(spark, base_dir)))
 
 
+def student_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student's sessions with attendance and risk to date, and the grades earned there."""
+    t = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.ATTENDANCE))
+    grades = enrich.session_fallback(_fact(spark, base_dir, t))
+    return att.student_history(att.conform_attendance(t[schemas.ATTENDANCE]), grades)
+
+
 def attendance_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students, mean attendance rate and risk mix per class group and modality."""
     t = read_tables(spark, base_dir, (schemas.ATTENDANCE, schemas.STUDENTS))

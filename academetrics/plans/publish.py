@@ -1,81 +1,104 @@
 """Publish every report as its own dataset from one run.
 
 The enriched grades and the current attendance marks are computed once and
-written to ``<out_dir>/_work``; every report then reads those written
-tables, so the ledger joins and the attendance aggregation run once however
-many reports use them, and a failed report can be rerun without recomputing
-its inputs.  Each report is written to ``<out_dir>/<report>``, replacing the
-previous run.
+written to ``<out_dir>/_work``; the fact, the session counts and the student
+rates are written as reports and read back by the reports built on them.  The
+ledger joins and the attendance aggregation therefore run once however many
+reports use them, and all reports describe the same rows.  Each report is
+written to ``<out_dir>/<report>``, replacing the previous run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from academetrics import schemas
 from academetrics.operators import attendance as att
 from academetrics.operators import enrich, quality, reports
-from academetrics.plans import ledger
-from academetrics.sources.tables import read_tables
+from academetrics.plans import jobs, ledger
+from academetrics.session import scratch_path
+from academetrics.sources.tables import read_tables, refuse_overlap, table_path, write_tables
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def publish_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every report of one run to ``out_dir`` and count its rows.
 
-
-def report_frames(spark: SparkSession, base_dir: str, work_dir: str) -> dict[str, DataFrame]:
-    """The published reports as DataFrames over the written shared inputs."""
+    Without ``out_dir`` the reports go to a new folder under the session's
+    checkpoint folder.  Returns one row per report, read from the written
+    datasets: INFORME, its name, and FILAS, its rows (0 for an empty report).
+    """
+    root = (out_dir or scratch_path(spark, "reports")).rstrip("/")
+    refuse_overlap(root, [table_path(base_dir, table) for table in schemas.INPUT_TABLES])
     t = read_tables(spark, base_dir, schemas.INPUT_TABLES)
-    enriched = _stored(
-        ledger.enriched_grades(
-            t[schemas.ONLINE_SHEET],
-            t[schemas.ONSITE_SHEET],
-            t[schemas.ACTIVITIES],
-            t[schemas.SESSIONS],
-            t[schemas.DICTIONARY],
-        ),
-        f"{work_dir}/enriched_grades",
-    )
-    fact = enrich.project_fact(enriched)
-    presence = _stored(att.current_presence(t[schemas.ATTENDANCE]), f"{work_dir}/current_presence")
-    per_session = att.session_attendance(presence)
-    rates = _stored(att.student_attendance(presence, t[schemas.STUDENTS]), f"{work_dir}/student_rates")
-    pairs = att.attendance_vs_grade(rates, att.student_mean_grade(fact))
-    ordered = reports.order_risk_classes(reports.risk_crosstab(rates))
-    return {
-        "feedback_fact": fact,
-        "run_summary": ledger.run_summary(fact),
-        "quality_summary": quality.quality_summary(fact, t[schemas.STUDENTS]),
-        "unmatched_activities": quality.unmatched_activities(enriched),
-        "orphan_sessions": quality.orphan_sessions(enriched),
-        "unknown_students": quality.unknown_students(fact, t[schemas.STUDENTS]),
-        "grades_out_of_range": quality.grades_out_of_range(fact),
-        "exact_duplicates": quality.exact_duplicates(fact),
-        "feedback_gaps": quality.feedback_gaps(enriched),
-        "session_attendance": per_session,
-        "student_attendance": rates,
-        "students_at_risk": att.students_at_risk(rates),
-        "attendance_vs_grade": pairs,
-        "top_bottom_sessions": reports.top_bottom_sessions(per_session),
-        "attendance_by_modality": reports.attendance_by_modality(rates),
-        "attendance_histogram": reports.attendance_histogram(rates),
-        "order_risk_classes": ordered,
-        "risk_totals": reports.risk_totals(ordered),
-        "risk_running_counts": reports.risk_running_counts(ordered),
-        "correlation_global": reports.correlation_global(pairs),
-        "correlation_by_modality": reports.correlation_by_modality(pairs),
-        "linear_fit": reports.linear_fit(pairs),
-        "trend_line": reports.trend_line(reports.linear_fit(pairs)),
-    }
+    published: dict[str, DataFrame] = {}
 
+    def store(frames: dict[str, DataFrame]) -> list[DataFrame]:
+        written = write_tables({f"{root}/{name}": df for name, df in frames.items()})
+        return list(written.values())
 
-def publish_reports(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every report of one run to ``out_dir``; returns report name to path."""
-    root = out_dir.rstrip("/")
-    written = {}
-    for name, df in report_frames(spark, base_dir, f"{root}/_work").items():
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+    def publish(frames: dict[str, DataFrame]) -> list[DataFrame]:
+        written = store(frames)
+        published.update(zip(frames, written))
+        return written
+
+    fact_inputs = (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES, schemas.SESSIONS, schemas.DICTIONARY)
+    enriched, presence = store(
+        {
+            "_work/enriched_grades": ledger.enriched_grades(*[t[name] for name in fact_inputs]),
+            "_work/current_presence": att.current_presence(t[schemas.ATTENDANCE]),
+        }
+    )
+    fact, per_session, rates = publish(
+        {
+            "feedback_fact": enrich.project_fact(enriched),
+            "session_attendance": att.session_attendance(presence),
+            "student_attendance": att.student_attendance(presence, t[schemas.STUDENTS]),
+        }
+    )
+    means, crosstab = publish(
+        {"student_mean_grade": att.student_mean_grade(fact), "risk_crosstab": reports.risk_crosstab(rates)}
+    )
+    pairs, ordered = publish(
+        {
+            "attendance_vs_grade": att.attendance_vs_grade(rates, means),
+            "order_risk_classes": reports.order_risk_classes(crosstab),
+        }
+    )
+    with_fact = {**t, schemas.FACT: fact}
+    publish(
+        {
+            "run_summary": ledger.run_summary(fact),
+            "quality_summary": quality.quality_summary(fact, t[schemas.STUDENTS]),
+            "unmatched_activities": quality.unmatched_activities(enriched),
+            "orphan_sessions": quality.orphan_sessions(enriched),
+            "unknown_students": quality.unknown_students(fact, t[schemas.STUDENTS]),
+            "grades_out_of_range": quality.grades_out_of_range(fact),
+            "exact_duplicates": quality.exact_duplicates(fact),
+            "feedback_gaps": quality.feedback_gaps(enriched),
+            "check_not_null": quality.check_not_null(t),
+            "check_primary_keys": quality.check_primary_keys(t),
+            "check_unique": quality.check_unique(with_fact),
+            "check_foreign_keys": quality.check_foreign_keys(with_fact),
+            "check_predicates": quality.check_predicates(with_fact),
+            "check_types": jobs.check_types(spark, base_dir),
+            "grade_audit_trail": jobs.grade_audit_trail(spark, base_dir),
+            "session_count_reconciliation": att.session_count_reconciliation(t[schemas.SESSIONS], per_session),
+            "students_at_risk": att.students_at_risk(rates),
+            "top_bottom_sessions": reports.top_bottom_sessions(per_session),
+            "order_rankings": reports.order_rankings(per_session),
+            "attendance_by_modality": reports.attendance_by_modality(rates),
+            "attendance_histogram": reports.attendance_histogram(rates),
+            "risk_totals": reports.risk_totals(ordered),
+            "risk_running_counts": reports.risk_running_counts(ordered),
+            "correlation_global": reports.correlation_global(pairs),
+            "correlation_by_modality": reports.correlation_by_modality(pairs),
+            "linear_fit": reports.linear_fit(pairs),
+            "trend_line": reports.trend_line(reports.linear_fit(pairs)),
+        }
+    )
+    counts = None
+    for name, df in published.items():
+        part = df.agg(F.lit(name).alias("INFORME"), F.count(F.lit(1)).alias("FILAS"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts

@@ -150,7 +150,6 @@ DECLARED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
         ("coef_impacto", "decimal(3,2)"),
         ("materia", "string"),
         ("mensaje", "string"),
-        ("fila_origen", "int"),
     ),
     ONLINE_SHEET: _SHEET_TEXT
     + tuple(
@@ -177,7 +176,6 @@ DECLARED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
         ("uid_grupo", "string"),
         ("asistencia_bool", "boolean"),
         ("origen_dato", "string"),
-        ("registrado_en", "timestamp_ntz"),
     ),
     FACT: (
         ("ID", "bigint"),

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# Scratch folders named by this process and not yet removed.
+_scratch_paths: list[str] = []
+
 # Settings the jobs are designed around.  Shuffle partition counts are left to
 # the caller: a cluster sets them for its data volume, tests use a handful.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -69,4 +72,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{root}/{purpose}-{uuid.uuid4().hex}"
+    _scratch_paths.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders this process made; call it once all outputs are written."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _scratch_paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch_paths.pop())
+        path.getFileSystem(conf).delete(path, True)

@@ -1,4 +1,4 @@
-"""Read the stored tables of a run folder by name.
+"""Read the stored tables of a run folder by name, and write tables by path.
 
 Each table is one Parquet dataset ``<base>/<name>.parquet``.  A missing table
 fails at once with an error that names the path, before any job starts.
@@ -7,7 +7,7 @@ fails at once with an error that names the path, before any job starts.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from os.path import realpath
 from urllib.parse import unquote, urlsplit
@@ -48,6 +48,23 @@ def read_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dic
     return dict(zip(wanted, frames))
 
 
+def write_tables(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables, by path, and read them back.
+
+    Earlier tables at the paths are replaced.  A few driver threads submit the
+    writes, so small tables don't wait for each other; the first failure is
+    raised once all of them have ended.
+    """
+
+    def write(path: str) -> DataFrame:
+        df = frames[path]
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(frames, pool.map(write, frames)))
+
+
 def _place(path: str) -> tuple[str, str]:
     """File system and normalised path of a location; local links are followed."""
     parts = urlsplit(path)

@@ -1,0 +1,40 @@
+"""Assigned codes survive rebuilds, and unknown codes change nothing."""
+
+import os
+
+import pytest
+
+from academetrics.plans.assignments import KEY, assign_codes, rebuild_fact
+from academetrics.sources.tables import read_table
+from academetrics.sources.versions import read_latest
+
+
+def test_codes_are_merged_kept_and_checked(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.001")
+    dictionary = read_table(spark, base, "feedback_dictionary")
+    code = dictionary.first()["cod_feedback"]
+    table = f"{scratch_dir}/fact"
+    rebuild_fact(spark, base, table)
+    fact = read_latest(spark, table)
+    first, second = fact.orderBy(*KEY).select(*KEY).take(2)
+
+    def codes():
+        return {tuple(r[:3]): r[3] for r in read_latest(spark, table).filter("COD_FEEDBACK IS NOT NULL").select(*KEY, "COD_FEEDBACK").collect()}
+
+    # Made-up decisions: one valid, one with a code the dictionary lacks.
+    schema = ", ".join(f"{c} string" for c in (*KEY, "COD_FEEDBACK"))
+    batch = spark.createDataFrame([(*first, code), (*second, "NO_SUCH_CODE")], schema)
+    for _ in range(2):
+        assign_codes(table, batch, dictionary, f"{scratch_dir}/invalid")
+        assert codes() == {tuple(first): code}
+    assert [r["COD_FEEDBACK"] for r in spark.read.parquet(f"{scratch_dir}/invalid").collect()] == ["NO_SUCH_CODE"]
+    assign_codes(table, spark.createDataFrame([(*first, "NO_SUCH_CODE")], schema), dictionary, f"{scratch_dir}/invalid")
+    rebuild_fact(spark, base, table)
+    assert codes() == {tuple(first): code}
+    assert read_latest(spark, table).count() == fact.count()
+
+
+def test_a_missing_table_is_named(spark, scratch_dir):
+    batch = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*KEY, "COD_FEEDBACK")))
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        assign_codes(f"{scratch_dir}/nowhere", batch, batch, f"{scratch_dir}/invalid")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from academetrics.operators import attendance as att
 from academetrics.operators import reports
+from academetrics.sources.versions import read_latest
 from tests.helpers import assert_same_rows, normalize
 
 LOG_SCHEMA = (
@@ -164,11 +165,11 @@ def test_upserted_table_equals_the_whole_log(spark, scratch_dir):
         os.path.join(table, "version=00000004")
     )
     os.remove(os.path.join(table, "version=00000004", "_SUCCESS"))
-    current = att.read_attendance_table(spark, table)
+    current = read_latest(spark, table)
     expected = att.conform_attendance(log).collect()
     assert normalize(current.collect()) == normalize(expected)
     att.upsert_attendance_table(spark, table, log.filter("id = 1"))
-    again = att.read_attendance_table(spark, table)
+    again = read_latest(spark, table)
     assert normalize(again.collect()) == normalize(expected)
     keys = again.groupBy("uid_sesion", "clave_unica_estudiante").count().filter("count > 1")
     assert keys.count() == 0

@@ -10,32 +10,48 @@ from tests.helpers import assert_same_rows
 
 
 def test_published_reports_equal_the_jobs(spark, data_root, scratch_dir):
-    base = os.path.join(data_root, "sf0.001")
-    written = publish_reports(spark, base, os.path.join(scratch_dir, "reports"))
-    assert len(written) >= 20
-    for name in ["feedback_fact", "quality_summary", "student_attendance", "risk_totals", "linear_fit"]:
-        stored = spark.read.parquet(written[name]).collect()
-        assert_same_rows(stored, getattr(jobs, name)(spark, base).collect(), name)
-
-
-def test_conformed_tables_have_the_declared_types(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "odd")
-    paths = write_conformed_tables(spark, base, os.path.join(scratch_dir, "conformed"))
-    assert len(paths) == len(schemas.INPUT_TABLES)
-    for table, path in zip(schemas.INPUT_TABLES, paths):
-        df = spark.read.parquet(path)
-        declared = [(n, t) for n, t in schemas.DECLARED_COLUMNS[table]]
-        assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == declared
-        assert df.count() == spark.read.parquet(os.path.join(base, f"{table}.parquet")).count()
-
-
-def test_conform_fills_absent_columns_and_nulls_misfits(spark):
-    # A made-up sheet with an untidy header, a NaN cell, a grade too large for
-    # decimal(3,2) and no grupo_proyecto column.
+    root = os.path.join(scratch_dir, "reports")
+    counts = {r["INFORME"]: r["FILAS"] for r in publish_reports(spark, base, root).collect()}
+    assert len(counts) == 34
+    for name, rows in counts.items():
+        stored = spark.read.parquet(f"{root}/{name}")
+        job = getattr(jobs, name)(spark, base)
+        assert stored.dtypes == job.dtypes, name
+        assert stored.count() == rows
+        assert_same_rows(stored.collect(), job.collect(), name)
+
+
+def test_conformed_tables_account_for_every_value(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "odd")
+    root = os.path.join(scratch_dir, "conformed")
+    report = write_conformed_tables(spark, base, root).collect()
+    assert len(report) == 74
+    limits = {(r["TABLA"], r["COLUMNA"]): r["VIOLACIONES"] for r in jobs.check_types(spark, base).collect()}
+    for row in report:
+        found = limits.get((row["TABLA"], row["COLUMNA"].lower()))
+        assert found is None or found == row["RECHAZADOS"], row
+    for table in schemas.INPUT_TABLES:
+        copy = spark.read.parquet(f"{root}/{table}.parquet")
+        assert copy.columns == [name.upper() for name, _ in schemas.DECLARED_COLUMNS[table]]
+        left_out = spark.read.parquet(f"{root}/left_out/{table}.parquet")
+        assert copy.count() + left_out.count() == spark.read.parquet(f"{base}/{table}.parquet").count()
+
+
+def test_values_that_do_not_fit_are_kept_aside(spark):
+    # Made-up rows with an untidy header, NaN, grades too large or too precise
+    # for decimal(3,2), a group code over 20 characters and a missing id.
     sheet = spark.createDataFrame(
-        [("AM_1", "1", float("nan"), 45.0)], "` UID_GRUPO` string, id_estudiante string, quiz_1 double, idea double"
+        [("AM_1", "1", float("nan"), 45.0), ("AM_1", "2", 3.333, 3.33), ("A" * 21, "3", 1.0, 1.0), ("AM_1", None, 10.0, 1.0)],
+        "` UID_GRUPO` string, id_estudiante string, quiz_1 double, idea double",
     )
-    row = conform_schema(sheet, schemas.ONSITE_SHEET).first()
-    assert row["uid_grupo"] == "AM_1"
-    assert row["grupo_proyecto"] is None
-    assert row["quiz_1"] is None and row["idea"] is None
+    copy, rejects, left_out = conform_schema(sheet, schemas.ONSITE_SHEET)
+    rows = {r["ID_ESTUDIANTE"]: r for r in copy.collect()}
+    assert set(rows) == {"1", "2"}
+    assert rows["1"]["QUIZ_1"] is None and rows["1"]["IDEA"] is None and rows["1"]["GRUPO_PROYECTO"] is None
+    assert rows["2"]["QUIZ_1"] is None and str(rows["2"]["IDEA"]) == "3.33"
+    assert sorted((r["COLUMNA"], r["VALOR"]) for r in rejects.collect()) == [
+        ("IDEA", "45.0"), ("QUIZ_1", "10.0"), ("QUIZ_1", "3.333"), ("UID_GRUPO", "A" * 21),
+    ]
+    reasons = {r["id_estudiante"]: r["MOTIVOS"] for r in left_out.collect()}
+    assert reasons == {"3": ["UID_GRUPO_NO_CABE"], None: ["ID_ESTUDIANTE_NULO"]}
