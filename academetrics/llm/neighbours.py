@@ -1,11 +1,14 @@
 """Nearest neighbours by inner product with vantage-point trees.
 
-The rows are dealt to shards by a hash of their id, and each shard gets a
-vantage-point tree.  Inner products become distances by one more component:
-``(x, sqrt(M^2 - |x|^2))`` for a row and ``(q, 0)`` for a query, where ``M`` is
-the largest length of any row.  A subtree is skipped when the triangle
-inequality says that it holds nothing nearer than the neighbours found so far;
-``factor`` below one skips sooner and ``factor = 1`` is exact.
+The rows are dealt to shards by a hash of their id.  A shard puts its rows into
+bands of similar length, and each band has a vantage-point tree.  Inner products
+become distances between points of length one: ``(x / M, sqrt(1 - |x / M|^2))``
+for a row and ``(q / |q|, 0)`` for a query, where ``M`` is the largest length in
+the band.  A subtree is skipped when the triangle inequality says that it holds
+nothing nearer than the neighbours found so far, and a band when even its
+longest row could not reach them.  ``factor = 1`` is exact; below one, subtrees
+are skipped sooner.  That works only where rows and queries lie about as far
+from each other as rows do among themselves, hence the bands.
 """
 
 from __future__ import annotations
@@ -24,18 +27,29 @@ from academetrics.sources.tables import read_table
 SHARD_ROWS = 16384
 QUERY_ROWS = 65536
 LEAF_ROWS = 256
+# How many times longer than its shortest row the longest row of a band may be.
+BAND = 1.1
 _AT_ONCE = 1024
 _SLACK = 1e-9
 
 
-class VantageTree:
-    """A vantage-point tree over the rows of one shard."""
-
-    def __init__(self, ids: np.ndarray, rows: np.ndarray, longest: float) -> None:
-        self.ids, self.rows, self.longest = ids, rows, longest
-        rest = np.sqrt(np.maximum(0.0, longest**2 - (rows**2).sum(axis=1)))
-        self.lifted = np.column_stack([rows, rest])
-        self.root = self._build(np.arange(len(ids)))
+class VantageTrees:
+    """Vantage-point trees over the rows of one shard, one for each band of lengths."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        self.ids, self.rows = ids, rows
+        self.lifted = np.empty((len(rows), rows.shape[1] + 1))
+        self.bands = []  # the longest first
+        lengths = np.linalg.norm(rows, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        while len(order):
+            longest = lengths[order[0]]
+            # a single leaf is met as a whole, so its lengths need not be similar
+            size = max(LEAF_ROWS, int(np.searchsorted(-lengths[order], -longest / BAND, side="right")))
+            band, order = order[:size], order[size:]
+            scaled = rows[band] / longest
+            self.lifted[band] = np.column_stack([scaled, np.sqrt(np.maximum(0.0, 1 - (scaled**2).sum(axis=1)))])
+            self.bands.append((longest, self._build(band)))
 
     def _build(self, members: np.ndarray):
         if len(members) <= LEAF_ROWS:
@@ -49,13 +63,16 @@ class VantageTree:
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the best ``k`` rows of each query (product -inf: none)."""
         self.queries, self.query_ids = queries, ids
-        self.lifted_queries = np.column_stack([queries, np.zeros(len(queries))])
-        self.power = self.longest**2 + (queries**2).sum(axis=1)
+        lengths = np.linalg.norm(queries, axis=1)
+        self.lifted_queries = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
         self.best = np.full((len(queries), k), -np.inf)
         self.best_ids = np.zeros((len(queries), k), np.int64)
-        everyone = np.arange(len(queries))
-        self._visit(self.root, everyone, None)  # the leaf that each query falls in gives a first bound
-        self._visit(self.root, everyone, factor)
+        for longest, root in self.bands:
+            self.most = longest * lengths  # no row of the band has a larger product
+            active = np.flatnonzero(self.best[:, -1] <= self.most * (1 + _SLACK))
+            if not isinstance(root, np.ndarray):
+                self._visit(root, active, None)  # the leaf that each query falls in gives a first bound
+            self._visit(root, active, factor)
         return self.best_ids, self.best
 
     def _visit(self, node, active: np.ndarray, factor: float | None) -> None:
@@ -74,7 +91,7 @@ class VantageTree:
         self._visit(outer, active[-far <= self._reach(active, factor)], factor)
 
     def _reach(self, active: np.ndarray, factor: float) -> np.ndarray:
-        return factor * np.sqrt(np.maximum(0.0, self.power[active] - 2 * self.best[active, -1])) + _SLACK
+        return factor * np.sqrt(np.maximum(0.0, 2 - 2 * self.best[active, -1] / self.most[active]) + _SLACK) + _SLACK
 
     def _meet(self, leaf: np.ndarray, active: np.ndarray) -> None:
         """Rank the rows of a leaf with what each query has; ties go to the smaller id."""
@@ -103,7 +120,7 @@ class VantageTree:
         self.best_ids[owner[kept], rank[kept]] = ids[kept]
 
 
-def _search_shards(k: int, factor: float, longest: float):
+def _search_shards(k: int, factor: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # columns: dim, shard, part, is_query, vec_id, embedding
         last, gathered, tree = None, [], None
@@ -118,7 +135,7 @@ def _search_shards(k: int, factor: float, longest: float):
             if tree is None:
                 if not gathered:
                     continue
-                tree = VantageTree(*map(np.concatenate, zip(*gathered)), longest)
+                tree = VantageTrees(*map(np.concatenate, zip(*gathered)))
             found, score = tree.search(ids, rows, k, factor)
             who, rank = np.nonzero(np.isfinite(score))
             yield pa.RecordBatch.from_arrays(
@@ -129,7 +146,7 @@ def _search_shards(k: int, factor: float, longest: float):
     return search
 
 
-def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 0.3) -> DataFrame:
+def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0) -> DataFrame:
     """The ``k`` rows of ``index`` with the largest inner product for each row of ``queries``.
 
     Both take ``vec_id, embedding``; returns ``query_id, rank, vec_id, score``,
@@ -137,15 +154,13 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 20, factor
     its own id.  Vectors that are null, zero or hold null or non-finite
     components take no part, and a query only meets vectors of its own length.
     Repeated rows of the index count once.
-    ``factor`` trades recall for speed; 1 is an exact search.
+    The search is exact; a ``factor`` below one may trade recall for speed.
     """
     def vectors(df: DataFrame) -> DataFrame:
         return usable_vectors(df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id IS NOT NULL"))
 
     rows, asked = vectors(index), vectors(queries)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    count, longest = rows.agg(F.count(F.lit(1)), F.max(length)).first()
-    shards = max(1, math.ceil(count / SHARD_ROWS))
+    shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
     parts = max(1, math.ceil(asked.count() / QUERY_ROWS))
     everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = (
@@ -157,7 +172,7 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 20, factor
     )
     key = ["dim", "shard", "part"]
     found = dealt.repartition(*key).sortWithinPartitions(*key, "is_query").mapInArrow(
-        _search_shards(k, factor, float(longest or 0.0)), "query_id long, vec_id long, score double"
+        _search_shards(k, factor), "query_id long, vec_id long, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -73,6 +73,23 @@ def test_nearest_neighbours(table, monkeypatch, factor):
     assert hits >= 0.9 * len(found)
 
 
+@pytest.mark.parametrize("options", [{}, {"factor": 0.3}])
+def test_one_long_vector_hides_no_neighbours(spark, options):
+    vectors = np.random.default_rng(8).standard_normal((3000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[40] *= 10
+    df = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest_neighbours(df, df.where("vec_id % 20 = 0"), 10, **options).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for query in range(0, 3000, 20):
+        products = vectors.astype(float) @ vectors[query].astype(float)
+        products[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-products)[:10].tolist()))
+    assert hits >= (0.95 if options else 1) * 1500
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_dedup.near_duplicate_vectors(none).count() == 0
