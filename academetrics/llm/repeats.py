@@ -76,11 +76,16 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _count_mask(length: int) -> int:
+    """The last bits of a run's hash, which hold its number of strings; they share an anchor, so there are at most ``length``."""
+    return (1 << length.bit_length()) - 1
+
+
 def anchored_runs(text: bytes, bounds: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``length`` bytes with one anchor, inside the texts between ``bounds``.
 
     Returns for each run the anchor's hash, a hash of all the run covers with
-    the number of strings in its last byte, and the first string's start.
+    the number of strings in its last bits, and the first string's start.
     """
     data = np.frombuffer(text, np.uint8)
     hashes = Hashes(data)
@@ -98,7 +103,8 @@ def anchored_runs(text: bytes, bounds: np.ndarray, length: int, gram: int) -> tu
     stops = valid.copy()
     stops[:-1] &= ~valid[1:] | first[1:]
     starts, stops = np.flatnonzero(first), np.flatnonzero(stops)
-    whole_run = (hashes.of(starts, stops + length) >> np.uint64(9)) << np.uint64(8) | (stops - starts + 1).astype(np.uint64)
+    bits = length.bit_length()
+    whole_run = (hashes.of(starts, stops + length) >> np.uint64(bits + 1)) << np.uint64(bits) | (stops - starts + 1).astype(np.uint64)
     return grams[anchor[starts]].view(np.int64), whole_run.view(np.int64), starts
 
 
@@ -149,7 +155,7 @@ def _runs_of_task(length: int, gram: int):
         key, run, doc, start = key[order], run[order], doc[order], start[order]
         again = np.append(False, (key[1:] == key[:-1]) & (run[1:] == run[:-1]))
         yield _records(key[~again], run[~again], doc[~again], start[~again])
-        docs, starts, ends = merged(doc[again], start[again], start[again] + (run[again] & 255) + length - 1)
+        docs, starts, ends = merged(doc[again], start[again], start[again] + (run[again] & _count_mask(length)) + length - 1)
         if len(docs):
             yield _records(docs * 31 + starts, starts - ends, docs, starts)
 
@@ -186,7 +192,7 @@ def _compare_runs(length: int):
             if len(key):
                 same_key = np.append(last is not None and key[0] == last[0], key[1:] == key[:-1])
                 again = same_key & np.append(last is not None and run[0] == last[1], run[1:] == run[:-1])
-                spans.append((doc[again], start[again], start[again] + (run[again] & 255) + length - 1))
+                spans.append((doc[again], start[again], start[again] + (run[again] & _count_mask(length)) + length - 1))
                 last = (int(key[-1]), int(run[-1]))
                 rows = np.flatnonzero(~again)
                 if len(rows):
@@ -293,7 +299,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     crowded = open_runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("key", F.lit(True).alias("crowded"))
     wanted = open_runs.join(crowded, "key", "left").groupBy("doc").agg(
         F.collect_list(F.struct(
-            "key", "start", F.col("run").bitwiseAND(255).alias("count"), F.coalesce("crowded", F.lit(False)).alias("crowded")
+            "key", "start", F.col("run").bitwiseAND(_count_mask(length)).alias("count"), F.coalesce("crowded", F.lit(False)).alias("crowded")
         )).alias("wanted")
     )
     found = (

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -118,6 +119,14 @@ def test_repeated_passages_go(docs, monkeypatch, crowd):
     assert got[5][2] == b"" and got[10][0] >= len(PASSAGE) and got[11][0] == 349
 
 
+def test_long_repeated_strings_go(spark):
+    # Random letters, made up for the test, so that many neighbouring strings share an anchor.
+    letters = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz ", k=20_000))
+    texts = {1: letters, 2: letters, 3: "start " + letters[5000:12_000] + " end"}
+    found = by_id(repeats.remove_repeats(spark.createDataFrame(rows(texts), COLUMNS).repartition(3), 300))
+    assert {i: bytes(row["kept"]) for i, row in found.items()} == {i: kept for i, (_, _, kept) in brute_force_repeats(texts, 300).items()}
+
+
 def test_shortened_texts_keep_their_columns(docs):
     short = by_id(repeats.shorten_texts(docs))
     expected = brute_force_repeats(TEXTS)
