@@ -73,12 +73,15 @@ def _split(state: DataFrame, axes: int) -> DataFrame:
 
 
 def _keyed(state: DataFrame, splits: DataFrame, axes: int) -> DataFrame:
-    """Documents with their node's split and their key along its axis, ties broken by a hash of the id.
+    """Documents with their node's split and their key along its axis, ties broken by hashes of the id and the row.
 
+    The id comes first, so that the order of the rows only matters among equal ids.
     There are never more splits than shards, so they are small enough to broadcast.
     """
     along = F.element_at(F.array(*[f"d{i}" for i in range(axes)]), F.col("axis") + 1)
-    tie = F.coalesce(F.xxhash64("doc_id").bitwiseAND((1 << _TIE_BITS) - 1), F.lit(0))
+    half = _TIE_BITS // 2
+    by_id, by_row = (F.xxhash64(name).bitwiseAND((1 << half) - 1) for name in ("doc_id", "row"))
+    tie = F.shiftleft(by_id, half) + by_row
     return state.join(F.broadcast(splits), "node").withColumn("key", F.shiftleft(along, _TIE_BITS) + tie)
 
 

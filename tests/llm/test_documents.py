@@ -227,6 +227,12 @@ def test_shards_have_nearly_equal_bytes(spark):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_rows_with_one_id_can_be_split(spark):
+    state = spark.range(300).selectExpr("id AS row", "CAST(NULL AS LONG) AS doc_id", "7L AS d0", "0 AS node")
+    splits = spark.range(1).selectExpr("0 AS node", "0 AS axis")
+    assert sharding._keyed(state, splits, 1).select("key").distinct().count() > 290
+
+
 def test_empty_tables_and_repeated_rows(docs, none):
     path = packing.word_tokenizer_path()
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
