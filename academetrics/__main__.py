@@ -8,8 +8,9 @@
 ``REPORT`` is the name of a job in ``academetrics.plans.jobs``; its result
 is written as Parquet to ``OUT_DIR``, replacing earlier output.  Three jobs
 keep a table of their own: ``feedback_fact`` also logs its summary,
-``load_fact_table`` writes ``OUT_DIR/accepted`` and ``OUT_DIR/quarantine``, and
-``attendance_log_conform`` merges the log into the versions in ``OUT_DIR``.
+``load_fact_table`` delivers to the stored fact in ``OUT_DIR/fact`` and writes
+``OUT_DIR/quarantine``, and ``attendance_log_conform`` merges the log into the
+stored one in ``OUT_DIR``.
 An output folder that holds an input table, or lies in one, is refused.
 """
 
@@ -27,7 +28,7 @@ from academetrics.operators.attendance import upsert_attendance_table
 from academetrics.operators.conform import write_conformed_tables
 from academetrics.plans import jobs, ledger
 from academetrics.plans.publish import publish_reports
-from academetrics.session import build_session, remove_scratch
+from academetrics.session import build_session, scratch_scope
 from academetrics.sources.tables import read_table, refuse_overlap, table_path
 
 
@@ -53,9 +54,9 @@ def write_report(spark: SparkSession, report: str, base_dir: str, out_dir: str)
     elif report == "feedback_fact":
         ledger.write_fact(jobs.feedback_fact(spark, base_dir), out_dir)
     elif report == "load_fact_table":
-        jobs.write_fact_table(spark, base_dir, f"{out_dir}/accepted", f"{out_dir}/quarantine")
+        jobs.write_fact_table(spark, base_dir, f"{out_dir}/fact", f"{out_dir}/quarantine")
     elif report == "attendance_log_conform":
-        upsert_attendance_table(spark, out_dir, read_table(spark, base_dir, schemas.ATTENDANCE))
+        upsert_attendance_table(out_dir, read_table(spark, base_dir, schemas.ATTENDANCE))
     else:
         getattr(jobs, report)(spark, base_dir).write.mode("overwrite").parquet(out_dir)
 
@@ -85,14 +86,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master)
     try:
-        write_report(spark, args.report, args.base_dir, args.out_dir.rstrip("/"))
+        with scratch_scope(spark):
+            write_report(spark, args.report, args.base_dir, args.out_dir.rstrip("/"))
         logging.info("%s written to %s", args.report, args.out_dir)
         return 0
     except FileNotFoundError as exc:
         logging.error("stopped: %s", exc)
         return 1
-    finally:
-        remove_scratch(spark)
 
 
 if __name__ == "__main__":

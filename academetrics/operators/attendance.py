@@ -11,12 +11,12 @@ the map side, so a very large session or group never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from academetrics import rules
 from academetrics.functions.scales import risk_class
-from academetrics.sources.versions import read_latest, write_next
+from academetrics.sources.versions import BUCKETS, Version, merge_buckets
 
 SESSION_KEY = "uid_sesion"
 STUDENT_KEY = "clave_unica_estudiante"
@@ -47,11 +47,6 @@ def current_presence(log: DataFrame) -> DataFrame:
     )
 
 
-def merge_attendance(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of marks into a conformed log by the natural key."""
-    return conform_attendance(current.unionByName(batch))
-
-
 def session_attendance(conformed: DataFrame) -> DataFrame:
     """Per session: attendees, logged students and participation rate.
 
@@ -186,14 +181,14 @@ def session_count_reconciliation(sessions: DataFrame, per_session: DataFrame) ->
     )
 
 
-def upsert_attendance_table(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Merge a batch of marks into the conformed table kept in versions at ``table_dir``.
+def upsert_attendance_table(table_dir: str, batch: DataFrame, buckets: int = BUCKETS) -> Version:
+    """Merge a batch of marks into the conformed log stored at ``table_dir``.
 
-    A merge stopped half-way can be run again without repeating a key.
-    Returns the path of the written version.
+    The log is kept in hash buckets of its (session, student) key, and only the
+    buckets that the batch touches are written anew.  Merging a batch again
+    changes no row.
     """
-    current = read_latest(spark, table_dir)
-    return write_next(conform_attendance(batch) if current is None else merge_attendance(current, batch), table_dir)
+    return merge_buckets(table_dir, batch, (SESSION_KEY, STUDENT_KEY), conform_attendance, buckets)
 
 
 def attendance_by_group(log: DataFrame, students: DataFrame) -> DataFrame:

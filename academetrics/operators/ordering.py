@@ -34,10 +34,11 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFra
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique column) for the
-    positions to be reproducible.
+    positions to be reproducible.  Without an order, rows are numbered as they
+    lie, and nothing is shuffled.
     """
     tagged = (
-        df.sort(*order)
+        (df.sort(*order) if order else df)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )

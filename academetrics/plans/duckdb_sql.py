@@ -683,3 +683,58 @@ SELECT coalesce(m.K, e.K) AS CLAVE_UNICA_ESTUDIANTE, coalesce(m.S, e.S) AS UID_S
          AS RIESGO,
        coalesce(e.NOTAS, 0) AS NOTAS, e.IMPACTO
 FROM marks m FULL JOIN earned e ON m.K = e.K AND m.S = e.S"""
+
+# Each decided grade's latest decision, over all decisions or only those with a code of the dictionary.
+_LATEST_DECISION = """SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid_sesion, clave_unica_estudiante, uid_actividad
+                                 ORDER BY decidido_en DESC, id DESC) AS place
+    FROM feedback_decisions{condition}) WHERE place = 1 AND cod_feedback IS NOT NULL"""
+CHOSEN_CTE = f"""chosen AS (
+  {_LATEST_DECISION.format(condition='''
+    WHERE cod_feedback IS NULL OR cod_feedback IN (SELECT cod_feedback FROM feedback_dictionary)''')}
+)"""
+
+# Fact rows that the declared table accepts.
+ACCEPTED_CTE = """accepted AS (
+  SELECT * FROM (
+    SELECT *, count(*) OVER (PARTITION BY UID_SESION, CLAVE_UNICA_ESTUDIANTE, UID_ACTIVIDAD) AS copies FROM fact)
+  WHERE copies = 1 AND NOTA_CUANTITATIVA BETWEEN 0 AND 5 AND round(NOTA_CUANTITATIVA, 2) = NOTA_CUANTITATIVA
+    AND IMPACTO_REAL IS NOT NULL
+    AND UID_SESION IN (SELECT uid_sesion FROM session_registry)
+    AND CLAVE_UNICA_ESTUDIANTE IN (SELECT clave_unica FROM student_registry)
+    AND UID_ACTIVIDAD IN (SELECT uid_actividad FROM activity_catalog)
+)"""
+
+FEEDBACK_LETTERS_SQL = f"""WITH {ENRICHED_CTE}, {ACCEPTED_CTE}, {CHOSEN_CTE},
+lines AS (
+  SELECT a.CLAVE_UNICA_ESTUDIANTE AS K, c.actividad || ': ' || d.mensaje AS line,
+         CAST(s.sesion AS DOUBLE) AS number, a.UID_ACTIVIDAD AS activity, a.UID_SESION AS session
+  FROM accepted a
+  JOIN chosen x ON x.uid_sesion = a.UID_SESION AND x.clave_unica_estudiante = a.CLAVE_UNICA_ESTUDIANTE
+    AND x.uid_actividad = a.UID_ACTIVIDAD
+  JOIN feedback_dictionary d ON d.cod_feedback = x.cod_feedback
+  JOIN activity_catalog c ON c.uid_actividad = a.UID_ACTIVIDAD
+  JOIN session_registry s ON s.uid_sesion = a.UID_SESION
+)
+SELECT K AS CLAVE_UNICA_ESTUDIANTE, (SELECT min(nombre) FROM student_registry WHERE clave_unica = K) AS NOMBRE,
+       (SELECT min(email) FROM student_registry WHERE clave_unica = K) AS EMAIL,
+       list(line ORDER BY number, activity, session) AS MENSAJES
+FROM lines GROUP BY K"""
+
+ESTIMATE_REVIEW_SQL = f"""WITH {ENRICHED_CTE},
+latest AS ({_LATEST_DECISION.format(condition='')}),
+decided AS (
+  SELECT e.MATERIA, e.TRAMO, x.cod_feedback AS code,
+         coalesce(x.cod_feedback <> 'SIN_CODIGO_DISPONIBLE'
+                  AND list_contains(string_split(e.COD_FEEDBACK_ESTIMADO, '|'), x.cod_feedback), false) AS hit
+  FROM enriched e JOIN latest x ON x.uid_sesion = e.UID_SESION
+    AND x.clave_unica_estudiante = e.CLAVE_UNICA_ESTUDIANTE AND x.uid_actividad = e.UID_ACTIVIDAD
+),
+missed AS (
+  SELECT MATERIA, TRAMO, code FROM decided WHERE NOT hit GROUP BY MATERIA, TRAMO, code
+  QUALIFY row_number() OVER (PARTITION BY MATERIA, TRAMO ORDER BY count(*) DESC, code) = 1
+)
+SELECT d.MATERIA, d.TRAMO, count(*) AS DECIDIDAS, count_if(hit) AS ACERTADAS,
+       count_if(hit)::DOUBLE / count(*) AS PROPORCION, any_value(m.code) AS CODIGO_OMITIDO
+FROM decided d LEFT JOIN missed m ON m.MATERIA IS NOT DISTINCT FROM d.MATERIA AND m.TRAMO IS NOT DISTINCT FROM d.TRAMO
+GROUP BY d.MATERIA, d.TRAMO"""

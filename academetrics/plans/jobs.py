@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from academetrics import rules, schemas
 from academetrics.operators import attendance as att
-from academetrics.operators import enrich, feedback, loading, quality, reports, reshape, sheets
+from academetrics.operators import decisions, enrich, feedback, loading, quality, reports, reshape, sheets
 from academetrics.operators.ordering import materialize, with_surrogate_ids
 from academetrics.plans import ledger
+from academetrics.plans.fact_store import load_delivery
 from academetrics.sources.tables import read_table, read_tables
 
 
@@ -248,10 +249,14 @@ def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_surrogate_ids(_fact(spark, base_dir))
 
 
-def _classified_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def _classified_fact(spark: SparkSession, base_dir: str, ids: bool = True) -> DataFrame:
     tables = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS))
+    return _classify(_fact(spark, base_dir, tables), tables, ids)
+
+
+def _classify(fact: DataFrame, tables: dict[str, DataFrame], ids: bool) -> DataFrame:
     return loading.classify_fact_rows(
-        with_surrogate_ids(_fact(spark, base_dir, tables)),
+        with_surrogate_ids(fact) if ids else fact,
         tables[schemas.SESSIONS],
         tables[schemas.STUDENTS],
         tables[schemas.ACTIVITIES],
@@ -268,15 +273,37 @@ def fact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return loading.quarantined_rows(_classified_fact(spark, base_dir))
 
 
-def write_fact_table(spark: SparkSession, base_dir: str, table_dir: str, quarantine_dir: str) -> None:
-    """Write accepted rows to the declared fact table and the rest to quarantine.
+def write_fact_table(spark: SparkSession, base_dir: str, store_dir: str, quarantine_dir: str) -> None:
+    """Deliver the accepted rows to the stored fact and write the rest to quarantine.
 
     Both come from one classified set of rows written once, so every input
-    row lands in exactly one of the two tables.
+    row lands in exactly one of the two tables.  Grades that the store knows
+    keep their ID and the code that their teacher chose.
     """
-    classified = materialize(_classified_fact(spark, base_dir), "classified-fact")
-    loading.accepted_rows(classified).write.mode("overwrite").parquet(table_dir)
+    classified = materialize(_classified_fact(spark, base_dir, ids=False), "classified-fact")
     loading.quarantined_rows(classified).write.mode("overwrite").parquet(quarantine_dir)
+    load_delivery(store_dir, loading.accepted_rows(classified))
+
+
+def feedback_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One letter per enrolment with the messages of the codes that teachers chose."""
+    t = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.STUDENTS, schemas.DECISIONS))
+    accepted = loading.accepted_rows(_classify(_fact(spark, base_dir, t), t, ids=False))
+    usable, _ = decisions.split_by_dictionary(t[schemas.DECISIONS], t[schemas.DICTIONARY])
+    return decisions.feedback_letters(
+        decisions.with_codes(accepted, decisions.latest_codes(usable)),
+        t[schemas.STUDENTS],
+        t[schemas.DICTIONARY],
+        t[schemas.ACTIVITIES],
+        t[schemas.SESSIONS],
+    )
+
+
+def estimate_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the candidate codes held the one the teacher chose, per subject and band."""
+    t = read_tables(spark, base_dir, (*_FACT_TABLES, schemas.DECISIONS))
+    enriched = ledger.enriched_grades(*_fact_inputs(spark, base_dir, t))
+    return decisions.estimate_review(enriched, decisions.latest_codes(t[schemas.DECISIONS]))
 
 
 def grade_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ DICTIONARY = "feedback_dictionary"
 ONLINE_SHEET = "grade_sheet_online"
 ONSITE_SHEET = "grade_sheet_onsite"
 ATTENDANCE = "attendance_log"
+DECISIONS = "feedback_decisions"
 FACT = "fact"
 
 INPUT_TABLES: tuple[str, ...] = (

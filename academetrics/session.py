@@ -10,13 +10,16 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-# Scratch folders named by this process and not yet removed.
-_scratch_paths: list[str] = []
+# Scratch folders named since the innermost open scope began, if one is open.
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
 
 # Settings the jobs are designed around.  Shuffle partition counts are left to
 # the caller: a cluster sets them for its data volume, tests use a handful.
@@ -73,13 +76,26 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/{purpose}-{uuid.uuid4().hex}"
-    _scratch_paths.append(path)
+    owned = _scratch_paths.get()
+    if owned is not None:
+        owned.append(path)
     return path
 
 
-def remove_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders this process made; call it once all outputs are written."""
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while _scratch_paths:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch_paths.pop())
-        path.getFileSystem(conf).delete(path, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own the scratch folders named inside the scope, and remove them when it ends.
+
+    Write every result inside the scope: a lazy DataFrame built there may still
+    read the folders.  Folders named outside any scope stay, for the same reason.
+    """
+    paths: list[str] = []
+    token = _scratch_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(token)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for name in paths:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(conf).delete(path, True)

@@ -17,6 +17,7 @@ TABLES = (
     "feedback_dictionary",
     "student_registry",
     "attendance_log",
+    "feedback_decisions",
 )
 
 

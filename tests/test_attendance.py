@@ -55,7 +55,7 @@ def test_conform_is_idempotent_and_mergeable(spark):
     once = att.conform_attendance(log)
     assert normalize(att.conform_attendance(once).collect()) == normalize(once.collect())
     first, second = log.filter("id % 2 = 0"), log.filter("id % 2 = 1")
-    merged = att.merge_attendance(att.conform_attendance(first), second)
+    merged = att.conform_attendance(att.conform_attendance(first).unionByName(second))
     assert normalize(merged.collect()) == normalize(once.collect())
 
 
@@ -159,7 +159,7 @@ def test_upserted_table_equals_the_whole_log(spark, scratch_dir):
     table = os.path.join(scratch_dir, "conformed_log")
     log = _log(spark)
     for batch in (log.filter("id <= 2"), log.filter("id > 2 AND id <= 5"), log.filter("id > 5")):
-        att.upsert_attendance_table(spark, table, batch)
+        att.upsert_attendance_table(table, batch)
     # A merge that stopped before finishing: files but no success marker.
     spark.createDataFrame([_mark(99, "S1", "A_1", False, 59)], LOG_SCHEMA).write.parquet(
         os.path.join(table, "version=00000004")
@@ -168,7 +168,7 @@ def test_upserted_table_equals_the_whole_log(spark, scratch_dir):
     current = read_latest(spark, table)
     expected = att.conform_attendance(log).collect()
     assert normalize(current.collect()) == normalize(expected)
-    att.upsert_attendance_table(spark, table, log.filter("id = 1"))
+    att.upsert_attendance_table(table, log.filter("id = 1"))
     again = read_latest(spark, table)
     assert normalize(again.collect()) == normalize(expected)
     keys = again.groupBy("uid_sesion", "clave_unica_estudiante").count().filter("count > 1")

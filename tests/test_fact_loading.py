@@ -90,11 +90,12 @@ def test_fact_table_and_quarantine_are_written_once(spark, data_root, scratch_di
     import os
 
     from academetrics.plans import jobs
+    from academetrics.plans.fact_store import current_fact
 
     base = os.path.join(data_root, "sf0.001")
     table, quarantine = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "quarantine")
     jobs.write_fact_table(spark, base, table, quarantine)
-    accepted = spark.read.parquet(table)
+    accepted = current_fact(spark, table)
     rejected = spark.read.parquet(quarantine)
     assert accepted.count() + rejected.count() == jobs.feedback_fact(spark, base).count()
     assert accepted.select("ID").distinct().count() == accepted.count()
