@@ -188,7 +188,11 @@ def upsert_attendance_table(table_dir: str, batch: DataFrame, buckets: int = BUC
     buckets that the batch touches are written anew.  Merging a batch again
     changes no row.
     """
-    return merge_buckets(table_dir, batch, (SESSION_KEY, STUDENT_KEY), conform_attendance, buckets)
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return conform_attendance(stored.unionByName(new))
+
+    return merge_buckets(table_dir, batch, (SESSION_KEY, STUDENT_KEY), merge, buckets)
 
 
 def attendance_by_group(log: DataFrame, students: DataFrame) -> DataFrame:

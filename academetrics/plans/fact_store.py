@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from academetrics import schemas
 from academetrics.operators.decisions import KEY, latest_codes, split_by_dictionary, with_codes
 from academetrics.operators.ordering import materialize, with_positions
+from academetrics.session import scratch_scope
 from academetrics.sources.versions import Version, commit, latest, read_parts, write_part
 
 _VALUES = ["NOTA_CUANTITATIVA", "IMPACTO_REAL"]
@@ -68,7 +69,13 @@ def load_delivery(root: str, rows: DataFrame, delivery: int | None = None) -> Ve
     delivery = delivery or last + 1
     if delivery < last:
         raise ValueError(f"delivery {delivery} is older than the last one in {root}, {last}")
-    parts = dict(before.parts)
+    with scratch_scope(spark):
+        return commit(spark, root, before, _delivered(rows, root, before, last, delivery))
+
+
+def _delivered(rows: DataFrame, root: str, before: Version, last: int, delivery: int) -> dict[str, str]:
+    """The parts of the store after a delivery, written."""
+    spark, parts = rows.sparkSession, dict(before.parts)
     arrived = materialize(rows.select(*KEY, *_VALUES, "COD_FEEDBACK_ESTIMADO"), "delivery")
     keyed = _with_ids(arrived, root, before, parts)
 
@@ -88,7 +95,7 @@ def load_delivery(root: str, rows: DataFrame, delivery: int | None = None) -> Ve
     parts[f"current/{delivery}"] = write_part(current, root, "current")
     ended = standing.join(keyed.select(*same), same, "left_anti").select(*state, F.lit(delivery).alias("HASTA"))
     parts[f"ended/{delivery}"] = write_part(ended, root, "ended")
-    return commit(spark, root, before, parts)
+    return parts
 
 
 def add_decisions(root: str, decisions: DataFrame, dictionary: DataFrame) -> Version:

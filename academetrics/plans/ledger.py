@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from academetrics import rules
@@ -64,14 +64,14 @@ def feedback_fact(
     return project_fact(enriched_grades(online_sheet, onsite_sheet, catalog, sessions, dictionary))
 
 
+def _summary_counts() -> list[Column]:
+    is_ok = F.col("COD_FEEDBACK_ESTIMADO") == F.lit(rules.EXCELENTE_CODES)
+    return [F.count(F.lit(1)).alias("FILAS"), F.count_if(F.coalesce(is_ok, F.lit(False))).alias("GEN_OK")]
+
+
 def run_summary(fact: DataFrame) -> DataFrame:
     """Rows written, rows whose estimate is exactly GEN_OK, and their percentage."""
-    is_ok = F.col("COD_FEEDBACK_ESTIMADO") == F.lit(rules.EXCELENTE_CODES)
-    counts = fact.agg(
-        F.count(F.lit(1)).alias("FILAS"),
-        F.count_if(F.coalesce(is_ok, F.lit(False))).alias("GEN_OK"),
-    )
-    return counts.withColumn(
+    return fact.agg(*_summary_counts()).withColumn(
         "PORCENTAJE_GEN_OK", F.try_divide(F.col("GEN_OK") * F.lit(100.0), F.col("FILAS"))
     )
 
@@ -79,22 +79,16 @@ def run_summary(fact: DataFrame) -> DataFrame:
 def write_fact(fact: DataFrame, path: str) -> dict[str, float]:
     """Write the fact as one Parquet table replacing the previous run; log the summary.
 
-    The summary is computed from the written table, so the figures describe
-    exactly what was stored.  A path that overlaps the fact's inputs is refused.
+    The rows are counted while they are written, so the table is not read
+    again.  A path that overlaps the fact's inputs is refused.
     """
     refuse_overlap(path, fact.inputFiles())
-    fact.write.mode("overwrite").parquet(path)
-    stored = fact.sparkSession.read.parquet(path)
-    row = run_summary(stored).first()
-    summary = {"rows": row["FILAS"], "gen_ok": row["GEN_OK"], "gen_ok_pct": row["PORCENTAJE_GEN_OK"]}
-    pct = summary["gen_ok_pct"]
-    log.info(
-        "fact written to %s: %d rows | GEN_OK: %d (%s)",
-        path,
-        summary["rows"],
-        summary["gen_ok"],
-        "n/a" if pct is None else f"{pct:.1f}%",
-    )
+    counts = Observation()
+    fact.observe(counts, *_summary_counts()).write.mode("overwrite").parquet(path)
+    rows, ok = counts.get["FILAS"], counts.get["GEN_OK"]
+    summary = {"rows": rows, "gen_ok": ok, "gen_ok_pct": 100.0 * ok / rows if rows else None}
+    share = f"{summary['gen_ok_pct']:.1f}%" if rows else "n/a"
+    log.info("fact written to %s: %d rows | GEN_OK: %d (%s)", path, rows, ok, share)
     return summary
 
 

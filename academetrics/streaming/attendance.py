@@ -13,9 +13,10 @@ reports exact:
    exactly-once file sink.
 2. *Totals.*  The change rows are read back as a stream and summed per
    session (or per student).  Sums combine on the map side, so a large
-   session costs one partial row per task.  Each micro-batch replaces the
-   output table with the complete, current totals, so a replayed batch
-   writes the same table again.
+   session costs one partial row per task.  Each micro-batch merges the new
+   totals of the keys that changed into the stored table, which keeps its other
+   buckets as they are.  A replayed batch stores the same totals again, and
+   readers see the table before or after a batch.
 
 Both queries keep their progress in checkpoint folders, so a restart after a
 stop resumes without losing or double-counting marks.  The state holds one
@@ -35,6 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from academetrics.functions.scales import risk_class
 from academetrics.operators.attendance import registry_modality
+from academetrics.sources.versions import merge_buckets, newest_rows, read_latest
 
 # Ship the per-pair state function by value, so executors can run it even
 # where this package is not installed.
@@ -75,9 +77,15 @@ def _fold_pair(
 
 
 def mark_changes(marks: DataFrame) -> DataFrame:
-    """Streaming change rows of the current mark of each (session, student)."""
+    """Streaming change rows of the current mark of each (session, student).
+
+    A mark without a time is the earliest, and a null mark is not attended.
+    """
     keyed = marks.select(
-        *PAIR, F.col("registrado_en").cast("string").alias("ts"), "id", "asistencia_bool"
+        *PAIR,
+        F.coalesce(F.col("registrado_en").cast("string"), F.lit("")).alias("ts"),
+        F.coalesce("id", F.lit(-1).cast("long")).alias("id"),
+        F.coalesce("asistencia_bool", F.lit(False)).alias("asistencia_bool"),
     )
     return keyed.groupBy(*PAIR).applyInPandasWithState(
         _fold_pair,
@@ -115,78 +123,44 @@ def start_mark_changes(
     return writer.start()
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def start_session_totals(
-    spark: SparkSession, changes_dir: str, output_dir: str, checkpoint_dir: str,
-    available_now: bool = True,
+def start_totals(
+    spark: SparkSession, key: str, changes_dir: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Start query 2: change rows to the current per-session counts table."""
+    """Start query 2: change rows to a stored table of ``key``, asistentes and marcas."""
     changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes_dir)
-    totals = changes.groupBy(F.col("uid_sesion").alias("UID_SESION")).agg(
-        F.sum("d_asistentes").alias("ASISTENTES"), F.sum("d_marcas").alias("INSCRITOS")
-    )
-    shaped = totals.select(
-        "UID_SESION",
-        "ASISTENTES",
-        "INSCRITOS",
-        F.try_divide(F.col("ASISTENTES").cast("double"), F.col("INSCRITOS").cast("double")).alias(
-            "TASA_ASISTENCIA"
-        ),
-    )
-    writer = (
-        shaped.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_replace_table(output_dir))
-    )
+    totals = changes.groupBy(key).agg(F.sum("d_asistentes").alias("asistentes"), F.sum("d_marcas").alias("marcas"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        merge_buckets(output_dir, batch, [key], newest_rows([key]))
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _student_table(path: str, modality: DataFrame):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rates = batch.join(modality, "CLAVE_UNICA_ESTUDIANTE", "left").select(
-            "CLAVE_UNICA_ESTUDIANTE",
-            "MODALIDAD",
-            "TASA_ASISTENCIA",
-            risk_class("TASA_ASISTENCIA").alias("RIESGO"),
-        )
-        rates.write.mode("overwrite").parquet(path)
+def _totals(spark: SparkSession, key: str, output_dir: str) -> DataFrame:
+    stored = read_latest(spark, output_dir)
+    return spark.createDataFrame([], f"{key} string, asistentes long, marcas long") if stored is None else stored
 
-    return write
 
+_RATE = "try_divide(CAST(asistentes AS DOUBLE), marcas) AS TASA_ASISTENCIA"
 
-def start_student_totals(
-    spark: SparkSession, changes_dir: str, students: DataFrame, output_dir: str,
-    checkpoint_dir: str, available_now: bool = True,
-):
-    """Start query 2 for students: change rows to current rates and risk classes.
 
-    The registry is static; each micro-batch joins the complete totals with
-    it as an ordinary batch join before replacing the output table.
-    """
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes_dir)
-    totals = changes.groupBy(F.col("clave_unica_estudiante").alias("CLAVE_UNICA_ESTUDIANTE")).agg(
-        F.sum("d_asistentes").alias("_att"), F.sum("d_marcas").alias("_marks")
+def session_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Attendees, logged marks and rate of every session, as last stored."""
+    return _totals(spark, "uid_sesion", output_dir).selectExpr(
+        "uid_sesion AS UID_SESION", "asistentes AS ASISTENTES", "marcas AS INSCRITOS", _RATE
     )
-    rates = totals.select(
-        "CLAVE_UNICA_ESTUDIANTE",
-        F.try_divide(F.col("_att").cast("double"), F.col("_marks").cast("double")).alias(
-            "TASA_ASISTENCIA"
-        ),
+
+
+def student_rates(spark: SparkSession, output_dir: str, students: DataFrame) -> DataFrame:
+    """Attendance rate and risk class of every enrolment, as last stored, with its modality."""
+    rates = _totals(spark, "clave_unica_estudiante", output_dir).selectExpr(
+        "clave_unica_estudiante AS CLAVE_UNICA_ESTUDIANTE", _RATE
     )
-    writer = (
-        rates.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_student_table(output_dir, registry_modality(students)))
+    return rates.join(registry_modality(students), "CLAVE_UNICA_ESTUDIANTE", "left").select(
+        "CLAVE_UNICA_ESTUDIANTE", "MODALIDAD", "TASA_ASISTENCIA", risk_class("TASA_ASISTENCIA").alias("RIESGO")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
 
 def _paths(state_dir: str) -> dict[str, str]:
@@ -212,8 +186,8 @@ def stream_session_counts(
     """
     p = _paths(state_dir)
     _run(start_mark_changes(spark, source_dir, schema, p["changes"], p["changes_ckpt"], files_per_trigger))
-    _run(start_session_totals(spark, p["changes"], p["sessions"], p["sessions_ckpt"]))
-    return spark.read.parquet(p["sessions"])
+    _run(start_totals(spark, "uid_sesion", p["changes"], p["sessions"], p["sessions_ckpt"]))
+    return session_counts(spark, p["sessions"])
 
 
 def stream_student_rates(
@@ -223,5 +197,5 @@ def stream_student_rates(
     """Process every mark available in ``source_dir`` and return the student rates."""
     p = _paths(state_dir)
     _run(start_mark_changes(spark, source_dir, schema, p["changes"], p["changes_ckpt"], files_per_trigger))
-    _run(start_student_totals(spark, p["changes"], students, p["students"], p["students_ckpt"]))
-    return spark.read.parquet(p["students"])
+    _run(start_totals(spark, "clave_unica_estudiante", p["changes"], p["students"], p["students_ckpt"]))
+    return student_rates(spark, p["students"], students)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from academetrics.sources.csv import read_csv, write_csv
+from academetrics.sources.csv import read_csv, read_csv_with_rejects, write_csv
 from tests.helpers import assert_same_rows
 
 # Made-up dictionary rows with awkward text: quotes, guillemets, line breaks,
@@ -68,3 +68,18 @@ def test_a_large_file_is_read_by_several_tasks(spark, scratch_dir):
         assert read.distinct().count() == 200_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_malformed_lines_are_kept_aside(spark, scratch_dir):
+    # Made-up export with too few fields, too many, and a grade that is no number.
+    lines = ["id,nombre,nota", "1,Ana,4.5", "2,Eva", '3,"Leo, jr.",3.0', "4,Iris,2.0,extra", "5,,nueve", '6,"",1.0']
+    path = os.path.join(scratch_dir, "notas.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    for options in ({"types": {"id": "int", "nota": "double"}, "infer": False}, {"types": {"nota": "double"}}):
+        rows, rejects = read_csv_with_rejects(spark, path, **options)
+        assert_same_rows(rows.collect(), [(1, "Ana", 4.5), (3, "Leo, jr.", 3.0), (6, "", 1.0)])
+        assert sorted(r["LINEA"] for r in rejects.collect()) == [lines[2], lines[4], lines[5]]
+        assert rows.count() + rejects.count() == 6
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, path, infer=False).collect()

@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
+
 from academetrics import schemas
 from academetrics.operators.conform import conform_schema, write_conformed_tables
 from academetrics.plans import jobs
-from academetrics.plans.publish import publish_reports
+from academetrics.plans.publish import publish_reports, read_report
+from academetrics.sources.tables import write_tables
 from tests.helpers import assert_same_rows
 
 
@@ -15,13 +18,28 @@ def test_published_reports_equal_the_jobs(spark, data_root, scratch_dir):
     counts = {r["INFORME"]: r["FILAS"] for r in publish_reports(spark, base, root).collect()}
     assert len(counts) == 34
     for name, rows in counts.items():
-        stored = spark.read.parquet(f"{root}/{name}")
+        stored = read_report(spark, root, name)
         job = getattr(jobs, name)(spark, base)
         assert stored.dtypes == job.dtypes, name
         assert stored.count() == rows
         assert_same_rows(stored.collect(), job.collect(), name)
 
 
+def test_a_stopped_run_leaves_the_one_before(spark, data_root, scratch_dir, monkeypatch):
+    from academetrics.plans import publish
+
+    root = os.path.join(scratch_dir, "reports")
+    with pytest.raises(FileNotFoundError, match="run_summary"):
+        read_report(spark, root, "run_summary")
+    short = {"run_summary": spark.range(3)}
+    monkeypatch.setattr(publish, "_write_reports", lambda _, __, run: write_tables({f"{run}/{k}": v for k, v in short.items()}) and short)
+    publish_reports(spark, os.path.join(data_root, "sf0.001"), root)
+    monkeypatch.setattr(publish, "_write_reports", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publish_reports(spark, os.path.join(data_root, "sf0.001"), root)
+    assert read_report(spark, root, "run_summary").count() == 3
+
+
 def test_conformed_tables_account_for_every_value(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "odd")
     root = os.path.join(scratch_dir, "conformed")

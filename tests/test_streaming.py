@@ -64,3 +64,15 @@ def test_large_ids_decide_ties_exactly(spark, scratch_dir):
     for batch, expected in ((marks, ("S1", 1, 2, 0.5)), (later, ("S1", 2, 3, 2 / 3))):
         spark.createDataFrame(batch, SCHEMA).coalesce(1).write.mode("append").parquet(source)
         assert_same_rows(stream_session_counts(spark, source, schema, state).collect(), [expected], "ties")
+
+
+def test_missing_times_and_marks_count_as_in_the_batch(spark, scratch_dir):
+    """A mark without a time is the earliest one; a null mark is not attended."""
+    marks = [_mark(1, "S1", "A_1", True, 2), _mark(2, "S1", "B_1", None, 2), _mark(3, "S1", "C_1", True, 2)]
+    marks += [(*_mark(9, "S1", student, False, 2)[:-1], None) for student in ("A_1", "B_1", "D_1")]
+    source, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    rows = spark.createDataFrame(marks, SCHEMA)
+    rows.repartition(3).write.parquet(source)
+    got = stream_session_counts(spark, source, rows.schema, state, files_per_trigger=1)
+    assert_same_rows(got.collect(), att.session_attendance(att.conform_attendance(rows)).collect())
+    assert got.first()["ASISTENTES"] == 2
