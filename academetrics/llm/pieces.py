@@ -93,7 +93,7 @@ class StreamingViterbi:
                 elif found == 0:  # no piece begins like this
                     break
             if text[at] not in pieces:
-                total = start + self.byte_cost * len(text[at].encode("utf-8", "replace"))
+                total = start + self.byte_cost * len(text[at].encode("utf-8", "surrogateescape"))
                 if total > score[here + 1]:
                     score[here + 1], back[here + 1], used[here + 1] = total, here, -1
             if here >= 4 * longest:
@@ -122,7 +122,7 @@ class StreamingViterbi:
             if used[end] >= 0:
                 ids.append(used[end])
             else:
-                ids += [self.byte_ids[value] for value in reversed(text[base + end - 1].encode("utf-8", "replace"))]
+                ids += [self.byte_ids[value] for value in reversed(text[base + end - 1].encode("utf-8", "surrogateescape"))]
             end = back[end]
         ids.reverse()
         return ids
@@ -154,14 +154,15 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     A text gets one space in front, as the model's pieces expect; null and
     empty texts have no ids.  ``exact`` tells whether the decoded ids give the
-    same bytes.  A literal ``▁`` is kept apart from a space.
+    same bytes.  A literal ``▁`` is kept apart from a space.  Bytes that are no
+    valid UTF-8 become byte pieces.  Repeated rows are encoded each.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, meeting, cache = remembered_pieces(model_path)
         for batch in small_batches(batches, 256):
             texts = text_bytes(batch.column(1))
-            found = cache.encode([meeting.findall(" " + text.decode()) if text else [] for text in texts])
+            found = cache.encode([meeting.findall(" " + text.decode("utf-8", "surrogateescape")) if text else [] for text in texts])
             exact = [model.decode(ids) == text for ids, text in zip(found, texts)]
             lengths = np.fromiter(map(len, found), np.int32, len(found))
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

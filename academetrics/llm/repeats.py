@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from academetrics.llm.common import free_name, id_and_text, small_batches, text_bytes
 from academetrics.llm.suffix_sort import sort_suffixes
-from academetrics.operators.ordering import materialize
+from academetrics.operators.ordering import materialize, with_positions
 from academetrics.sources.tables import read_table
 
 LENGTH = 100
@@ -37,6 +37,8 @@ CROWD = 2000
 _SUFFIXES = 200_000
 # A null id comes after all others.
 _LAST = (1 << 63) - 1
+# The rows of one id are handled as one long text, in which each has a stretch of this many bytes.
+_STRETCH = 1 << 32
 
 _FACTOR = 0x9E3779B97F4A7C15
 _POSITION = np.uint64((1 << 24) - 1)
@@ -108,18 +110,18 @@ def anchored_runs(text: bytes, bounds: np.ndarray, length: int, gram: int) -> tu
     return grams[anchor[starts]].view(np.int64), whole_run.view(np.int64), starts
 
 
-def _segments(ids: list[int], texts: list[bytes], length: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
+def _segments(ids: list[int], rows: list[int], texts: list[bytes], length: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts joined to buffers, with their bounds, ids and the place where each part starts in its text."""
     parts: list[bytes] = []
     owners: list[int] = []
     places: list[int] = []
     size = 0
-    for doc, text in zip(ids, texts):
+    for doc, row, text in zip(ids, rows, texts):
         for at in range(0, len(text) - length + 1, _BUFFER):
             part = text[at : at + _BUFFER + length - 1]
             parts.append(part)
             owners.append(doc)
-            places.append(at)
+            places.append(row * _STRETCH + at)
             size += len(part)
             if size >= _BUFFER:
                 yield b"".join(parts), np.cumsum([0, *map(len, parts)]), np.array(owners), np.array(places)
@@ -134,10 +136,11 @@ def merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
         return docs, starts, ends
     order = np.lexsort((starts, docs))
     docs, starts, ends = docs[order], starts[order], ends[order]
-    group = np.cumsum(np.append(True, docs[1:] != docs[:-1]))
-    span = int(ends.max()) + 1
-    reach = np.maximum.accumulate(ends + group * span) - group * span
-    first = np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] > reach[:-1]))
+    base = starts - starts % _STRETCH
+    new = np.append(True, (docs[1:] != docs[:-1]) | (base[1:] != base[:-1]))
+    span = int((ends - base).max()) + 1
+    reach = np.maximum.accumulate(ends - base + np.cumsum(new) * span) - np.cumsum(new) * span + base
+    first = new | np.append(True, starts[1:] > reach[:-1])
     at = np.flatnonzero(first)
     return docs[at], starts[at], reach[np.append(at[1:], len(docs)) - 1]
 
@@ -162,7 +165,7 @@ def _runs_of_task(length: int, gram: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in small_batches(batches):
-            for text, bounds, owners, places in _segments(batch.column(0).to_pylist(), text_bytes(batch.column(1)), length):
+            for text, bounds, owners, places in _segments(batch.column(0).to_pylist(), batch.column(1).to_pylist(), text_bytes(batch.column(2)), length):
                 key, run, start = anchored_runs(text, bounds, length, gram)
                 part = np.searchsorted(bounds, start, side="right") - 1
                 found.append((key, run, owners[part], start - bounds[part] + places[part]))
@@ -225,7 +228,8 @@ def _surroundings(length: int):
             for doc, text, wanted in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 for run in wanted:
                     start, count = run["start"], run["count"]
-                    part = text[start : start + count + length - 1]
+                    at = start % _STRETCH
+                    part = text[at : at + count + length - 1]
                     if not run["crowded"]:
                         rows.append((run["key"], doc, start, part))
                         continue
@@ -285,9 +289,25 @@ def _sort_surroundings(length: int):
     return compare
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """``doc, start, end`` of bytes in repeated strings; spans of a document may overlap."""
-    texts = id_and_text(docs).select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
+def numbered_rows(docs: DataFrame, doc: str, row: str) -> DataFrame:
+    """``docs`` with two more columns: ``doc``, the id or a number after all ids, and ``row``.
+
+    Rows that share an id are numbered; the numbers are written down, so that
+    they stay the same.  Others have number 0.
+    """
+    keyed = docs.withColumn(doc, F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)))
+    shared = materialize(keyed.groupBy(doc).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(doc), "shared-ids")
+    if shared.isEmpty():
+        return keyed.withColumn(row, F.lit(0).cast("long"))
+    single = keyed.join(shared, doc, "left_anti").withColumn(row, F.lit(0).cast("long"))
+    return single.unionByName(with_positions(keyed.join(shared, doc, "left_semi"), [], row))
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """``doc, row, start, end`` of bytes in repeated strings; spans of a document may overlap.
+
+    ``texts`` has ``doc, row, text``, as :func:`numbered_rows` numbers them.
+    """
     runs = texts.mapInArrow(_runs_of_task(length, gram), "key long, run long, doc long, start long")
     compared = materialize(
         runs.repartition("key").sortWithinPartitions("key", "run", "doc", "start")
@@ -296,19 +316,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     )
     settled = compared.where("run < 0").select("doc", "start", (F.col("start") - F.col("run")).alias("end"))
     open_runs = compared.where("run >= 0")
+    row = F.shiftright("start", _STRETCH.bit_length() - 1).alias("row")
     crowded = open_runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("key", F.lit(True).alias("crowded"))
-    wanted = open_runs.join(crowded, "key", "left").groupBy("doc").agg(
+    wanted = open_runs.join(crowded, "key", "left").groupBy("doc", row).agg(
         F.collect_list(F.struct(
             "key", "start", F.col("run").bitwiseAND(_count_mask(length)).alias("count"), F.coalesce("crowded", F.lit(False)).alias("crowded")
         )).alias("wanted")
     )
     found = (
-        texts.join(wanted, "doc").select("doc", "text", "wanted")
+        texts.join(wanted, ["doc", "row"]).select("doc", "text", "wanted")
         .mapInArrow(_surroundings(length), "key long, doc long, start long, text binary")
         .repartition("key").sortWithinPartitions("key", "text", "doc", "start")
         .mapInArrow(_sort_surroundings(length), "doc long, start long, end long")
     )
-    return settled.unionByName(found)
+    first = F.col("row") * _STRETCH
+    return settled.unionByName(found).select("doc", row, "start", "end").select(
+        "doc", "row", (F.col("start") - first).alias("start"), (F.col("end") - first).alias("end")
+    )
 
 
 def cut_spans(text: bytes, spans: list[dict] | None) -> tuple[list[dict], bytes]:
@@ -325,10 +349,12 @@ def cut_spans(text: bytes, spans: list[dict] | None) -> tuple[list[dict], bytes]
 
 def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, str]:
     """The rows of ``docs`` with the spans that each loses in a new column."""
-    doc, name = free_name(docs, "doc"), free_name(docs, "spans")
-    spans = repeated_spans(docs, length).groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "end")).alias(name))
-    keyed = docs.withColumn(doc, F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)))
-    return keyed.join(spans, doc, "left").drop(doc), name
+    doc, row, name = (free_name(docs, column) for column in ("doc", "row", "spans"))
+    numbered = numbered_rows(docs, doc, row)
+    texts = numbered.select(F.col(doc).alias("doc"), F.col(row).alias("row"), F.col("text").cast("string").alias("text"))
+    found = repeated_spans(texts, length).groupBy(F.col("doc").alias(doc), F.col("row").alias(row))
+    spans = found.agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return numbered.join(spans, [doc, row], "left").drop(doc, row), name
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -337,8 +363,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns ``doc_id, n_bytes, spans, kept``: the size of the UTF-8 text, the
     removed stretches (``start``, ``end``), and the bytes that are left.
     Strings are judged on the texts as given.  A null text is empty and a null
-    id comes after all others.  Ids should be unique: rows that share one lose
-    what repeats in any of them.
+    id comes after all others.  Of rows that share an id, repeated ones too, one
+    is taken as the first, so a repeated row keeps its text once.
     """
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 

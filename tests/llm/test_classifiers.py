@@ -1,5 +1,7 @@
 """Text classifiers: held-out accuracy on made-up labelled texts."""
 
+import itertools
+import time
 import zlib
 
 import pytest
@@ -56,6 +58,42 @@ def test_disguised_words_are_caught(spark, tables):
     assert [scored[9100 + i] for i in disguised] == [1, 1, 1, 1, 1, 0]
 
 
+def test_long_runs_take_no_time():
+    restorer = toxicity.Restorer(toxicity.trigram_counts(iter(["stupid idiot introduction"])))
+    words = toxicity.WordWeights(restorer, {"idiot$": 5.0})
+    started = time.process_time()
+    for symbol in ".-$_(!":
+        run = symbol * 100_000
+        for text in (f"introduction{run}5", run, f"{run}a", f"a{run}", f"{'.-' * 50_000}a{'$.' * 50_000}"):
+            words.heaviest(text)
+            toxicity.trigram_counts(iter([text]))
+    assert len(words.heaviest("a " * 50_000 + "b c " * 20_000)) == 3
+    assert time.process_time() - started < 20
+
+
+def test_edges_of_words():
+    edges = {"(word)": "(word", "...word...": "word", "$tupid!!!": "$tupid", "a$$": "a$$", "a$$$": "a", "word,": "word", "?": "", "c++": "c++"}
+    assert {word: toxicity.without_edges(word) for word in edges} == edges
+
+
+def test_restoring_finds_the_cheapest_reading():
+    """The Viterbi reading costs no more than any other reading of a short word."""
+    restorer = toxicity.Restorer(toxicity.trigram_counts(iter(["stupid idiot still soil list silo tool loot toil"])))
+
+    def cost(reading: str, extra: float) -> float:
+        context = "  "
+        for letter in reading + " ":
+            extra += restorer._cost(context, letter)
+            context = context[1] + letter
+        return extra
+
+    for word in ("5t1ll", "1d10t", "t00l", "$01l", "s1l0"):
+        options = list(restorer._readings(word))
+        readings = [("".join(r for r, _ in choice), sum(c for _, c in choice)) for choice in itertools.product(*options)]
+        best = min(readings, key=lambda reading: cost(*reading))[0]
+        assert restorer.restore(word) == best.strip()
+
+
 @pytest.mark.parametrize("score", [quality.score_quality, toxicity.score_toxicity])
 def test_without_labels_or_rows(tables, score):
     docs, labels = tables

@@ -127,6 +127,18 @@ def test_long_repeated_strings_go(spark):
     assert {i: bytes(row["kept"]) for i, row in found.items()} == {i: kept for i, (_, _, kept) in brute_force_repeats(texts, 300).items()}
 
 
+def test_one_copy_of_repeated_rows_stays(spark):
+    # Made-up rows: one row three times, two equal rows without an id, and two texts that share an id.
+    long, other, third = ("".join(f"{word} {i * 7919 % 1000} " for i in range(60)) for word in ("alpha", "beta", "gamma"))
+    rows = [(5, long)] * 3 + [(None, other)] * 2 + [(7, third), (7, third + other), (8, None), (8, None), (8, "short")]
+    kept = [(row["doc_id"], bytes(row["kept"]).decode()) for row in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(text for i, text in kept if i == 5) == ["", "", long]
+    # the text of the row with an id comes first, so both rows without one lose theirs
+    assert [text for i, text in kept if i is None] == ["", ""]
+    assert sum(len(text) for i, text in kept if i == 7) == len(third + other)
+    assert sorted(text for i, text in kept if i == 8) == ["", "", "short"]
+
+
 def test_shortened_texts_keep_their_columns(docs):
     short = by_id(repeats.shorten_texts(docs))
     expected = brute_force_repeats(TEXTS)
@@ -192,6 +204,12 @@ def test_pieces_decode_exactly_and_are_the_likeliest(docs):
     assert viterbi.widest < 10 * viterbi.longest
 
 
+def test_bytes_that_are_no_text_are_kept(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF20C3' AS STRING) AS text")
+    assert [row["exact"] for row in pieces.encode_documents(broken, path).collect()] == [True]
+
+
 def test_language_model_counts_and_probabilities(docs):
     training = docs.where("doc_id % 3 <> 0")
     found = by_id(language_model.score_texts(docs, training, rounds=4))
