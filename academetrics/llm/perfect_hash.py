@@ -28,20 +28,31 @@ class PerfectHash:
 
     def __init__(self, keys: np.ndarray) -> None:
         left = np.asarray(keys).astype(np.uint64)
-        self.size = len(left)
-        self.levels: list[tuple[int, int]] = []  # first word and number of words
         words: list[np.ndarray] = []
-        at = 0
         while len(left):
             count = len(left) * 2 // _WORD + 1
-            place = self._place(left, len(self.levels), count)
+            place = self._place(left, len(words), count)
             alone = np.bincount(place, minlength=count * _WORD) == 1
             words.append(np.packbits(alone, bitorder="little").view("<u8"))
-            self.levels.append((at, count))
-            at += count
             left = left[~alone[place]]
-        self.words = np.concatenate(words) if words else np.zeros(0, np.uint64)
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.words), dtype=np.int64)])
+        self._set(np.array([len(level) for level in words], np.int64), np.concatenate(words) if words else np.zeros(0, "<u8"))
+
+    def _set(self, counts: np.ndarray, words: np.ndarray) -> None:
+        self.counts, self.words = counts, words  # words of each level, and all of them
+        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
+        self.size = int(self.before[-1])
+
+    def to_bytes(self) -> bytes:
+        """The function as bytes, to be stored."""
+        return np.array([len(self.counts), *self.counts], "<i8").tobytes() + self.words.tobytes()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> PerfectHash:
+        """The function that :meth:`to_bytes` stored."""
+        levels = int.from_bytes(data[:8], "little")
+        number = cls.__new__(cls)
+        number._set(np.frombuffer(data[8 : 8 + 8 * levels], "<i8"), np.frombuffer(data[8 + 8 * levels :], "<u8"))
+        return number
 
     @staticmethod
     def _place(keys: np.ndarray, level: int, count: int) -> np.ndarray:
@@ -52,7 +63,7 @@ class PerfectHash:
         keys = np.asarray(keys).astype(np.uint64)
         found = np.full(len(keys), -1, np.int64)
         left = np.arange(len(keys))
-        for level, (at, count) in enumerate(self.levels):
+        for level, (at, count) in enumerate(zip((np.cumsum(self.counts) - self.counts).tolist(), self.counts.tolist())):
             if not len(left):
                 break
             place = self._place(keys[left], level, count)
