@@ -1,7 +1,8 @@
 """Token ids in raw binary files with keyed access.
 
-The ids of all documents lie in files of unsigned 32-bit little-endian integers,
-in the order of the documents' ids.  The rows of Spark's text writer are the raw
+The ids of all documents lie in files of unsigned little-endian integers, of 16
+bits where the vocabulary allows it and else of 32, in the order of the
+documents' ids.  The rows of Spark's text writer are the raw
 ids, and its line separator is the id that ends every document, so Spark itself
 writes the files, to any file system and safely if tasks fail.  Each file ends with a
 directory of its documents.
@@ -25,10 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from academetrics.llm.chunks import byte_vocabulary, chunks
+from academetrics.llm.chunks import byte_vocabulary
 from academetrics.llm.common import small_batches, text_bytes
 from academetrics.llm.perfect_hash import PerfectHash, mixed
-from academetrics.llm.word_ids import WordIds
 from academetrics.session import scratch_path
 from academetrics.sources.tables import read_table
 
@@ -36,7 +36,6 @@ END_ID = 2
 # UTF-8 bytes of the texts in one file, and documents in one bucket of the index.
 FILE_BYTES = 16 << 20
 BUCKET = 50_000
-_REMEMBERED = 700_000
 # A null id comes after all others.
 _LAST = (1 << 63) - 1
 _KEY = f"coalesce(CAST(doc_id AS BIGINT), {_LAST})"
@@ -44,10 +43,10 @@ _FINGERPRINT, _DEALING = 101, 102  # salts
 
 
 @lru_cache(maxsize=1)
-def remembered_ids(path: str) -> WordIds:
-    """The ids of chunks met so far; a Python worker keeps them from task to task."""
-    encoder, _ = byte_vocabulary(path)
-    return WordIds(lambda words: [encoder.encode_ordinary(word) for word in words], remember=_REMEMBERED)
+def vocabulary(path: str):
+    """The encoder of a vocabulary file and how many ids it has; a Python worker keeps it from task to task."""
+    encoder, tokens = byte_vocabulary(path)
+    return encoder, len(tokens)
 
 
 def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end_id: int = END_ID, file_bytes: int = FILE_BYTES) -> None:
@@ -57,22 +56,23 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end_id
     the latter.  Null ids come last.  Rows that share an id are documents of
     their own, one after the other.
     """
-    separator = int(end_id).to_bytes(4, "little")
+    kind = "<u2" if max(vocabulary(vocabulary_path)[1], end_id) <= 1 << 16 else "<u4"
+    separator = np.array(end_id, kind).tobytes()
     if max(separator) > 127:
         raise ValueError(f"end_id {end_id} has a byte above 127, which the files cannot use as an end")
     texts = docs.select(F.expr(_KEY).alias("key"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = remembered_ids(vocabulary_path)
+        encoder, _ = vocabulary(vocabulary_path)
         keys, lengths = [], []
         for batch in small_batches(batches, 256):
-            found = memory.encode([chunks(text.decode("utf-8", "replace")) for text in text_bytes(batch.column(1))])
+            found = [np.array(encoder.encode_ordinary(text.decode("utf-8", "replace")), kind) for text in text_bytes(batch.column(1))]
             keys.append(batch.column(0).to_numpy())
             lengths.append(np.fromiter(map(len, found), np.int64, len(found)) + 1)
-            yield pa.RecordBatch.from_arrays([pa.array([ids.astype("<u4").tobytes() for ids in found], pa.binary())], names=["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes() for ids in found], pa.binary())], names=["ids"])
         if keys:
-            about = np.array([sum(map(len, keys)), TaskContext.get().partitionId()])
+            about = np.array([sum(map(len, keys)), TaskContext.get().partitionId(), len(separator)])
             directory = b"".join(part.astype("<i8").tobytes() for part in (*keys, *lengths, about))
             yield pa.RecordBatch.from_arrays([pa.array([directory], pa.binary())], names=["ids"])
 
@@ -81,32 +81,38 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str, end_id
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files back: ``doc_id, file, path, offset, n_tokens, ids_crc32, first`` of every document.
+    """Read the files back: ``doc_id, file, path, width, offset, n_tokens, ids_crc32, first`` of every document.
 
-    ``offset`` counts the ids before the document in its file, ``file`` numbers
-    the files in order, and ``first`` marks the first document of its id there.
+    ``file`` numbers the files in order, ``width`` is the bytes of an id there,
+    ``offset`` counts the ids before the document, ``ids_crc32`` is the CRC-32 of
+    its ids as 32-bit integers, and ``first`` marks the first document of its id.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
-                data = memoryview(content.as_buffer())[:-4]
+                data = memoryview(content.as_buffer())
+                # the last number is the width of an id; after it comes one more separator, which is as wide
+                width = next(size for size in (2, 4) if int.from_bytes(data[-8 - size : -size], "little") == size)
+                data = data[: -8 - width]
                 count, file = np.frombuffer(data[-16:], "<i8").tolist()
                 directory = np.frombuffer(data[-16 - 16 * count : -16], "<i8")
                 keys, lengths = directory[:count], directory[count:]
                 ends = np.cumsum(lengths)
                 starts = ends - lengths
-                crcs = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                ids = memoryview(np.frombuffer(data[: width * lengths.sum()], f"<u{width}").astype("<u4"))
+                crcs = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(keys, mask=keys == _LAST), pa.array(np.full(count, file)), pa.array([path.as_py()] * count), pa.array(starts),
-                        pa.array(lengths), pa.array(crcs, pa.int64()), pa.array(np.append(True, keys[1:] != keys[:-1])),
+                        pa.array(keys, mask=keys == _LAST), pa.array(np.full(count, file)), pa.array([path.as_py()] * count),
+                        pa.array(np.full(count, width)), pa.array(starts), pa.array(lengths), pa.array(crcs, pa.int64()), pa.array(np.append(True, keys[1:] != keys[:-1])),
                     ],
-                    names=["doc_id", "file", "path", "offset", "n_tokens", "ids_crc32", "first"],
+                    names=["doc_id", "file", "path", "width", "offset", "n_tokens", "ids_crc32", "first"],
                 )
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
-    return files.mapInArrow(read, "doc_id long, file long, path string, offset long, n_tokens long, ids_crc32 long, first boolean")
+    schema = "doc_id long, file long, path string, width long, offset long, n_tokens long, ids_crc32 long, first boolean"
+    return files.mapInArrow(read, schema)
 
 
 def _bucket(buckets: int) -> Column:
@@ -207,18 +213,17 @@ class TokenStore:
         if not known[0]:
             return None
         file, offset, length = places[0].tolist()
+        stored = self.places.where(F.col("file") == file).select("path", "width").first()
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(file))
+        path = jvm.org.apache.hadoop.fs.Path(stored["path"])
         stream = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).open(path)
         try:
-            stream.seek(4 * offset)
-            return np.frombuffer(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, 4 * length), "<u4")
+            stream.seek(stored["width"] * offset)
+            found = jvm.org.apache.commons.io.IOUtils.toByteArray(stream, stored["width"] * length)
+            return np.frombuffer(found, f"<u{stored['width']}").astype(np.uint32)
         finally:
             stream.close()
 
-    def _path(self, file: int) -> str:
-        return self.places.where(F.col("file") == file).select("path").first()["path"]
-
 
 def documents_in_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored document's place among all ids, found through the index of newly written token files."""
