@@ -738,3 +738,25 @@ SELECT d.MATERIA, d.TRAMO, count(*) AS DECIDIDAS, count_if(hit) AS ACERTADAS,
        count_if(hit)::DOUBLE / count(*) AS PROPORCION, any_value(m.code) AS CODIGO_OMITIDO
 FROM decided d LEFT JOIN missed m ON m.MATERIA IS NOT DISTINCT FROM d.MATERIA AND m.TRAMO IS NOT DISTINCT FROM d.TRAMO
 GROUP BY d.MATERIA, d.TRAMO"""
+
+REPAIR_SESSION_REGISTRY_SQL = f"""WITH {ATTENDANCE_CTE},
+counted AS (SELECT uid_sesion, uid_grupo, count(*) AS n FROM conformed GROUP BY ALL),
+found AS (
+  SELECT r.uid_sesion AS UID_SESION, r.sesion AS SESION, r.uid_grupo AS UID_GRUPO_REGISTRADO,
+         coalesce((SELECT c.uid_grupo FROM counted c WHERE c.uid_sesion = r.uid_sesion ORDER BY c.n DESC, c.uid_grupo LIMIT 1),
+                  r.uid_grupo) AS UID_GRUPO,
+         coalesce((SELECT sum(c.n) FROM counted c WHERE c.uid_sesion = r.uid_sesion), 0)::BIGINT AS MARCAS
+  FROM session_registry r
+)
+SELECT *, first_value(UID_SESION) OVER (PARTITION BY UID_GRUPO, SESION ORDER BY MARCAS DESC, UID_SESION) AS UID_SESION_VIGENTE
+FROM found"""
+
+OVERLAPPING_ATTENDANCE_SQL = f"""WITH {ATTENDANCE_CTE},
+present AS (
+  SELECT DISTINCT regexp_replace(c.clave_unica_estudiante, '_[^_]*$', '') AS who, c.uid_sesion AS id,
+         s.timestamp_inicio AS a, s.timestamp_fin AS b
+  FROM conformed c JOIN session_registry s ON s.uid_sesion = c.uid_sesion
+  WHERE c.asistencia_bool AND s.timestamp_inicio < s.timestamp_fin
+)
+SELECT x.who AS ID_ESTUDIANTE, x.id AS UID_SESION_1, y.id AS UID_SESION_2, greatest(x.a, y.a) AS INICIO, least(x.b, y.b) AS FIN
+FROM present x JOIN present y ON x.who = y.who AND x.a < y.b AND y.a < x.b AND (x.a, x.id) < (y.a, y.id)"""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from academetrics import rules, schemas
 from academetrics.operators import attendance as att
-from academetrics.operators import decisions, enrich, feedback, loading, quality, reports, reshape, sheets
+from academetrics.operators import decisions, enrich, feedback, forecast, loading, quality, reports, reshape, sheets
+from academetrics.operators import sessions as registry
 from academetrics.operators.ordering import materialize, with_surrogate_ids
 from academetrics.plans import ledger
 from academetrics.plans.fact_store import load_delivery
@@ -308,7 +309,10 @@ def estimate_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grade_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored final grade next to the sum of weighted cells, per enrolment."""
-    t = read_tables(spark, base_dir, (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES))
+    return _audit_trail(read_tables(spark, base_dir, (schemas.ONLINE_SHEET, schemas.ONSITE_SHEET, schemas.ACTIVITIES)))
+
+
+def _audit_trail(t: dict[str, DataFrame]) -> DataFrame:
     catalog = t[schemas.ACTIVITIES]
     cells = []
     rows = []
@@ -563,3 +567,19 @@ def attendance_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students, mean attendance rate and risk mix per class group and modality."""
     t = read_tables(spark, base_dir, (schemas.ATTENDANCE, schemas.STUDENTS))
     return att.attendance_by_group(t[schemas.ATTENDANCE], t[schemas.STUDENTS])
+
+
+def overlapping_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students marked present in two sessions at the same time."""
+    t = read_tables(spark, base_dir, (schemas.ATTENDANCE, schemas.SESSIONS))
+    return registry.overlapping_attendance(att.current_presence(t[schemas.ATTENDANCE]), t[schemas.SESSIONS])
+
+
+def final_grade_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each enrolment's final grade, forecast from its first grading period and early attendance."""
+    t = read_tables(spark, base_dir, (*_SESSION_TABLES, schemas.ATTENDANCE))
+    return forecast.final_grade_forecast(
+        _audit_trail(t).select(*forecast.ENROLMENT, "NOTA_FINAL"),
+        forecast.early_grades(_with_activity(spark, base_dir, t), t[schemas.ACTIVITIES]),
+        forecast.early_attendance(att.current_presence(t[schemas.ATTENDANCE]), t[schemas.SESSIONS]),
+    )
