@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from academetrics import __main__ as command
 from academetrics.operators.decisions import KEY
 from academetrics.plans import jobs
 from academetrics.plans.fact_store import (
@@ -145,3 +146,12 @@ def test_a_rebuild_without_students_loses_no_code(spark, data_root, scratch_dir)
 def test_a_missing_store_is_named(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         current_fact(spark, f"{scratch_dir}/nowhere")
+
+
+def test_commands_keep_the_stored_fact(spark, data_root, scratch_dir):
+    base, out = os.path.join(data_root, "sf0.001"), f"{scratch_dir}/kept"
+    for report in ("decide", "load_fact_table"):  # decisions may come first
+        assert command.main([report, base, out]) == 0
+    stored = current_fact(spark, f"{out}/fact")
+    assert stored.where("COD_FEEDBACK IS NOT NULL").count() > 100
+    assert stored.count() + spark.read.parquet(f"{out}/quarantine").count() == jobs.feedback_fact(spark, base).count()
