@@ -1,10 +1,16 @@
 """Encode texts with the pieces of a SentencePiece model, and decode them exactly.
 
-The likeliest split of a text into pieces is found by a Viterbi search that
-runs over the text once.  It keeps the boundaries that a piece can still start
+The best split of a text into pieces is found by a Viterbi search that runs
+over the text once.  It keeps the boundaries that a piece can still start
 from, a window as long as the longest piece, and the trail behind them.  As
 soon as all surviving trails meet in one boundary, the ids up to it are final
 and their trail is dropped, so memory does not grow with the text.
+
+For models that store probabilities the best split is the likeliest.  Models
+that store an order of merges allow one split only: that in which merging the
+text of any two neighbours gives these two pieces again.  The search lets a
+piece follow another under that condition, and so finds the ids that merging
+the whole text would give.
 """
 
 from __future__ import annotations
@@ -12,7 +18,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -26,10 +32,15 @@ from academetrics.sources.tables import read_table
 _SPACE = "▁"
 # Words that a Python worker remembers; with their spaces and capitals they take more memory than plain ones.
 _REMEMBERED = 600_000
+# Pairs of neighbours whose merging is remembered.
+_PAIRS = 1 << 19
 
 
 class PieceModel:
-    """The pieces of a model file with their log-probabilities, and its byte pieces."""
+    """The pieces of a model file with their scores, and its byte pieces.
+
+    ``merges`` tells that the scores are an order of merges, not log-probabilities.
+    """
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -38,15 +49,8 @@ class PieceModel:
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        scores = {i: model.get_score(i) for i in plain}
-        # Merge models store merge ranks; by Zipf's law a piece's probability is inverse to its rank.
-        ranks = all(score == int(score) for score in scores.values())
-        lowest = min(scores.values())  # of the pieces that only merge runs of spaces
-        order = {i: rank for rank, i in enumerate(sorted(plain, key=lambda i: (scores[i] == lowest, -scores[i], i)), 1)}
-        scale = math.log(math.log(len(plain) + 1) + 0.5772)
-        self.pieces = {
-            model.id_to_piece(i).replace(_SPACE, " "): (i, -math.log(order[i]) - scale if ranks else scores[i]) for i in plain
-        }
+        self.pieces = {model.id_to_piece(i).replace(_SPACE, " "): (i, model.get_score(i)) for i in plain}
+        self.merges = all(score == int(score) for _, score in self.pieces.values())
         self.text = [b""] * model.get_piece_size()
         for piece, (i, _) in self.pieces.items():
             self.text[i] = piece.encode()
@@ -57,12 +61,41 @@ class PieceModel:
         """The exact text of encoded ids, without the space that encoding puts first."""
         return b"".join(map(self.text.__getitem__, ids.tolist()))[1:]
 
+    def merge(self, text: str) -> list[str]:
+        """Merge the characters of a short text, always the best pair first, the left one of equals."""
+        parts = list(text)
+        while True:
+            pairs = [(self.pieces[a + b][1], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
+            if not pairs:
+                return parts
+            at = -max(pairs)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def search(self) -> StreamingViterbi:
+        """The search that fits the model's kind of scores."""
+        if not self.merges:
+            return StreamingViterbi(self.pieces, self.bytes)
+        texts = {i: piece for piece, (i, _) in self.pieces.items()}
+
+        @lru_cache(maxsize=_PAIRS)
+        def neighbours(left: int, right: int) -> bool:
+            pair = [texts[i] for i in (left, right) if i >= 0]
+            return self.merge("".join(pair)) == pair
+
+        return StreamingViterbi({piece: (i, 0.0) for piece, (i, _) in self.pieces.items()}, self.bytes, neighbours)
+
 
 class StreamingViterbi:
-    """Finds the likeliest pieces of a text in one pass with a bounded window."""
+    """Finds the likeliest pieces of a text in one pass with a bounded window.
+
+    ``neighbours`` tells whether a piece may follow another, both given by id;
+    -1 stands for the start of a text and for characters without a piece.
+    """
 
-    def __init__(self, pieces: Mapping[str, tuple[int, float]], byte_ids: Mapping[int, int]) -> None:
-        self.pieces, self.byte_ids = pieces, byte_ids
+    def __init__(
+        self, pieces: Mapping[str, tuple[int, float]], byte_ids: Mapping[int, int], neighbours: Callable[[int, int], bool] | None = None
+    ) -> None:
+        self.pieces, self.byte_ids, self.neighbours = pieces, byte_ids, neighbours
         self.longest = max(map(len, pieces), default=1)
         # every beginning of a piece, with the id and score of those that are pieces
         self.beginnings = {piece[:n]: pieces.get(piece[:n]) for piece in pieces for n in range(1, len(piece) + 1)}
@@ -72,6 +105,7 @@ class StreamingViterbi:
     def encode(self, text: str) -> list[int]:
         """Ids of the text; a character without a piece becomes its UTF-8 bytes."""
         pieces, beginnings, longest, size = self.pieces, self.beginnings, self.longest, len(text)
+        neighbours = self.neighbours
         done: list[int] = []
         base = 0
         score, back, used = [0.0], [0], [-1]  # of each boundary from ``base`` on
@@ -84,11 +118,13 @@ class StreamingViterbi:
                     back += [0] * more
                     used += [-1] * more
             start = score[here]
+            if start == -math.inf:
+                continue
             for end in range(at + 1, size + 1):
                 found = beginnings.get(text[at:end], 0)
                 if found:
                     total = start + found[1]
-                    if total > score[end - base]:
+                    if total > score[end - base] and (neighbours is None or neighbours(used[here], found[0])):
                         score[end - base], back[end - base], used[end - base] = total, here, found[0]
                 elif found == 0:  # no piece begins like this
                     break
@@ -145,7 +181,7 @@ def meeting_points(pieces: Mapping[str, tuple[int, float]]) -> re.Pattern:
 def remembered_pieces(path: str) -> tuple[PieceModel, re.Pattern, WordIds]:
     """The model with the ids of words met so far; a Python worker keeps them from task to task."""
     model = PieceModel(path)
-    viterbi = StreamingViterbi(model.pieces, model.bytes)
+    viterbi = model.search()
     return model, meeting_points(model.pieces), WordIds(lambda words: [viterbi.encode(word) for word in words], remember=_REMEMBERED)
 
 
@@ -154,7 +190,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     A text gets one space in front, as the model's pieces expect; null and
     empty texts have no ids.  ``exact`` tells whether the decoded ids give the
-    same bytes.  A literal ``▁`` is kept apart from a space.  Bytes that are no
+    same bytes.  The ids are those of the SentencePiece library, but for a
+    literal ``▁``, which is kept apart from a space as bytes.  Bytes that are no
     valid UTF-8 become byte pieces.  Repeated rows are encoded each.
     """
 

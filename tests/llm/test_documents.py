@@ -1,6 +1,7 @@
 """Operators on texts, against plain Python on small made-up documents."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -186,22 +187,35 @@ def test_strips_place_every_piece_once(histogram):
     assert all(size <= 4096 for size in total.values())
 
 
-def test_pieces_decode_exactly_and_are_the_likeliest(docs):
+def test_pieces_decode_exactly_and_are_those_of_the_library(docs):
+    from sentencepiece import SentencePieceProcessor
+
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = by_id(pieces.encode_documents(docs, path))
     assert all(row["exact"] for row in found.values()) and found[2]["ids"] == [] and found[3]["n_tokens"] == 0
-    model = pieces.PieceModel(path)
-    viterbi = pieces.StreamingViterbi(model.pieces, model.bytes)
-    score = {i: s for i, s in model.pieces.values()}
-    for text in [" " + prose(3, 40), "日" * 300 + "abc" * 200, "zq▁" * 150]:
+    library = SentencePieceProcessor(model_file=path)
+    for i, text in TEXTS.items():
+        if "▁" not in (text or ""):
+            assert found[i]["ids"] == library.encode(text or "")
+    search = pieces.PieceModel(path).search()
+    for text in [prose(3, 400), "日" * 300 + "abc" * 200, " " * 77 + "a", "a" * 900, "x  y\n\n \t z" * 50]:
+        assert search.encode(" " + text) == library.encode(text)
+    assert search.widest < 10 * search.longest
+
+
+def test_pieces_with_probabilities_are_the_likeliest():
+    letters = "abcd"
+    own = {"".join(p): -0.5 - (zlib.crc32("".join(p).encode()) % 900) / 100 for n in (1, 2, 3) for p in itertools.product(letters, repeat=n)}
+    table = {piece: (i, score) for i, (piece, score) in enumerate(own.items())}
+    search = pieces.StreamingViterbi(table, {value: 1000 + value for value in range(256)})
+    score = dict(table.values())
+    for seed in range(5):
+        text = "".join((letters + "é")[zlib.crc32(f"{seed} {i}".encode()) % 5] for i in range(400))
         best = [0.0]
         for end in range(1, len(text) + 1):
-            ways = [best[a] + model.pieces[text[a:end]][1] for a in range(max(0, end - 16), end) if text[a:end] in model.pieces]
-            if text[end - 1] not in model.pieces:
-                ways.append(best[end - 1] + viterbi.byte_cost * len(text[end - 1].encode()))
-            best.append(max(ways))
-        assert math.isclose(sum(score.get(i, viterbi.byte_cost) for i in viterbi.encode(text)), best[-1])
-    assert viterbi.widest < 10 * viterbi.longest
+            ways = [best[a] + own[text[a:end]] for a in range(max(0, end - 3), end) if text[a:end] in own]
+            best.append(max(ways, default=best[end - 1] + 2 * search.byte_cost))
+        assert math.isclose(sum(score.get(i, search.byte_cost) for i in search.encode(text)), best[-1])
 
 
 def test_bytes_that_are_no_text_are_kept(spark):
