@@ -7,7 +7,8 @@ model is a softmax over hashed features: the class before, the one before
 that (a skip), and both together.  Its training data are counts of class
 trigrams over all training texts; every task turns its share of them into a
 gradient, and the driver adds these up and updates the weights.  Within a
-class, words have their smoothed frequencies.
+class, a softmax over word n-gram and skip features starts from the words'
+smoothed frequencies (``word_context``).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academetrics.llm.common import fold, id_and_text, small_batches, text_bytes
+from academetrics.llm.word_context import SMOOTHING, feature_keys, shift_scores
 from academetrics.operators.ordering import materialize
 from academetrics.sources.tables import read_table
 
@@ -30,8 +32,7 @@ FOLDS = 10
 CLASSES = 128
 # Hashed features for pairs of classes.
 PAIR_FEATURES = 2048
-SMOOTHING = 0.1
-# Words whose counts every task knows; those of the others are joined.
+# Words whose counts every task knows and that have features of their own; the counts of the others are joined.
 FREQUENT = 1 << 17
 _REMEMBERED = 1_000_000
 _GRADIENT_TASKS = 8
@@ -52,8 +53,7 @@ class Lexicon(dict):
 
     def __missing__(self, word: bytes) -> int:
         self[word] = entry = len(self)
-        value = xxhash.xxh64_intdigest(word)
-        self.hashes.append(value - (1 << 64) if value >> 63 else value)
+        self.hashes.append(text_hash(word))
         self.classes.append(word_class(word))
         return entry
 
@@ -68,6 +68,12 @@ class Lexicon(dict):
         return np.array(entries, np.int64), np.array(ends, np.int64)
 
 
+def text_hash(text: bytes) -> int:
+    """A signed 64-bit hash, as Spark's long columns hold it."""
+    value = xxhash.xxh64_intdigest(text)
+    return value - (1 << 64) if value >> 63 else value
+
+
 def contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The two classes before each token as one number; class 0 stands before a text."""
     before = np.concatenate([[0], classes[:-1]])
@@ -169,6 +175,8 @@ class ClassModel:
 def score_texts(docs: DataFrame, training: DataFrame, rounds: int = 12) -> DataFrame:
     """The model's log10 probability of every text, learnt from the texts of ``training``.
 
+    Both tables have ``doc_id`` and ``text``.
+
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are the lower-cased (A-Z) words between ASCII white space and one
     end per text, so a null or empty text has one token.  ``n_known`` counts
@@ -186,16 +194,31 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = 12) -> DataF
     total, distinct = sizes.sum(axis=0)
     model = ClassModel()
     model.fit(counts.where("class = -1").select("key", "n"), rounds)
-    frequent = {row["key"]: row["n"] for row in words.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "n").collect()}
-    within = np.log10(sizes[:, 0] + SMOOTHING * (sizes[:, 1] + 1))
+    most = words.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "n").collect()
+    ranks = {row["key"]: rank for rank, row in enumerate(most, 1)}
+    frequencies = np.array([0, *(row["n"] for row in most)], np.int64)
+    smoothed = sizes[:, 0] + SMOOTHING * (sizes[:, 1] + 1)
+    within = np.log10(smoothed)
+
+    def read_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        lexicon, known, end = Lexicon(), np.zeros(0, np.int64), ranks.get(text_hash(b""), 0)
+        for batch in small_batches(batches):
+            texts = text_bytes(batch.column(1))
+            entries, ends = lexicon.read(texts)
+            known = np.concatenate([known, np.array([ranks.get(value, 0) for value in lexicon.hashes[len(known) :]], np.int64)])
+            keys = feature_keys(known[entries], np.array(lexicon.classes, np.int64)[entries], ends, end)
+            yield np.array([text_hash(text) for text in texts], np.int64), ends, keys
+            if len(lexicon) > _REMEMBERED:
+                lexicon, known = Lexicon(), np.zeros(0, np.int64)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, task, done = Lexicon(), TaskContext.get().partitionId() << 40, 0
         known = np.zeros(0, np.int64)
         for batch in small_batches(batches):
-            entries, ends = lexicon.read(text_bytes(batch.column(1)))
-            new = [frequent.get(value, 0) for value in lexicon.hashes[len(known) :]]
-            known = np.concatenate([known, np.array(new, np.int64)])
+            texts = text_bytes(batch.column(1))
+            entries, ends = lexicon.read(texts)
+            new = [ranks.get(value, 0) for value in lexicon.hashes[len(known) :]]
+            known = np.concatenate([known, frequencies[np.array(new, np.int64)]])
             classes = np.array(lexicon.classes, np.int64)[entries]
             context, row = np.unique(contexts(classes, ends), return_inverse=True)
             chance = model.log_probabilities(context)[row, classes] / np.log(10) - within[classes]
@@ -214,14 +237,15 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = 12) -> DataF
                     pa.array(task + done + np.arange(len(ends))), batch.column(0), pa.array(ends - starts),
                     pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)), pa.array(np.add.reduceat(common, starts)),
                     pa.array(np.add.reduceat(chance, starts)), pa.ListArray.from_arrays(pa.array(offsets), structs),
+                    pa.array([text_hash(text) for text in texts], pa.int64()),
                 ],
-                names=["row", "doc_id", "n_tokens", "known", "common", "chance", "rare"],
+                names=["row", "doc_id", "n_tokens", "known", "common", "chance", "rare", "text"],
             )
             done += len(ends)
             if len(lexicon) > _REMEMBERED:
                 lexicon, known = Lexicon(), np.zeros(0, np.int64)
 
-    schema = "row long, doc_id long, n_tokens long, known long, common double, chance double, rare array<struct<key: long, times: long>>"
+    schema = "row long, doc_id long, n_tokens long, known long, common double, chance double, rare array<struct<key: long, times: long>>, text long"
     partly = materialize(id_and_text(docs).mapInArrow(score, schema), "partly-scored")
     looked_up = (
         partly.select("row", F.explode("rare").alias("r")).select("row", "r.key", "r.times")
@@ -231,12 +255,13 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = 12) -> DataF
             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("uncommon"),
         )
     )
-    frequencies = F.col("common") + F.coalesce("uncommon", F.lit(0.0))
-    return partly.drop("rare").join(looked_up, "row", "left").select(
+    shifts = shift_scores(id_and_text(training), id_and_text(docs), read_keys, frequencies, smoothed, int(total))
+    by_frequency = F.col("common") + F.coalesce("uncommon", F.lit(0.0))
+    return partly.drop("rare").join(looked_up, "row", "left").join(shifts, "text", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (frequencies - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (distinct + 1)))).alias("base_score"),
-        (frequencies + F.col("chance")).alias("score"),
+        (by_frequency - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (distinct + 1)))).alias("base_score"),
+        (by_frequency + F.col("chance") + F.col("n_tokens") * F.coalesce("shift", F.lit(0.0))).alias("score"),
     )
 
 

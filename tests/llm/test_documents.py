@@ -246,6 +246,49 @@ def test_class_model_is_a_distribution():
     assert np.allclose(np.exp(model.log_probabilities(np.arange(500))).sum(axis=1), 1, atol=1e-4)
 
 
+def test_words_within_a_class_are_a_distribution_in_every_context():
+    import numpy as np
+
+    from academetrics.llm import word_context
+
+    random_numbers = np.random.default_rng(0)
+    frequencies = np.concatenate([[0], np.sort(random_numbers.zipf(1.3, 300) % 5000 + 1)[::-1]])
+    classes = np.concatenate([[0], random_numbers.integers(0, 4, 300)])
+    unranked = 7.5  # what words without a rank weigh in each class
+    sizes = np.array([(frequencies[1:][classes[1:] == c] + word_context.SMOOTHING).sum() + unranked for c in range(4)])
+
+    ranks = random_numbers.integers(0, 301, 20_000)
+    ranks[::5] = 3
+    ends = np.array([0, 1, 2, 9_000, 20_000])[1:]
+    keys = word_context.feature_keys(ranks, classes[ranks], ends, 1)
+    weights = word_context.WordWeights.fit(*np.unique(keys, return_counts=True), frequencies, sizes)
+    group = word_context.WORD_BITS
+    for context in [*np.unique(keys >> group)[::40], 77 << word_context.CLASS_BITS | 2]:
+        own = np.flatnonzero(classes[1:] == context % 4) + 1
+        mass = ((frequencies[own] + word_context.SMOOTHING) * 10 ** weights.shift(context << group | own)).sum()
+        assert math.isclose(mass + unranked * 10 ** weights.shift(np.array([context << group]))[0], sizes[context % 4], rel_tol=1e-9)
+
+
+def test_features_take_the_nearest_frequent_word():
+    import numpy as np
+
+    from academetrics.llm import word_context
+
+    ranks, classes = np.array([5, 0, 6, 0, 0, 7, 1, 8]), np.zeros(8, np.int64)
+    context = word_context.feature_keys(ranks, classes, np.array([7, 8]), 1) >> word_context.WORD_BITS + word_context.CLASS_BITS
+    skip = 1 << word_context.WORD_BITS
+    assert context.tolist() == [1, 5, 5 + skip, 6, 6 + skip, 0, 7, 1]
+
+
+def test_word_order_counts(spark, docs):
+    """Made up for the test: phrases of the training texts, and the same words in another order."""
+    phrases = spark.createDataFrame([(1, "lemon trees grow near the old harbour wall"), (2, "wall harbour old the near grow trees lemon")], "doc_id long, text string")
+    training = docs.select("doc_id", "text").union(phrases.where("doc_id = 1").selectExpr("doc_id", "explode(array_repeat(text, 30)) AS text"))
+    found = by_id(language_model.score_texts(phrases.union(phrases), training, rounds=2).distinct())
+    assert len(found) == 2 and found[1]["score"] > found[2]["score"] + 3
+    assert math.isclose(found[1]["base_score"], found[2]["base_score"])
+
+
 def test_shards_have_nearly_equal_bytes(spark):
     many = {i: prose(i, 20 + i * 37 % 90) for i in range(600)} | {1000: None, 1001: ""}
     found = sharding.shard_documents(spark.createDataFrame(rows(many), COLUMNS), 7).collect()
