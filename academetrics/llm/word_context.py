@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ SMOOTHING = 0.1
 # Training tokens whose features share a partition.
 _TOKENS = 1 << 22
 _BUFFERED = 1 << 21
-_MESSAGE = "bucket int, step int, keys binary, counts binary, texts binary"
+_MESSAGE = "bucket int, step int, batch long, keys binary, counts binary, texts binary"
 
 
 def feature_keys(ranks: np.ndarray, classes: np.ndarray, ends: np.ndarray, end_rank: int) -> np.ndarray:
@@ -116,9 +117,31 @@ def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _messages(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    columns = zip(*rows) if rows else [[]] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["bucket", "step", "keys", "counts", "texts"])
+    types = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    columns = zip(*rows) if rows else [[]] * 6
+    names = ["bucket", "step", "batch", "keys", "counts", "texts"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``text, tokens, shift`` of each text of a batch, from what the partitions answered, in order of batches."""
+
+    def added() -> pa.RecordBatch:
+        texts, tokens, shifts = (np.concatenate([np.frombuffer(row[i], t) for row in answers]) for i, t in enumerate((np.int64, np.uint32, np.float64)))
+        texts, which = np.unique(texts, return_inverse=True)
+        sums = [np.bincount(which, values, len(texts)) for values in (tokens, shifts)]
+        return pa.RecordBatch.from_arrays([pa.array(texts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1])], names=["text", "tokens", "shift"])
+
+    last, answers = None, []
+    for part in batches:
+        for batch, *row in zip(*(column.to_pylist() for column in part.columns)):
+            if answers and batch != last:
+                yield added()
+                answers = []
+            last = batch
+            answers.append(row)
+    if answers:
+        yield added()
 
 
 def shift_scores(training: DataFrame, docs: DataFrame, read_keys, frequencies: np.ndarray, sizes: np.ndarray, train_tokens: int) -> DataFrame:
@@ -135,7 +158,7 @@ def shift_scores(training: DataFrame, docs: DataFrame, read_keys, frequencies: n
             order, starts = _dealt(keys, buckets)
             keys, counts = keys[order], counts[order].astype(np.uint32)
             parts = [(b, slice(*starts[b : b + 2])) for b in range(buckets) if starts[b] < starts[b + 1]]
-            return _messages([(b, 0, _packed(keys[part]), counts[part].tobytes(), b"") for b, part in parts])
+            return _messages([(b, 0, 0, _packed(keys[part]), counts[part].tobytes(), b"") for b, part in parts])
 
         waiting, size = [], 0
         for _, _, keys in read_keys(batches):
@@ -151,21 +174,25 @@ def shift_scores(training: DataFrame, docs: DataFrame, read_keys, frequencies: n
         for texts, ends, keys in read_keys(batches):
             order, starts = _dealt(keys, buckets)
             owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[order]
-            keys, rows = keys[order], []
+            # named by its texts; equal batches are added up together
+            keys, rows, name = keys[order], [], xxhash.xxh64_intdigest(texts.tobytes()) >> 1
             for b in range(buckets):
                 part = slice(*starts[b : b + 2])
                 if part.start < part.stop:
                     own, lengths = np.unique(owner[part], return_counts=True)
-                    rows.append((b, 1, _packed(keys[part]), lengths.astype(np.uint32).tobytes(), texts[own].tobytes()))
+                    rows.append((b, 1, name, _packed(keys[part]), lengths.astype(np.uint32).tobytes(), texts[own].tobytes()))
             yield _messages(rows)
 
     def fit_and_shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shifted() -> pa.RecordBatch:
-            lengths = np.concatenate([np.frombuffer(row[1], np.uint32) for row in waiting]).astype(np.int64)
-            values = weights.shift(np.concatenate([_unpacked(row[0]) for row in waiting]))
+            lengths = np.concatenate([np.frombuffer(row[2], np.uint32) for row in waiting]).astype(np.int64)
+            values = weights.shift(np.concatenate([_unpacked(row[1]) for row in waiting]))
             sums = np.add.reduceat(values, np.cumsum(lengths) - lengths)
-            texts = np.concatenate([np.frombuffer(row[2], np.int64) for row in waiting])
-            return pa.RecordBatch.from_arrays([pa.array(texts), pa.array(lengths), pa.array(sums)], names=["text", "tokens", "shift"])
+            ends = np.cumsum([len(row[2]) // 4 for row in waiting])
+            answers = [part.tobytes() for part in np.split(sums, ends[:-1])]
+            columns = [[row[0] for row in waiting], [row[3] for row in waiting], [row[2] for row in waiting], answers]
+            types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["batch", "texts", "tokens", "shifts"])
 
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         learnt: list[tuple[np.ndarray, np.ndarray]] = []
@@ -173,7 +200,7 @@ def shift_scores(training: DataFrame, docs: DataFrame, read_keys, frequencies: n
         for batch in batches:
             for step, *row in zip(*(column.to_pylist() for column in batch.columns[1:])):
                 if step == 0:
-                    learnt.append((_unpacked(row[0]), np.frombuffer(row[1], np.uint32).astype(np.int64)))
+                    learnt.append((_unpacked(row[1]), np.frombuffer(row[2], np.uint32).astype(np.int64)))
                     size += len(learnt[-1][0])
                     if size > _BUFFERED:
                         keys, counts = _added(*map(np.concatenate, zip((keys, counts), *learnt)))
@@ -183,7 +210,7 @@ def shift_scores(training: DataFrame, docs: DataFrame, read_keys, frequencies: n
                     keys, counts = _added(*map(np.concatenate, zip((keys, counts), *learnt)))
                     weights, learnt, size = WordWeights.fit(keys, counts, frequencies, sizes), [], 0
                 waiting.append(row)
-                size += len(row[0]) // KEY_BYTES
+                size += len(row[1]) // KEY_BYTES
                 if size > _BUFFERED // 4:
                     yield shifted()
                     waiting, size = [], 0
@@ -192,6 +219,8 @@ def shift_scores(training: DataFrame, docs: DataFrame, read_keys, frequencies: n
 
     # the features of a partition come before the tokens that they are for
     messages = training.mapInArrow(count, _MESSAGE).union(docs.mapInArrow(send, _MESSAGE))
-    shifts = messages.repartitionById(buckets, "bucket").sortWithinPartitions("step").mapInArrow(fit_and_shift, "text long, tokens long, shift double")
+    fitted = messages.repartitionById(buckets, "bucket").sortWithinPartitions("step")
+    answers = fitted.mapInArrow(fit_and_shift, "batch long, texts binary, tokens binary, shifts binary")
+    shifts = answers.repartition("batch").sortWithinPartitions("batch").mapInArrow(_add_up, "text long, tokens long, shift double")
     # equal texts were sent each and get equal shifts: the mean over all tokens sent is that of one text
     return shifts.groupBy("text").agg((F.sum("shift") / F.sum("tokens")).alias("shift"))
