@@ -4,8 +4,9 @@ The graph is contracted round by round: every node points to the neighbour
 that comes first in a random order (a hash of the node), links are rewritten
 to the nodes pointed to, and links inside one node vanish.  Each round leaves
 a constant fraction of the nodes on average, so the rounds grow with the
-logarithm of the largest component.  Links and labels stay in tables; the
-driver only learns whether links are left.
+logarithm of the largest component.  Links and labels stay in tables, and
+joins merge sorted rows instead of broadcasting one side, which the driver would
+have to hold; it only learns whether links are left.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         steps.append(points)
         left = materialize(
-            left.join(points.select(F.col("node").alias("a"), F.col("parent").alias("pa")), "a")
-            .join(points.select(F.col("node").alias("b"), F.col("parent").alias("pb")), "b")
+            left.join(points.select(F.col("node").alias("a"), F.col("parent").alias("pa")).hint("merge"), "a")
+            .join(points.select(F.col("node").alias("b"), F.col("parent").alias("pb")).hint("merge"), "b")
             .where("pa <> pb")
             .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
             .distinct(),
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for points in reversed(steps[:-1]):
         later = labels.select(F.col("node").alias("parent"), F.col("root").alias("later"))
         labels = materialize(
-            points.join(later, "parent", "left")
+            points.join(later.hint("merge"), "parent", "left")
             .select("node", F.coalesce("later", "parent").alias("root")),
             "labels",
         )

@@ -137,7 +137,7 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     paired = (
-        keyed.join(sizes, ["t", "key"])
+        keyed.join(sizes.hint("merge"), ["t", "key"])
         .withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("t", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fp")
@@ -158,7 +158,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     reachable over links, the document's own included.  Null and empty texts
     have fingerprint 0 and are linked like any other.  Repeated rows give
     repeated rows; a null id never names a component unless all its ids are
-    null.
+    null.  All joined tables grow with the documents, so none is broadcast,
+    which would build it in the driver.
     """
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +170,12 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     hashed = materialize(id_and_text(docs).mapInArrow(prints, "doc_id long, fp long"), "fingerprints")
     firsts = hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(link_fingerprints(hashed, radius))
-    rooted = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    rooted = materialize(rooted, "fingerprint-roots")
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = materialize(rooted.join(names, "root").select("fp", "component_id"), "fingerprint-components")
-    return hashed.join(named, "fp").select(
+    rooted = firsts.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fp")), "fingerprint-roots")
+    # written first, so that both sides are shuffled for the join and Spark can split a very large component
+    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-names")
+    named = materialize(rooted.join(names.hint("merge"), "root").select("fp", "component_id"), "fingerprint-components")
+    return hashed.join(named.hint("merge"), "fp").select(
         "doc_id", "fp", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 

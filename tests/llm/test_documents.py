@@ -11,7 +11,8 @@ from collections import Counter
 
 import pytest
 
-from academetrics.llm import language_model, packing, pieces, repeats, sharding, simhash
+from academetrics.llm import components, language_model, packing, pieces, repeats, sharding, simhash
+from academetrics.operators import ordering
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven wizards mix potions near old stone towers".split()
 
@@ -95,6 +96,22 @@ def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert len({find(v) for v in values}) == 1
 
 
+def test_grouping_near_duplicates_broadcasts_no_table(spark, monkeypatch):
+    """Each joined table grows with the documents, and a broadcast one would have to fit in the driver."""
+    plans = []
+
+    def recorded(df, purpose, write=ordering.materialize):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(simhash, "materialize", recorded)
+    monkeypatch.setattr(components, "materialize", recorded)
+    docs = spark.createDataFrame([(i, f"{prose(1, 20)} {i}") for i in range(9)], "doc_id long, text string")
+    plans.append(simhash.simhash_components(docs)._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def brute_force_repeats(texts, length=100):
     seen, found = set(), {}
     for doc in sorted(texts):
