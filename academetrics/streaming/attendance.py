@@ -1,143 +1,70 @@
 """Attendance counts kept current while marks arrive as a stream.
 
 Marks can arrive in any order and batching, twice, corrected later with the
-opposite value, or days late.  Two checkpointed streaming queries keep the
-reports exact:
-
-1. *Current marks.*  Spark's state store keeps the current mark of each
-   (session, student) pair (latest ``registrado_en``, then larger ``id``) in a
-   row of its own, so a new mark touches one small row.  When a newer mark
-   arrives the query emits a change row: +1 or -1 attendee, and +1 logged
-   mark the first time the pair is seen.  Repeated and
-   stale marks emit nothing.  Change rows go to a Parquet folder through the
-   exactly-once file sink.
-2. *Totals.*  The change rows are read back as a stream and summed per
-   session (or per student).  Sums combine on the map side, so a large
-   session costs one partial row per task.  Each micro-batch merges the new
-   totals of the keys that changed into the stored table, which keeps its other
-   buckets as they are.  A replayed batch stores the same totals again, and
-   readers see the table before or after a batch.
-
-Both queries keep their progress in checkpoint folders, so a restart after a
-stop resumes without losing or double-counting marks.  The state holds one
-current mark per pair, whatever the number of marks of the pair.
+opposite value, or days late.  Each micro-batch does two things:
+
+1. *Marks.*  It is reduced to one mark per (session, student) and added to a
+   table of marks as a part named by the batch.
+2. *Totals.*  The sessions (or students) that the batch touches are counted anew
+   from the current mark of each of their pairs (latest ``registrado_en``, then
+   larger ``id``).  The new totals replace the stored ones of these keys; readers
+   see the table before or after a batch.
+
+The query keeps its progress in a checkpoint folder.  A batch that is replayed
+after a stop replaces its own part and stores the same totals again, so no mark
+is lost or counted twice.  All of it is grouping and joining by Spark; no code
+runs for each pair.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from academetrics.functions.scales import risk_class
-from academetrics.operators.attendance import registry_modality
-from academetrics.sources.versions import merge_buckets, newest_rows, read_latest
-
-# Ship the per-pair state function by value, so executors can run it even
-# where this package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CHANGE_SCHEMA = (
-    "uid_sesion string, clave_unica_estudiante string, d_asistentes long, d_marcas long"
-)
-# The current mark of one (session, student) pair.  A time is kept as text,
-# which sorts like the time and has no time zone.
-STATE_SCHEMA = "ts string, id long, asistencia boolean"
-PAIR = ["uid_sesion", "clave_unica_estudiante"]
-
-
-def _fold_pair(
-    key: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold new marks into the current mark of one pair; emit what changes."""
-    before = tuple(state.get) if state.exists else None
-    current = before
-    for pdf in batches:
-        for mark in zip(pdf["ts"].tolist(), pdf["id"].tolist(), pdf["asistencia_bool"].tolist()):
-            if current is None or mark[:2] > current[:2]:
-                current = mark
-    if current == before:
-        return
-    state.update(current)
-    attended = int(current[2]) - int(before[2] if before else False)
-    if attended or before is None:
-        yield pd.DataFrame(
-            {
-                "uid_sesion": [key[0]],
-                "clave_unica_estudiante": [key[1]],
-                "d_asistentes": [attended],
-                "d_marcas": [int(before is None)],
-            }
-        )
-
-
-def mark_changes(marks: DataFrame) -> DataFrame:
-    """Streaming change rows of the current mark of each (session, student).
-
-    A mark without a time is the earliest, and a null mark is not attended.
-    """
-    keyed = marks.select(
-        *PAIR,
-        F.coalesce(F.col("registrado_en").cast("string"), F.lit("")).alias("ts"),
-        F.coalesce("id", F.lit(-1).cast("long")).alias("id"),
-        F.coalesce("asistencia_bool", F.lit(False)).alias("asistencia_bool"),
-    )
-    return keyed.groupBy(*PAIR).applyInPandasWithState(
-        _fold_pair,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+from academetrics.operators.attendance import conform_attendance, current_presence, registry_modality
+from academetrics.sources.versions import commit, latest, merge_buckets, newest_rows, read_latest, read_parts, write_part
 
+MARK = ["uid_sesion", "clave_unica_estudiante", "registrado_en", "id", "asistencia_bool"]
 
-def _run(query) -> None:
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query {query.name} failed: {error}")
+
+def _add_marks(batch: DataFrame, batch_id: int, marks_dir: str, key: str) -> DataFrame:
+    """Add a batch to the table of marks; returns the table's marks of the keys that the batch has."""
+    spark = batch.sparkSession
+    before = latest(spark, marks_dir)
+    name = f"marks/{batch_id}"
+    folder = write_part(conform_attendance(batch.select(*MARK)), marks_dir, "marks")
+    marks = read_parts(spark, marks_dir, commit(spark, marks_dir, before, {**before.parts, name: folder}))
+    touched = spark.read.parquet(f"{marks_dir}/{folder}").select(F.col(key).alias("_touched")).distinct()
+    return marks.join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi")
 
 
-def start_mark_changes(
-    spark: SparkSession, source_dir: str, schema, changes_dir: str, checkpoint_dir: str,
+def start_totals(
+    spark: SparkSession, key: str, source_dir: str, schema, marks_dir: str, output_dir: str, checkpoint_dir: str,
     files_per_trigger: int | None = None, available_now: bool = True,
 ):
-    """Start query 1: marks in ``source_dir`` to change rows in ``changes_dir``."""
+    """Start the query from marks in ``source_dir`` to a stored table of ``key``, asistentes and marcas."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    marks = reader.parquet(source_dir)
-    writer = (
-        mark_changes(marks)
-        .writeStream.format("parquet")
-        .option("path", changes_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def start_totals(
-    spark: SparkSession, key: str, changes_dir: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
-):
-    """Start query 2: change rows to a stored table of ``key``, asistentes and marcas."""
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes_dir)
-    totals = changes.groupBy(key).agg(F.sum("d_asistentes").alias("asistentes"), F.sum("d_marcas").alias("marcas"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_buckets(output_dir, batch, [key], newest_rows([key]))
+        current = current_presence(_add_marks(batch, batch_id, marks_dir, key))
+        totals = current.groupBy(key).agg(F.count_if("asistencia_bool").alias("asistentes"), F.count(F.lit(1)).alias("marcas"))
+        merge_buckets(output_dir, totals, [key], newest_rows([key]))
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(store)
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _run(query) -> None:
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"streaming query {query.name} failed: {error}")
+
+
 def _totals(spark: SparkSession, key: str, output_dir: str) -> DataFrame:
     stored = read_latest(spark, output_dir)
     return spark.createDataFrame([], f"{key} string, asistentes long, marcas long") if stored is None else stored
@@ -163,16 +90,16 @@ def student_rates(spark: SparkSession, output_dir: str, students: DataFrame) ->
     )
 
 
-def _paths(state_dir: str) -> dict[str, str]:
+def _update(
+    spark: SparkSession, key: str, name: str, source_dir: str, schema, state_dir: str, files_per_trigger: int | None
+) -> str:
+    """Process every mark available in ``source_dir``; returns the folder of the stored totals."""
     root = state_dir.rstrip("/")
-    return {
-        "changes": f"{root}/mark_changes",
-        "changes_ckpt": f"{root}/_checkpoints/mark_changes",
-        "sessions": f"{root}/session_counts",
-        "sessions_ckpt": f"{root}/_checkpoints/session_counts",
-        "students": f"{root}/student_rates",
-        "students_ckpt": f"{root}/_checkpoints/student_rates",
-    }
+    output = f"{root}/{name}"
+    _run(start_totals(
+        spark, key, source_dir, schema, f"{root}/{name}_marks", output, f"{root}/_checkpoints/{name}", files_per_trigger
+    ))
+    return output
 
 
 def stream_session_counts(
@@ -181,13 +108,10 @@ def stream_session_counts(
 ) -> DataFrame:
     """Process every mark available in ``source_dir`` and return the session counts.
 
-    ``state_dir`` holds the change rows, the output table and both
-    checkpoints; calling again after more files arrive continues from there.
+    ``state_dir`` holds the marks, the output table and the checkpoint; calling
+    again after more files arrive continues from there.
     """
-    p = _paths(state_dir)
-    _run(start_mark_changes(spark, source_dir, schema, p["changes"], p["changes_ckpt"], files_per_trigger))
-    _run(start_totals(spark, "uid_sesion", p["changes"], p["sessions"], p["sessions_ckpt"]))
-    return session_counts(spark, p["sessions"])
+    return session_counts(spark, _update(spark, "uid_sesion", "session_counts", source_dir, schema, state_dir, files_per_trigger))
 
 
 def stream_student_rates(
@@ -195,7 +119,5 @@ def stream_student_rates(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every mark available in ``source_dir`` and return the student rates."""
-    p = _paths(state_dir)
-    _run(start_mark_changes(spark, source_dir, schema, p["changes"], p["changes_ckpt"], files_per_trigger))
-    _run(start_totals(spark, "clave_unica_estudiante", p["changes"], p["students"], p["students_ckpt"]))
-    return student_rates(spark, p["students"], students)
+    output = _update(spark, "clave_unica_estudiante", "student_rates", source_dir, schema, state_dir, files_per_trigger)
+    return student_rates(spark, output, students)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from academetrics.operators import attendance as att
 from academetrics.streaming.attendance import stream_session_counts, stream_student_rates
@@ -76,3 +77,19 @@ def test_missing_times_and_marks_count_as_in_the_batch(spark, scratch_dir):
     got = stream_session_counts(spark, source, rows.schema, state, files_per_trigger=1)
     assert_same_rows(got.collect(), att.session_attendance(att.conform_attendance(rows)).collect())
     assert got.first()["ASISTENTES"] == 2
+
+
+def test_many_pairs_take_no_code_for_each(spark, scratch_dir):
+    """200,000 pairs, each corrected once in a later file, are counted within a minute."""
+    source, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    for correction in (0, 1):
+        marks = spark.range(200_000).selectExpr(
+            f"id * 2 + {correction} AS id", "DATE '2026-02-02' AS fecha", "concat('S', id % 5000) AS uid_sesion",
+            "concat('A_', id) AS clave_unica_estudiante", "CAST(NULL AS STRING) AS nombre", "'G_1' AS uid_grupo",
+            f"id % 2 = {correction} AS asistencia_bool", "'LMS' AS origen_dato", "TIMESTAMP_NTZ '2026-02-02 09:00:00' AS registrado_en",
+        )
+        marks.coalesce(1).write.mode("append").parquet(source)
+    began = time.monotonic()
+    got = stream_session_counts(spark, source, marks.schema, state, files_per_trigger=1)
+    assert time.monotonic() - began < 60
+    assert_same_rows(got.collect(), [(f"S{i}", 40 * (i % 2), 40, float(i % 2)) for i in range(5000)])
