@@ -93,3 +93,10 @@ def test_many_pairs_take_no_code_for_each(spark, scratch_dir):
     got = stream_session_counts(spark, source, marks.schema, state, files_per_trigger=1)
     assert time.monotonic() - began < 60
     assert_same_rows(got.collect(), [(f"S{i}", 40 * (i % 2), 40, float(i % 2)) for i in range(5000)])
+
+    students = spark.createDataFrame([("A_0", "V")], "clave_unica string, modalidad string")
+    began = time.monotonic()
+    rates = stream_student_rates(spark, source, marks.schema, students, state, files_per_trigger=1)
+    assert time.monotonic() - began < 60
+    counted = {(row["TASA_ASISTENCIA"], row["RIESGO"]): row["count"] for row in rates.groupBy("TASA_ASISTENCIA", "RIESGO").count().collect()}
+    assert counted == {(0.0, "Crítico"): 100_000, (1.0, "Bajo"): 100_000}
