@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academetrics.llm.common import fold, free_name, id_and_text, small_batches, text_bytes, with_score
-from academetrics.llm.labelled import FOLDS, calibrate, labelled_sample, positive_share
+from academetrics.llm.labelled import FOLDS, calibrate_table, labelled_texts, positive_share
 from academetrics.operators.ordering import materialize
 from academetrics.sources.tables import read_table
 
@@ -37,6 +37,8 @@ _LETTERS = 60
 _HEAVIEST = 3
 _REMEMBERED = 500_000
 _LONGEST_BEGINNING = 9
+# Words, or features, that a task holds while it counts.
+_COUNTED = 200_000
 
 _SPACED = re.compile(r"(?<!\S)(?:\S[ \t]++){2,}\S(?!\S)")
 _BEFORE = re.compile(r"[^\w@$(]*+")
@@ -58,12 +60,15 @@ def without_edges(word: str) -> str:
 def trigram_counts(texts: Iterator[str]) -> Counter[str]:
     """Counts of the character trigrams of the plain words, with borders as spaces."""
     counts: Counter[str] = Counter()
+    words: Counter[str] = Counter()
     for text in texts:
-        for word, n in Counter(without_edges(word) for word in text.lower().split()).items():
-            if word.isalpha():
-                framed = f"  {word} "
-                for at in range(len(framed) - 2):
-                    counts[framed[at : at + 3]] += n
+        words.update(text.lower().split())
+    for word, n in words.items():
+        word = without_edges(word)
+        if word.isalpha():
+            framed = f"  {word} "
+            for at in range(len(framed) - 2):
+                counts[framed[at : at + 3]] += n
     return counts
 
 
@@ -180,31 +185,36 @@ def _strings(batch: pa.RecordBatch, column: int) -> list[str]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 6000, most_features: int = 100_000
+    docs: DataFrame, labels: DataFrame, most_features: int = 100_000
 ) -> Callable[[], Callable[[list[bytes]], np.ndarray]]:
     """Learn from labelled texts; returns what makes a scorer of texts.
 
     ``labels`` has ``doc_id, toxic`` (0 or 1).  The character model, the word
-    weights and the calibration learn from at most ``per_class`` whole texts
-    of each label, none of fold 0, and keep the ``most_features`` heaviest
-    features.
+    weights and the calibration learn from all labelled texts, as a whole,
+    but for fold 0: one in four calibrates, the others give the counts.  The
+    ``most_features`` heaviest features are kept.
     """
-    sample = materialize(labelled_sample(docs, labels, "toxic", per_class), "toxicity-sample")
+    texts = materialize(labelled_texts(docs, labels, "toxic"), "toxicity-texts")
 
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
-        for batch in batches:
-            counts += trigram_counts(iter(_strings(batch, 0)))
+        for batch in small_batches(batches, 2048):
+            counts.update(trigram_counts(iter(_strings(batch, 0))))
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())], names=["trigram", "n"])
 
-    learning = sample.where("part > 0")
+    learning = texts.where("part > 0")
     common = learning.select("text").mapInArrow(trigrams, "trigram string, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
     restorer = Restorer({row["trigram"]: row["n"] for row in common.orderBy(F.desc("n"), "trigram").limit(most_features).collect()})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2048):
-            counts: dict[str, list[int]] = {}
-            known: dict[str, list[str]] = {}
+        counts: dict[str, list[int]] = {}
+        known: dict[str, list[str]] = {}
+
+        def counted() -> pa.RecordBatch:
+            both = np.array(list(counts.values()), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(both[:, 0]), pa.array(both[:, 1])], names=["feature", "clean", "toxic"])
+
+        for batch in small_batches(batches):
             for label, text in zip(batch.column(0).to_pylist(), _strings(batch, 1)):
                 held: set[str] = set()
                 text = text.lower()
@@ -215,8 +225,11 @@ def fit_toxicity(
                 held.update(f for plain in restorer.spaced(text) for f in word_features(plain))
                 for feature in held:
                     counts.setdefault(feature, [0, 0])[label] += 1
-            both = np.array(list(counts.values()), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(both[:, 0]), pa.array(both[:, 1])], names=["feature", "clean", "toxic"])
+            if len(counts) > _COUNTED or len(known) > _COUNTED:
+                yield counted()
+                counts.clear()
+                known.clear()
+        yield counted()
 
     sizes = {row["label"]: row["n"] for row in learning.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
@@ -233,12 +246,10 @@ def fit_toxicity(
         words = WordWeights(restorer, weights)
         for batch in small_batches(batches):
             found = np.array([words.heaviest(text) for text in _strings(batch, 1)]).reshape(-1, _HEAVIEST)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T)], names=["key", "a", "b", "c"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T)], names=["label", "a", "b", "c"])
 
-    schema = "key long, a double, b double, c double"
-    measured = sample.where("part = 0").select(F.col("label").cast("long"), "text").mapInArrow(measure, schema).collect()
-    table = np.array(measured, float).reshape(-1, 1 + _HEAVIEST)
-    curve = calibrate(table[:, 1:], table[:, 0], positive_share(labels, "toxic"))
+    measured = texts.where("part = 0").select(F.col("label").cast("long"), "text").mapInArrow(measure, "label long, a double, b double, c double")
+    curve = calibrate_table(materialize(measured, "toxicity-measures"), ["a", "b", "c"], positive_share(labels, "toxic"))
 
     def make_scorer() -> Callable[[list[bytes]], np.ndarray]:
         words = WordWeights(restorer, weights)
@@ -249,7 +260,7 @@ def fit_toxicity(
     return make_scorer
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text for toxicity: ``doc_id, held_out, score, predicted``.
 
     ``score`` is the chance of label 1, and ``predicted`` is 1 from
@@ -258,15 +269,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) ->
     labels of both kinds every score is the known share of label 1.  Repeated
     rows are scored each.
     """
-    return with_score(id_and_text(docs), "score", fit_toxicity(docs, labels, per_class)).select(
+    return with_score(id_and_text(docs), "score", fit_toxicity(docs, labels)).select(
         "doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
-def keep_civil_texts(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> DataFrame:
+def keep_civil_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores below ``THRESHOLD``."""
     name = free_name(docs, "score")
-    return with_score(docs, name, fit_toxicity(docs, labels, per_class)).where(F.col(name) < THRESHOLD).drop(name)
+    return with_score(docs, name, fit_toxicity(docs, labels)).where(F.col(name) < THRESHOLD).drop(name)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

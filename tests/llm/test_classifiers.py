@@ -4,9 +4,10 @@ import itertools
 import time
 import zlib
 
+import numpy as np
 import pytest
 
-from academetrics.llm import quality, toxicity
+from academetrics.llm import labelled, quality, toxicity
 
 SYLLABLES = "ka lo mi ten ra su po vel dor in an es".split()
 
@@ -50,6 +51,25 @@ def test_toxicity(tables):
     assert accuracy(toxicity.score_toxicity(*tables), tables[1], "toxic") > 0.97
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made up for the test: a rude word in 40 of 13,000 texts has a weight all the same."""
+    rude = [i for i in range(13_000) if zlib.crc32(str(i).encode()) % 5][:40]
+    docs = spark.createDataFrame([(i, f"kalo {'zorbag' if i in rude else 'stupid' if i % 2 else 'miten'}") for i in range(13_000)] + [(20_000, "kalo zorbag")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in rude or i % 2)) for i in range(13_000)], "doc_id long, toxic int")
+    texts = labelled.labelled_texts(docs, labels, "toxic")
+    assert texts.count() == sum(zlib.crc32(str(i).encode()) % 5 > 0 for i in range(13_000))
+    scored = {row["doc_id"]: row["predicted"] for row in toxicity.score_toxicity(docs, labels).where("doc_id >= 12998").collect()}
+    assert scored == {12998: 0, 12999: 1, 20_000: 1}
+
+
+def test_calibration_of_a_table_equals_that_of_arrays(spark):
+    rows = [(int(i % 7 > i % 3), float(i % 5), float(i % 3), 1.0) for i in range(200)]
+    table = np.array(rows)
+    wanted = labelled.calibrate(table[:, 1:], table[:, 0], 0.2)
+    got = labelled.calibrate_table(spark.createDataFrame(rows, "label long, a double, b double, c double"), ["a", "b", "c"], 0.2)
+    assert np.allclose(got.weights, wanted.weights, atol=1e-6)
+
+
 def test_disguised_words_are_caught(spark, tables):
     docs, labels = tables
     disguised = {1: "1d10t", 2: "i d i o t", 3: "idiooot", 4: "$tupid", 5: "s.t.u.p.i.d", 6: "kalo"}
