@@ -1,57 +1,77 @@
 """Attendance counts kept current while marks arrive as a stream.
 
 Marks can arrive in any order and batching, twice, corrected later with the
-opposite value, or days late.  Each micro-batch does two things:
-
-1. *Marks.*  It is reduced to one mark per (session, student) and added to a
-   table of marks as a part named by the batch.
-2. *Totals.*  The sessions (or students) that the batch touches are counted anew
-   from the current mark of each of their pairs (latest ``registrado_en``, then
-   larger ``id``).  The new totals replace the stored ones of these keys; readers
-   see the table before or after a batch.
-
-The query keeps its progress in a checkpoint folder.  A batch that is replayed
-after a stop replaces its own part and stores the same totals again, so no mark
-is lost or counted twice.  All of it is grouping and joining by Spark; no code
-runs for each pair.
+opposite value, or days late.  A stored table holds every mark that came, and the
+totals of every session (or student).  Each micro-batch does two things:
+
+1. *Marks.*  It is added to the table of marks.
+2. *Totals.*  Each (session, student) pair of the batch is looked up among the
+   marks that came before.  The current mark is the one with the latest
+   ``registrado_en``, then the larger ``id``; where the batch brings a new pair, or
+   changes the current mark of an old one, the difference is added to the totals.
+
+Both go into the same version of the table, so readers see it before or after a
+batch.  The query keeps its progress in a checkpoint folder.  A batch that is
+replayed after a stop finds its own marks and makes no difference, so no mark is
+lost or counted twice.  All of it is grouping and joining by Spark; no code runs
+for each pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from academetrics.functions.scales import risk_class
-from academetrics.operators.attendance import conform_attendance, current_presence, registry_modality
-from academetrics.sources.versions import commit, latest, merge_buckets, newest_rows, read_latest, read_parts, write_part
+from academetrics.operators.attendance import registry_modality
+from academetrics.sources.versions import commit, latest, read_parts, write_part
 
-MARK = ["uid_sesion", "clave_unica_estudiante", "registrado_en", "id", "asistencia_bool"]
+PAIR = ["uid_sesion", "clave_unica_estudiante"]
+MARK = ["registrado_en", "id", "asistencia_bool"]
 
 
-def _add_marks(batch: DataFrame, batch_id: int, marks_dir: str, key: str) -> DataFrame:
-    """Add a batch to the table of marks; returns the table's marks of the keys that the batch has."""
+def _differences(earlier: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+    """What a batch changes in the totals of ``key``, as rows of asistentes and marcas to add.
+
+    Pairs are found and sorted by their hash first: their texts begin alike and
+    are slow to compare.
+    """
+    pair = F.xxhash64(*PAIR).alias("_pair")
+    rows = batch.select(pair, *PAIR, F.struct(*MARK).alias("_mark"), F.lit(False).alias("_old"))
+    if earlier is not None:
+        old = earlier.select(pair, *PAIR, F.struct(*MARK).alias("_mark"), F.lit(True).alias("_old"))
+        rows = rows.unionByName(old.join(batch.select(pair).distinct(), "_pair", "left_semi"))
+    current = rows.groupBy("_pair", *PAIR).agg(F.max("_mark").alias("_now"), F.max(F.when(F.col("_old"), F.col("_mark"))).alias("_before"))
+    attended = "CAST(coalesce({}.asistencia_bool, false) AS LONG)"
+    return current.selectExpr(
+        key, f"{attended.format('_now')} - {attended.format('_before')} AS asistentes", "IF(_before IS NULL, 1L, 0L) AS marcas"
+    ).filter("asistentes <> 0 OR marcas <> 0")
+
+
+def _add_batch(batch: DataFrame, root: str, key: str) -> None:
+    """Add a batch to the marks stored at ``root``, and what it changes to the totals of ``key``."""
     spark = batch.sparkSession
-    before = latest(spark, marks_dir)
-    name = f"marks/{batch_id}"
-    folder = write_part(conform_attendance(batch.select(*MARK)), marks_dir, "marks")
-    marks = read_parts(spark, marks_dir, commit(spark, marks_dir, before, {**before.parts, name: folder}))
-    touched = spark.read.parquet(f"{marks_dir}/{folder}").select(F.col(key).alias("_touched")).distinct()
-    return marks.join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi")
+    before = latest(spark, root)
+    folder = write_part(batch.select(*PAIR, *MARK), root, "marks")
+    rows = _differences(read_parts(spark, root, before, "marks/"), spark.read.parquet(f"{root}/{folder}"), key)
+    totals = read_parts(spark, root, before, "totals")
+    rows = rows if totals is None else totals.unionByName(rows)
+    summed = rows.groupBy(key).agg(F.sum("asistentes").alias("asistentes"), F.sum("marcas").alias("marcas"))
+    added = {f"marks/{before.number + 1}": folder, "totals": write_part(summed, root, "totals")}
+    commit(spark, root, before, {**before.parts, **added})
 
 
 def start_totals(
-    spark: SparkSession, key: str, source_dir: str, schema, marks_dir: str, output_dir: str, checkpoint_dir: str,
+    spark: SparkSession, key: str, source_dir: str, schema, output_dir: str, checkpoint_dir: str,
     files_per_trigger: int | None = None, available_now: bool = True,
 ):
-    """Start the query from marks in ``source_dir`` to a stored table of ``key``, asistentes and marcas."""
+    """Start the query from marks in ``source_dir`` to the stored marks and totals of ``key`` in ``output_dir``."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        current = current_presence(_add_marks(batch, batch_id, marks_dir, key))
-        totals = current.groupBy(key).agg(F.count_if("asistencia_bool").alias("asistentes"), F.count(F.lit(1)).alias("marcas"))
-        merge_buckets(output_dir, totals, [key], newest_rows([key]))
+        _add_batch(batch, output_dir, key)
 
     writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -66,7 +86,7 @@ def _run(query) -> None:
 
 
 def _totals(spark: SparkSession, key: str, output_dir: str) -> DataFrame:
-    stored = read_latest(spark, output_dir)
+    stored = read_parts(spark, output_dir, latest(spark, output_dir), "totals")
     return spark.createDataFrame([], f"{key} string, asistentes long, marcas long") if stored is None else stored
 
 
@@ -96,9 +116,7 @@ def _update(
     """Process every mark available in ``source_dir``; returns the folder of the stored totals."""
     root = state_dir.rstrip("/")
     output = f"{root}/{name}"
-    _run(start_totals(
-        spark, key, source_dir, schema, f"{root}/{name}_marks", output, f"{root}/_checkpoints/{name}", files_per_trigger
-    ))
+    _run(start_totals(spark, key, source_dir, schema, output, f"{root}/_checkpoints/{name}", files_per_trigger))
     return output
 
 

@@ -5,7 +5,8 @@ import os
 import time
 
 from academetrics.operators import attendance as att
-from academetrics.streaming.attendance import stream_session_counts, stream_student_rates
+from academetrics.sources.versions import latest, read_parts
+from academetrics.streaming.attendance import _add_batch, stream_session_counts, stream_student_rates
 from tests.helpers import assert_same_rows
 
 SCHEMA = (
@@ -100,3 +101,15 @@ def test_many_pairs_take_no_code_for_each(spark, scratch_dir):
     assert time.monotonic() - began < 60
     counted = {(row["TASA_ASISTENCIA"], row["RIESGO"]): row["count"] for row in rates.groupBy("TASA_ASISTENCIA", "RIESGO").count().collect()}
     assert counted == {(0.0, "Crítico"): 100_000, (1.0, "Bajo"): 100_000}
+
+
+def test_a_batch_adds_its_differences_once(spark, scratch_dir):
+    """Marks and totals share a version, and a batch that comes again after a stop adds nothing."""
+    root = os.path.join(scratch_dir, "totals")
+    for batch, expected in ((FIRST, [("S1", 1, 2), ("S2", 1, 1)]), (SECOND, [("S1", 2, 2), ("S2", 1, 2)])):
+        marks = spark.createDataFrame(batch, SCHEMA)
+        for _ in range(2):
+            _add_batch(marks, root, "uid_sesion")
+            stored = latest(spark, root)
+            assert_same_rows(read_parts(spark, root, stored, "totals").collect(), expected)
+    assert len([name for name in stored.parts if name.startswith("marks/")]) == stored.number == 4
