@@ -41,3 +41,9 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_missing_table_names_its_path(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="grade_sheet_online"):
         jobs.feedback_fact(spark, scratch_dir)
+
+
+def test_marks_are_sorted_only_after_they_are_dealt_out(spark, data_root):
+    """A task sorts its share of the pairs, not whole file splits."""
+    plan = _plan(jobs.attendance_log_conform(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
