@@ -87,13 +87,17 @@ def _delivered(rows: DataFrame, root: str, before: Version, last: int, delivery:
             standing = standing.unionByName(spark.read.parquet(f"{root}/{undone}").select(*state))
     else:
         standing = spark.createDataFrame([], keyed.select("ID", *KEY, *_VALUES, F.lit(1).alias("DESDE")).schema)
-    same = ["ID", *_VALUES]
-    since = F.coalesce("DESDE", F.lit(delivery)).alias("DESDE")
-    kept = keyed.join(standing.select(*same, "DESDE"), same, "left").withColumn("COD_FEEDBACK", F.lit(None).cast("string"))
+    # All joins are on the key, so the arrived rows are shuffled for the first one only.
+    held = standing.select(*KEY, *[F.col(name).alias(f"_{name}") for name in _VALUES], F.col("DESDE").alias("_since"))
+    kept = keyed.join(held, KEY, "left").withColumn("COD_FEEDBACK", F.lit(None).cast("string"))
+    unchanged = " AND ".join(f"{name} = _{name}" for name in _VALUES)
+    since = F.when(F.expr(unchanged), F.col("_since")).otherwise(F.lit(delivery)).alias("DESDE")
     current = with_codes(kept, _codes(spark, root, before)).select(*_COLUMNS, since)
     parts.pop(f"current/{last}", None)
-    parts[f"current/{delivery}"] = write_part(current, root, "current")
-    ended = standing.join(keyed.select(*same), same, "left_anti").select(*state, F.lit(delivery).alias("HASTA"))
+    parts[f"current/{delivery}"] = folder = write_part(current, root, "current")
+    same = ["ID", *_VALUES]
+    stored = spark.read.parquet(f"{root}/{folder}").select(*same)
+    ended = standing.join(stored, same, "left_anti").select(*state, F.lit(delivery).alias("HASTA"))
     parts[f"ended/{delivery}"] = write_part(ended, root, "ended")
     return parts
 
