@@ -35,7 +35,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame
     a hash of the id, to keep what a model learns from apart from what
     calibrates it.
     """
-    return id_and_text(docs).join(_with_part(_usable(labels, column)), "doc_id")
+    # labels grow with the documents, so they are merged at any size: the driver holds none, and disk use grows in proportion
+    return id_and_text(docs).join(_with_part(_usable(labels, column)).hint("merge"), "doc_id")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, per_class: int) -> DataFrame:

@@ -62,6 +62,11 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert scored == {12998: 0, 12999: 1, 20_000: 1}
 
 
+def test_labels_are_merged_at_any_size(tables):
+    plan = labelled.labelled_texts(*tables, "toxic")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_calibration_of_a_table_equals_that_of_arrays(spark):
     rows = [(int(i % 7 > i % 3), float(i % 5), float(i % 3), 1.0) for i in range(200)]
     table = np.array(rows)
