@@ -18,8 +18,10 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from academetrics.llm.word_ids import WordIds
 from academetrics.sources.tables import read_table
 
 _SPACE = "▁"
+_NO_PIECE = (-1, -math.inf)
+_LETTER = r"[^\W\d_]"
 # Words that a Python worker remembers; with their spaces and capitals they take more memory than plain ones.
 _REMEMBERED = 600_000
 # Pairs of neighbours whose merging is remembered.
@@ -63,13 +67,16 @@ class PieceModel:
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text, always the best pair first, the left one of equals."""
-        parts = list(text)
-        while True:
-            pairs = [(self.pieces[a + b][1], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
-            if not pairs:
-                return parts
-            at = -max(pairs)[1]
+        parts, find = list(text), self.pieces.get
+        # of each part and the next; a merge changes those beside it only
+        scores = [find(a + b, _NO_PIECE)[1] for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > -math.inf:
+            at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(scores))):
+                scores[i] = find(parts[i] + parts[i + 1], _NO_PIECE)[1]
+        return parts
 
     def search(self) -> StreamingViterbi:
         """The search that fits the model's kind of scores."""
@@ -97,37 +104,48 @@ class StreamingViterbi:
     ) -> None:
         self.pieces, self.byte_ids, self.neighbours = pieces, byte_ids, neighbours
         self.longest = max(map(len, pieces), default=1)
-        # every beginning of a piece, with the id and score of those that are pieces
-        self.beginnings = {piece[:n]: pieces.get(piece[:n]) for piece in pieces for n in range(1, len(piece) + 1)}
+        # a tree of the pieces' characters: each leads to what may follow it, and to the id and score of a piece that ends there
+        self.tree: dict[str, list] = {}
+        for piece, found in pieces.items():
+            after, step = self.tree, []
+            for char in piece:
+                step = after.setdefault(char, [{}, None])
+                after = step[0]
+            step[1] = found
         self.byte_cost = min((score for _, score in pieces.values()), default=0.0) - 1.0
         self.widest = 0  # most boundaries held at once
 
     def encode(self, text: str) -> list[int]:
         """Ids of the text; a character without a piece becomes its UTF-8 bytes."""
-        pieces, beginnings, longest, size = self.pieces, self.beginnings, self.longest, len(text)
+        pieces, tree, longest, size = self.pieces, self.tree, self.longest, len(text)
         neighbours = self.neighbours
         done: list[int] = []
         base = 0
         score, back, used = [0.0], [0], [-1]  # of each boundary from ``base`` on
+        room = 1  # boundaries held so far, up to the end of the text
         for at in range(size):
             here = at - base
-            if len(score) <= here + longest:
-                more = min(size - base + 1, here + 4 * longest) - len(score)
+            if room <= here + longest and base + room <= size:
+                more = min(size - base + 1, here + 4 * longest) - room
                 if more > 0:
                     score += [-math.inf] * more
                     back += [0] * more
                     used += [-1] * more
+                    room += more
             start = score[here]
             if start == -math.inf:
                 continue
-            for end in range(at + 1, size + 1):
-                found = beginnings.get(text[at:end], 0)
+            last, end, after = used[here], here, tree
+            for char in text[at : at + longest]:
+                step = after.get(char)
+                if step is None:  # no piece begins like this
+                    break
+                end += 1
+                after, found = step
                 if found:
                     total = start + found[1]
-                    if total > score[end - base] and (neighbours is None or neighbours(used[here], found[0])):
-                        score[end - base], back[end - base], used[end - base] = total, here, found[0]
-                elif found == 0:  # no piece begins like this
-                    break
+                    if total > score[end] and (neighbours is None or neighbours(last, found[0])):
+                        score[end], back[end], used[end] = total, here, found[0]
             if text[at] not in pieces:
                 total = start + self.byte_cost * len(text[at].encode("utf-8", "surrogateescape"))
                 if total > score[here + 1]:
@@ -137,6 +155,7 @@ class StreamingViterbi:
                 if meeting:
                     done += self._trail(text, base, back, used, meeting)
                     base += meeting
+                    room -= meeting
                     score, used = score[meeting:], used[meeting:]
                     back = [max(0, b - meeting) for b in back[meeting:]]
                 self.widest = max(self.widest, len(score))
@@ -168,13 +187,18 @@ def meeting_points(pieces: Mapping[str, tuple[int, float]]) -> re.Pattern:
     """Splits a text where no piece can reach across, so that every trail meets there.
 
     That is before a space after something else, if no piece holds a space
-    later than at its start, and around line ends that no piece holds.
+    later than at its start, around line ends that no piece holds, and before
+    punctuation marks after a letter, if no piece holds both.
     """
     if any(" " in piece.lstrip(" ") for piece in pieces):
         return re.compile(r"[\s\S]+")
     if any("\n" in piece and len(piece) > 1 for piece in pieces):
         return re.compile(r" *[^ ]+| +")
-    return re.compile(r" *[^ \n]+| +|\n")
+    inside = {mark for piece in pieces for letter, mark in pairwise(piece) if re.match(_LETTER, letter)}
+    marks = "".join(mark for mark in string.punctuation if mark not in inside)
+    if not marks:
+        return re.compile(r" *[^ \n]+| +|\n")
+    return re.compile(rf" *+(?:[^ \n]*?{_LETTER}(?=[{re.escape(marks)}])|[^ \n]+)| +|\n")
 
 
 @lru_cache(maxsize=1)

@@ -344,3 +344,9 @@ def test_digest_of_repeated_text(spark, tmp_path):
     spark.createDataFrame(rows(), COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(repeats.repeated_text(spark, str(tmp_path)))
     assert found[5]["kept_sha256"] == hashlib.sha256(b"").hexdigest() and found[5]["n_removed"] == len(TEXTS[5])
+
+
+def test_pieces_split_before_punctuation_that_none_reaches():
+    pieces_of = {piece: (i, 0.0) for i, piece in enumerate([" la", "la", ".", ",", "..", " ("])}
+    assert pieces.meeting_points(pieces_of).findall(" la, (la)..\nla") == [" la", ",", " (la", ")..", "\n", "la"]
+    assert pieces.meeting_points({**pieces_of, "a,": (9, 0.0)}).findall(" la, la.") == [" la,", " la", "."]
