@@ -13,11 +13,13 @@ smoothed frequencies (``word_context``).
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,8 @@ PAIR_FEATURES = 2048
 FREQUENT = 1 << 17
 _REMEMBERED = 1_000_000
 _GRADIENT_TASKS = 8
+# Texts read at once; each of their different words is looked up once.
+_TEXTS = 1024
 
 
 def word_class(word: bytes) -> int:
@@ -48,8 +52,8 @@ class Lexicon(dict):
 
     def __init__(self) -> None:
         super().__init__()
-        self.hashes: list[int] = []
-        self.classes: list[int] = []
+        self.hashes = array("q")
+        self.classes = array("q")
 
     def __missing__(self, word: bytes) -> int:
         self[word] = entry = len(self)
@@ -59,13 +63,17 @@ class Lexicon(dict):
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The word numbers of lower-cased texts, one after the other, and where each text ends."""
-        entries: list[int] = []
-        ends = []
-        for text in texts:
-            entries.extend(map(self.__getitem__, text.lower().split()))
-            entries.append(self[b""])
-            ends.append(len(entries))
-        return np.array(entries, np.int64), np.array(ends, np.int64)
+        # binary text is read as a string without a check, which ASCII functions don't need
+        lowered = pc.ascii_lower(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        split = pc.ascii_split_whitespace(lowered)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.__getitem__, different), np.int64, len(different))
+        found, end = numbers[words.indices.to_numpy()], self[b""]
+        # white space at the edge of a text leaves an empty word there
+        kept = found != end
+        upto = np.concatenate([[0], np.cumsum(kept)])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(found[kept], upto, end), upto + np.arange(1, len(upto) + 1)
 
 
 def text_hash(text: bytes) -> int:
@@ -100,7 +108,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     lexicon, counts = Lexicon(), np.zeros(0, np.int64)
     trigrams = np.zeros(CLASSES**3, np.int64)
-    for part in small_batches(batches):
+    for part in small_batches(batches, _TEXTS):
         entries, ends = lexicon.read(text_bytes(part.column(1)))
         more = np.bincount(entries, minlength=len(lexicon))
         more[: len(counts)] += counts[: len(more)]
@@ -202,7 +210,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = 12) -> DataF
 
     def read_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         lexicon, known, end = Lexicon(), np.zeros(0, np.int64), ranks.get(text_hash(b""), 0)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _TEXTS):
             texts = text_bytes(batch.column(1))
             entries, ends = lexicon.read(texts)
             known = np.concatenate([known, np.array([ranks.get(value, 0) for value in lexicon.hashes[len(known) :]], np.int64)])
@@ -214,7 +222,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = 12) -> DataF
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, task, done = Lexicon(), TaskContext.get().partitionId() << 40, 0
         known = np.zeros(0, np.int64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _TEXTS):
             texts = text_bytes(batch.column(1))
             entries, ends = lexicon.read(texts)
             new = [ranks.get(value, 0) for value in lexicon.hashes[len(known) :]]

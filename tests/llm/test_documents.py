@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from academetrics.llm import components, language_model, packing, pieces, repeats, sharding, simhash
@@ -350,3 +351,20 @@ def test_pieces_split_before_punctuation_that_none_reaches():
     pieces_of = {piece: (i, 0.0) for i, piece in enumerate([" la", "la", ".", ",", "..", " ("])}
     assert pieces.meeting_points(pieces_of).findall(" la, (la)..\nla") == [" la", ",", " (la", ")..", "\n", "la"]
     assert pieces.meeting_points({**pieces_of, "a,": (9, 0.0)}).findall(" la, la.") == [" la,", " la", "."]
+
+
+def test_texts_read_together_look_up_each_word_once():
+    """The texts, with bytes that are no valid UTF-8, are made up for the test."""
+    class Counted(language_model.Lexicon):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    texts = [b" La mi\tla ", b"", b"\x0b\x0c", b"mi \xff\xfe la\x1cso \xc2\xa0"] * 50
+    lexicon = Counted()
+    entries, ends = lexicon.read(texts)
+    words = list(lexicon)
+    assert [[words[i] for i in part] for part in np.split(entries, ends[:-1])] == [[*text.lower().split(), b""] for text in texts]
+    assert lexicon.looked_up <= len(words) + 1
