@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from academetrics.operators.loading import accepted_rows, classify_fact_rows, quarantined_rows
+from academetrics.operators.loading import accepted_rows, classify_fact_rows, classify_stored_rows, quarantined_rows
 from academetrics.operators.ordering import with_surrogate_ids
 from academetrics.operators.quality import exact_duplicates, quality_summary
 from tests.helpers import normalize
@@ -63,6 +63,26 @@ def test_load_splits_every_row_once(spark):
     assert reasons["G_1"] == {"ESTUDIANTE_DESCONOCIDO"}
 
 
+def test_stored_rows_get_the_same_reasons(spark):
+    fact, *registries = _inputs(spark)
+    stored = with_surrogate_ids(fact)
+    expected = {r["ID"]: r["MOTIVOS"] for r in classify_fact_rows(stored, *registries).collect()}
+    found = classify_stored_rows(stored, *registries).collect()
+    assert len(found) == len(ROWS) and {r["ID"]: r["MOTIVOS"] for r in found} == expected
+
+
+def test_loading_moves_no_fact_rows(spark, data_root):
+    """The stored rows are checked where they lie: no join or count deals them out by key."""
+    import os
+
+    from academetrics.plans import jobs
+
+    loaded = jobs.load_fact_table(spark, os.path.join(data_root, "sf0.01"))
+    assert loaded.count() > 10_000
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_quality_summary_counts_copies_as_invalid(spark):
     fact, _, students, _ = _inputs(spark)
     row = quality_summary(fact, students).first()

@@ -12,7 +12,7 @@ from academetrics.plans.fact_store import (
     add_decisions, current_fact, grade_versions, load_delivery, refused_decisions,
 )
 from academetrics.sources.tables import read_table
-from academetrics.sources.versions import latest
+from academetrics.sources.versions import latest, read_parts
 from tests.helpers import assert_same_rows
 
 ROWS = (
@@ -114,6 +114,28 @@ def test_versions_follow_the_deliveries(spark, scratch_dir):
         load_delivery(store, _grades(spark, {}), 2)
 
 
+def test_a_key_of_a_corrected_delivery_keeps_its_id(spark, scratch_dir):
+    store = f"{scratch_dir}/fact"
+    load_delivery(store, _grades(spark, {"ana": 3}), 1)
+    load_delivery(store, _grades(spark, {"ana": 3, "leo": 2}), 2)
+    ids = _ids(spark, store)
+    load_delivery(store, _grades(spark, {"ana": 3, "eva": 5}), 2)  # leo was a mistake
+    assert _ids(spark, store)["eva"] not in ids.values()
+    load_delivery(store, _grades(spark, {"ana": 3, "leo": 4}), 3)
+    assert _ids(spark, store) == ids
+
+
+def test_copies_of_a_decision_are_stored_once(spark, scratch_dir, dictionary):
+    store = f"{scratch_dir}/fact"
+    load_delivery(store, _grades(spark, {"ana": 3, "leo": 2}))
+    first, second, refused = (1, "ana", "X", 1), (2, "leo", "Y", 1), (3, "leo", "no such code", 2)
+    for batch in ([first, first, refused, refused], [first, second, second, refused]):
+        add_decisions(store, _decisions(spark, *batch), dictionary)
+    assert _codes(spark, store) == {"ana": "X", "leo": "Y"}
+    log = read_parts(spark, store, latest(spark, store), "decisions/")
+    assert sorted(r["id"] for r in log.collect()) == [1, 2] and refused_decisions(spark, store).count() == 1
+
+
 def test_a_stopped_delivery_changes_nothing(spark, scratch_dir, monkeypatch):
     from academetrics.plans import fact_store
 
